@@ -90,3 +90,42 @@ def dense_sequence(
     d = keyed_prefix_sum(df, [], order, F.lit(1), out, ties=ties, inclusive=True, block=block)
     base = F.lit(start) if isinstance(start, int) else start
     return d.withColumn(out, (F.col(out) + base - F.lit(1)).cast("bigint"))
+
+
+def keyed_last_before(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    values: Sequence[str],
+    present: str,
+    *,
+    prefix: str = "prev_",
+    block: int = DEFAULT_BLOCK,
+) -> DataFrame:
+    """As-of lookup per key: for each row, ``values`` of the latest earlier row
+    (strictly smaller ``order``) of the same key whose ``present`` flag is true.
+
+    Same blocking as keyed_prefix_sum: the latest match inside the row's own
+    block comes from a bounded window, the latest match of earlier blocks from
+    a per-key scan over one summary row per block.
+    """
+    keys = list(keys)
+    blk = "_lb_block"
+    d = df.withColumn(blk, F.floor(_order_number(df, order) / F.lit(block)))
+    pack = F.when(F.col(present), F.struct(F.col(order).alias("_o"), *[F.col(v).alias(v) for v in values]))
+    d = d.withColumn("_lb_pack", pack)
+    w = Window.partitionBy(*keys, blk).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    d = d.withColumn("_lb_local", F.last("_lb_pack", ignorenulls=True).over(w))
+    # one row per (key, block): the latest present row of each block, then the
+    # latest of all earlier blocks
+    allb = d.select(*keys, blk).distinct()
+    blocks = d.filter(F.col(present)).groupBy(*keys, blk).agg(F.max("_lb_pack").alias("_lb_bl"))
+    ub = allb.join(blocks, keys + [blk], "left")
+    wub = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
+    ub = ub.withColumn("_lb_prev", F.last("_lb_bl", ignorenulls=True).over(wub)).drop("_lb_bl")
+    o = ub.select(*[F.col(c).alias(f"_u_{c}") for c in keys], F.col(blk).alias("_u_blk"), "_lb_prev")
+    cond = [d[c].eqNullSafe(o[f"_u_{c}"]) for c in keys] + [d[blk] == o["_u_blk"]]
+    j = d.join(o, cond, "left")
+    got = F.coalesce(F.col("_lb_local"), F.col("_lb_prev"))
+    j = j.select(*df.columns, *[got[v].alias(f"{prefix}{v}") for v in values], got["_o"].alias(f"{prefix}{order}"))
+    return j

@@ -96,29 +96,37 @@ def _has_body(route: tuple[str, str]) -> bool:
     return len(ROUTES[route]) > 0
 
 
-def _field_ok(v: Column, f: BodyField) -> Column:
-    path = f"$.{f.name}"
-    good = J.is_int(v, path) if f.kind == "int" else J.is_str(v, path)
-    return good if f.required else (good | J.is_absent_or_null(v, path))
+def _type_col(name: str) -> str:
+    return f"_ty_{name}"
+
+
+def _field_ok(f: BodyField) -> Column:
+    ty = F.col(_type_col(f.name))
+    good = F.coalesce(ty == ("BIGINT" if f.kind == "int" else "STRING"), F.lit(False))
+    return good if f.required else (good | ty.isNull() | (ty == "VOID"))
 
 
 def _field_value(v: Column, f: BodyField) -> Column:
-    path = f"$.{f.name}"
-    return J.int_value(v, path) if f.kind == "int" else J.str_value(v, path)
+    ty = F.col(_type_col(f.name))
+    if f.kind == "int":
+        return F.when(ty == "BIGINT", F.try_variant_get(v, f"$.{f.name}", "bigint"))
+    return F.when(ty == "STRING", F.try_variant_get(v, f"$.{f.name}", "string"))
 
 
-def _route_error(v: Column, fields: tuple[BodyField, ...]) -> Column:
+def _route_error(fields: tuple[BodyField, ...]) -> Column:
     err = F.lit(None).cast("string")
     for f in reversed(fields):
-        err = F.when(~_field_ok(v, f), F.lit(f"Missing or invalid field: {f.name}")).otherwise(err)
-    return F.when(~J.is_object(v), F.lit("Invalid JSON")).otherwise(err)
+        err = F.when(~_field_ok(f), F.lit(f"Missing or invalid field: {f.name}")).otherwise(err)
+    return F.when(~F.col("_is_object"), F.lit("Invalid JSON")).otherwise(err)
 
 
 def decode_requests(requests: DataFrame, routes: list[tuple[str, str]] | None = None) -> DataFrame:
     """Decode requests into (req_id, received_at, app, method, path, route, path_id, error, fields...).
 
     With ``routes`` given, only requests of those (app, route) pairs are kept,
-    and the method and path-prefix filters reach the Parquet scan first.
+    and the method and path-prefix filters reach the Parquet scan first. Each
+    body is parsed once and the JSON type of each field is computed once per
+    row, whatever the number of routes that use it.
     """
     df = requests
     if routes is not None:
@@ -139,10 +147,19 @@ def decode_requests(requests: DataFrame, routes: list[tuple[str, str]] | None =
             c = (F.col("app") == app) & (F.col("route") == rt)
             keep = c if keep is None else (keep | c)
         df = df.filter(keep)
+    body_routes = [r for r in chosen if _has_body(r)]
+    names = sorted({f.name for r in body_routes for f in ROUTES[r]})
+    is_body_route = None
+    for app, rt in body_routes:
+        c = (F.col("app") == app) & (F.col("route") == rt)
+        is_body_route = c if is_body_route is None else (is_body_route | c)
     v = F.col("_body")
-    df = df.withColumn("_body", J.parse(F.col("body")))
+    parsed = F.when(is_body_route, J.parse(F.col("body"))) if is_body_route is not None else F.lit(None)
+    df = df.withColumn("_body", parsed)
+    df = df.withColumn("_is_object", J.is_object(v))
+    df = df.withColumns({_type_col(n): F.schema_of_variant(J.field(v, f"$.{n}")) for n in names})
 
-    def by_route(per_route) -> Column:
+    def by_route(per_route) -> Column | None:
         expr = None
         for app, rt in chosen:
             val = per_route((app, rt))
@@ -152,16 +169,25 @@ def decode_requests(requests: DataFrame, routes: list[tuple[str, str]] | None =
             expr = F.when(cond, val) if expr is None else expr.when(cond, val)
         return expr
 
-    err = by_route(lambda r: _route_error(v, ROUTES[r]) if _has_body(r) else None)
+    err = by_route(lambda r: _route_error(ROUTES[r]) if _has_body(r) else None)
     df = df.withColumn("error", err if err is not None else F.lit(None).cast("string"))
+    # A field column reads the same JSON name whatever the route, so one
+    # extraction per (column, JSON name) serves all routes using it.
     cols = []
     for name, typ in FIELD_COLUMNS:
-
-        def value_for(r, name=name):
-            fs = [f for f in ROUTES[r] if f.column == name]
-            return _field_value(v, fs[0]) if fs else None
-
-        e = by_route(value_for)
+        sources = {}
+        for r in body_routes:
+            for f in ROUTES[r]:
+                if f.column == name:
+                    sources.setdefault((f.name, f.kind), []).append(r)
+        e = None
+        for (fname, kind), rts in sources.items():
+            cond = None
+            for app, rt in rts:
+                c = (F.col("app") == app) & (F.col("route") == rt)
+                cond = c if cond is None else (cond | c)
+            val = _field_value(v, BodyField(fname, kind, name))
+            e = F.when(cond, val) if e is None else e.when(cond, val)
         e = F.when(F.col("error").isNull(), e) if e is not None else F.lit(None)
         cols.append(e.cast(typ).alias(name))
     return df.select(

@@ -308,3 +308,51 @@ def room_bag_except(spark: SparkSession, base: str) -> DataFrame:
         "room_number", (F.col("have") - F.coalesce("taken", F.lit(0))).cast("bigint").alias("remaining")
     )
     return j.filter(F.col("remaining") > 0)
+
+
+def category_deletions(categories: DataFrame, rooms: DataFrame, bookings: DataFrame, requested: DataFrame) -> DataFrame:
+    """Outcome per requested category id: 'not found', 'blocked' (a room of it is
+    booked, nothing deleted) or 'deleted' with the number of its rooms removed."""
+    req = requested.select(F.col("category_id")).distinct()
+    known = categories.select(F.col("id").alias("category_id")).withColumn("_known", F.lit(True))
+    r = rooms.select(F.col("id").alias("room_id"), "category_id").join(req, "category_id", "left_semi")
+    booked = bookings.select("room_id").join(r.select("room_id"), "room_id", "left_semi").distinct()
+    per_cat = r.join(booked.withColumn("_booked", F.lit(1)), "room_id", "left").groupBy("category_id").agg(
+        F.count(F.lit(1)).alias("_rooms"), F.max(F.coalesce("_booked", F.lit(0))).alias("_blocked")
+    )
+    j = req.join(known, "category_id", "left").join(per_cat, "category_id", "left")
+    outcome = (
+        F.when(F.col("_known").isNull(), F.lit("not found"))
+        .when(F.coalesce(F.col("_blocked"), F.lit(0)) == 1, F.lit("blocked"))
+        .otherwise(F.lit("deleted"))
+    )
+    return j.select(
+        "category_id", outcome.alias("outcome"),
+        F.when(outcome == "deleted", F.coalesce("_rooms", F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("rooms_deleted"),
+    )
+
+
+def delete_room_categories(spark: SparkSession, base: str, category_ids: list[int] | None = None) -> DataFrame:
+    """Delete room categories with their rooms, refusing any category with a booked room.
+
+    Without ids, every category id the tables mention (categories and the
+    rooms' references) is requested.
+    """
+    t = Tables(spark, base)
+    if category_ids is None:
+        requested = t.room_categories.select(F.col("id").alias("category_id")).union(t.rooms.select("category_id"))
+    else:
+        requested = spark.createDataFrame([(int(i),) for i in category_ids], "category_id bigint")
+    return category_deletions(t.room_categories, t.rooms, t.bookings, requested)
+
+
+def publish_category_deletions(spark: SparkSession, base: str, root: str, category_ids: list[int]) -> int:
+    """Write the categories and rooms without the deleted categories, as one version."""
+    from staydesk.session import publish_snapshots
+
+    t = Tables(spark, base)
+    req = spark.createDataFrame([(int(i),) for i in category_ids], "category_id bigint")
+    gone = category_deletions(t.room_categories, t.rooms, t.bookings, req).filter(F.col("outcome") == "deleted")
+    cats = t.room_categories.join(gone.select(F.col("category_id").alias("id")), "id", "left_anti")
+    rooms = t.rooms.join(gone.select("category_id"), "category_id", "left_anti").select(*t.rooms.columns)
+    return publish_snapshots(root, {"room_categories": cats, "rooms": rooms})

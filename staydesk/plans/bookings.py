@@ -323,9 +323,10 @@ def replay_booking_history(bookings: DataFrame, rooms: DataFrame, guests: DataFr
 
     Returns (bookings, rooms) after the whole log.
     """
-    adm = booking_requests(requests)
-    reps = replace_requests(requests)
-    cos = accepted(requests, "hotel", "POST /api/kafka/checkout").select("req_id", "received_at", "booking_id")
+    # Decoded once and materialised: every pass reads them again.
+    adm = cut_lineage(booking_requests(requests))
+    reps = cut_lineage(replace_requests(requests))
+    cos = cut_lineage(accepted(requests, "hotel", "POST /api/kafka/checkout").select("req_id", "received_at", "booking_id"))
     outcome = cut_lineage(admission_outcomes(adm, rooms, guests).select("req_id", "error"))
     passes = 1
     while True:

@@ -158,11 +158,9 @@ def topic_dead_letters(spark: SparkSession, base: str) -> DataFrame:
 # Messages
 
 
-def hotel_messages(events: DataFrame, wifi_password: str) -> DataFrame:
-    """Three messages per CHECK_IN: welcome, Wi-Fi login and the menu. Check-outs give none."""
-    c = events.filter(F.col("event") == "CHECK_IN")
-    room = F.coalesce(F.col("room_number"), F.lit(""))
-    msgs = F.array(
+def _hotel_message_array(room: Column, wifi_password: str) -> Column:
+    room = F.coalesce(room, F.lit(""))
+    return F.array(
         F.struct(
             F.lit("welcome").alias("kind"),
             F.concat(F.lit("Welcome to the Hotel - Room "), room).alias("subject"),
@@ -181,8 +179,15 @@ def hotel_messages(events: DataFrame, wifi_password: str) -> DataFrame:
             F.concat(F.lit("Room "), room, F.lit(": today's menu is served in the restaurant from 7:00 to 22:00.")).alias("body"),
         ),
     )
+
+
+def hotel_messages(events: DataFrame, wifi_password: str) -> DataFrame:
+    """Three messages per CHECK_IN: welcome, Wi-Fi login and the menu. Check-outs give none."""
+    c = events.filter(F.col("event") == "CHECK_IN")
     keep = [x for x in c.columns if x not in ("kind", "subject", "body")]
-    return c.select(*keep, F.inline(msgs)).withColumn("recipient", F.col("email"))
+    return c.select(*keep, F.inline(_hotel_message_array(F.col("room_number"), wifi_password))).withColumn(
+        "recipient", F.col("email")
+    )
 
 
 def hotel_notifications(spark: SparkSession, base: str, wifi_password: str = "ask-at-reception") -> DataFrame:
@@ -191,30 +196,68 @@ def hotel_notifications(spark: SparkSession, base: str, wifi_password: str = "as
     return m.select("partition", "offset", "kind", "recipient", "subject", "body")
 
 
-def visitor_messages(events: DataFrame, wifi_user: str, wifi_password: str) -> DataFrame:
-    """Two messages per VISITOR_CHECK_IN: an arrival notice to the host and Wi-Fi access for the visitor."""
-    c = events.filter(F.col("event") == "VISITOR_CHECK_IN")
-    msgs = F.array(
+def _visitor_message_array(host_email, host_name, visitor_name, visitor_email, purpose, wifi_user, wifi_password) -> Column:
+    return F.array(
         F.struct(
             F.lit("host_notice").alias("kind"),
-            F.col("host_email").alias("recipient"),
+            host_email.alias("recipient"),
             F.lit("Visitor Arrival Notification").alias("subject"),
             F.concat(
-                F.lit("Dear "), F.col("host_name"), F.lit(", your visitor "), F.col("visitor_name"),
-                F.lit(" has arrived. Purpose: "), F.col("purpose"), F.lit("."),
+                F.lit("Dear "), host_name, F.lit(", your visitor "), visitor_name, F.lit(" has arrived. Purpose: "), purpose, F.lit("."),
             ).alias("body"),
         ),
         F.struct(
             F.lit("visitor_wifi").alias("kind"),
-            F.col("visitor_email").alias("recipient"),
+            visitor_email.alias("recipient"),
             F.lit("Temporary WiFi Access").alias("subject"),
             F.concat(
-                F.lit("Hello "), F.col("visitor_name"), F.lit(", use login "), F.lit(wifi_user),
+                F.lit("Hello "), visitor_name, F.lit(", use login "), F.lit(wifi_user),
                 F.lit(" and password "), F.lit(wifi_password), F.lit(" for today's visit."),
             ).alias("body"),
         ),
     )
-    return c.select("partition", "offset", "ts", F.inline(msgs))
+
+
+def visitor_messages(events: DataFrame, wifi_user: str, wifi_password: str) -> DataFrame:
+    """Two messages per VISITOR_CHECK_IN: an arrival notice to the host and Wi-Fi access for the visitor."""
+    c = events.filter(F.col("event") == "VISITOR_CHECK_IN")
+    arr = _visitor_message_array(
+        F.col("host_email"), F.col("host_name"), F.col("visitor_name"), F.col("visitor_email"), F.col("purpose"),
+        wifi_user, wifi_password,
+    )
+    return c.select("partition", "offset", "ts", F.inline(arr))
+
+
+def event_messages(records: DataFrame, wifi_password: str, wifi_user: str, visitor_password: str) -> DataFrame:
+    """Hotel and visitor messages of a record set in one pass, in the outbox layout.
+
+    One projection decodes both topics and one generator emits the messages,
+    so a streaming plan keeps a single branch after its stateful source.
+    """
+    r = with_reason(records.filter(F.col("topic").isin(HOTEL_TOPIC, VISITOR_TOPIC))).filter(F.col("reason").isNull())
+    v = J.parse(F.col("value"))
+    ev = J.str_value(v, "$.event")
+    hotel_in = (F.col("topic") == HOTEL_TOPIC) & (ev == "CHECK_IN")
+    visitor_in = (F.col("topic") == VISITOR_TOPIC) & (ev == "VISITOR_CHECK_IN")
+    email = J.str_value(v, "$.guest.email")
+    hotel = F.transform(
+        _hotel_message_array(J.str_value(v, "$.room.roomNumber"), wifi_password),
+        lambda m: F.struct(F.lit("hotel").alias("source"), J.str_value(v, "$.guest.id").alias("guest_id"), m["kind"].alias("kind"),
+                           email.alias("recipient"), m["subject"].alias("subject"), m["body"].alias("body")),
+    )
+    visitor = F.transform(
+        _visitor_message_array(
+            J.str_or_empty(v, "$.host.email"), J.str_or_empty(v, "$.host.name"), J.str_or_empty(v, "$.visitor.fullName"),
+            J.str_or_empty(v, "$.visitor.email"), J.str_or_empty(v, "$.visitor.purpose"), wifi_user, visitor_password,
+        ),
+        lambda m: F.struct(F.lit("visitor").alias("source"), F.lit(None).cast("string").alias("guest_id"), m["kind"].alias("kind"),
+                           m["recipient"].alias("recipient"), m["subject"].alias("subject"), m["body"].alias("body")),
+    )
+    msgs = F.when(hotel_in, hotel).when(visitor_in, visitor)
+    out = r.select("partition", "offset", F.inline(F.coalesce(msgs, F.array().cast(
+        "array<struct<source:string,guest_id:string,kind:string,recipient:string,subject:string,body:string>>"))))
+    return out.select("source", "partition", "offset", F.lit(None).cast("timestamp_ntz").alias("tick"), "guest_id", "kind",
+                      "recipient", "subject", "body")
 
 
 def visitor_notifications(

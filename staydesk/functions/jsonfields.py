@@ -60,3 +60,16 @@ def str_value(v: Column, path: str) -> Column:
 def str_or_empty(v: Column, path: str) -> Column:
     """String value at the path, or '' when absent, null or not a string."""
     return F.coalesce(str_value(v, path), F.lit(""))
+
+
+def materialize(df, columns: dict[str, Column]):
+    """Add ``columns``, each computed once per row, as plain columns.
+
+    A filter on a computed column is normally pushed below the projection that
+    defines it, with the definition copied into the filter; with JSON decoding
+    that means parsing the same text again for every reference. Emitting the
+    columns from a one-row generator keeps later filters above it, so the
+    expressions run exactly once per row.
+    """
+    s = F.struct(*[c.alias(n) for n, c in columns.items()])
+    return df.select(*df.columns, F.inline(F.array(s)))

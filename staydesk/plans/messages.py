@@ -45,9 +45,9 @@ def _people_fields_ok(v: Column) -> Column:
     return sno.between(INT_MIN, INT_MAX) & J.is_str(v, "$.name") & J.is_str(v, "$.city")
 
 
-def rejection_reason(topic_col: Column, value: Column) -> Column:
-    """'invalid json', 'unknown event type', 'invalid fields' or null for a valid record."""
-    v = J.parse(value)
+def rejection_reason(topic_col: Column, v: Column) -> Column:
+    """'invalid json', 'unknown event type', 'invalid fields' or null for a valid
+    record, given its parsed value."""
     hotel = topic_col == HOTEL_TOPIC
     visitor = topic_col == VISITOR_TOPIC
     people = topic_col == PEOPLE_TOPIC
@@ -63,7 +63,11 @@ def rejection_reason(topic_col: Column, value: Column) -> Column:
 
 
 def with_reason(records: DataFrame) -> DataFrame:
-    return records.withColumn("reason", rejection_reason(F.col("topic"), F.col("value")))
+    """Records with ``_v`` (the parsed value), ``reason`` and ``event``, each computed
+    once per row (see jsonfields.materialize)."""
+    r = records.withColumn("_v", J.parse(F.col("value")))
+    v = F.col("_v")
+    return J.materialize(r, {"reason": rejection_reason(F.col("topic"), v), "event": J.str_value(v, "$.event")})
 
 
 # ---------------------------------------------------------------------------
@@ -73,11 +77,10 @@ def with_reason(records: DataFrame) -> DataFrame:
 def decode_hotel(records: DataFrame) -> DataFrame:
     """Valid hotel records as (partition, offset, ts, event, guest_id, email, room_number)."""
     r = with_reason(records.filter(F.col("topic") == HOTEL_TOPIC)).filter(F.col("reason").isNull())
-    v = J.parse(F.col("value"))
-    ev = J.str_value(v, "$.event")
-    checkin = ev == "CHECK_IN"
+    v = F.col("_v")
+    checkin = F.col("event") == "CHECK_IN"
     return r.select(
-        "partition", "offset", "ts", ev.alias("event"), J.str_value(v, "$.guest.id").alias("guest_id"),
+        "partition", "offset", "ts", "event", J.str_value(v, "$.guest.id").alias("guest_id"),
         F.when(checkin, J.str_value(v, "$.guest.email")).alias("email"),
         F.when(checkin, J.str_value(v, "$.room.roomNumber")).alias("room_number"),
     )
@@ -86,9 +89,9 @@ def decode_hotel(records: DataFrame) -> DataFrame:
 def decode_visitor(records: DataFrame) -> DataFrame:
     """Valid visitor records; absent, null or non-string text fields become ''."""
     r = with_reason(records.filter(F.col("topic") == VISITOR_TOPIC)).filter(F.col("reason").isNull())
-    v = J.parse(F.col("value"))
+    v = F.col("_v")
     return r.select(
-        "partition", "offset", "ts", J.str_value(v, "$.event").alias("event"),
+        "partition", "offset", "ts", "event",
         J.int_value(v, "$.visitor.id").alias("visitor_id"),
         J.str_or_empty(v, "$.visitor.fullName").alias("visitor_name"),
         J.str_or_empty(v, "$.visitor.email").alias("visitor_email"),
@@ -102,7 +105,7 @@ def decode_visitor(records: DataFrame) -> DataFrame:
 def decode_person(records: DataFrame) -> DataFrame:
     """Valid person records as (partition, offset, sno, name, city)."""
     r = with_reason(records.filter(F.col("topic") == PEOPLE_TOPIC)).filter(F.col("reason").isNull())
-    v = J.parse(F.col("value"))
+    v = F.col("_v")
     return r.select(
         "partition", "offset", J.int_value(v, "$.sno").cast("int").alias("sno"),
         J.str_value(v, "$.name").alias("name"), J.str_value(v, "$.city").alias("city"),
@@ -145,7 +148,7 @@ def decode_people(spark: SparkSession, base: str, fail_fast: bool = False) -> Da
                 F.col("reason").isNotNull(),
                 F.raise_error(F.concat(F.lit("invalid person record at offset "), F.col("offset").cast("string"))),
             ),
-        ).drop("_check", "reason")
+        ).drop("_check", "reason", "_v", "event")
     return decode_person(recs)
 
 
@@ -235,8 +238,8 @@ def event_messages(records: DataFrame, wifi_password: str, wifi_user: str, visit
     so a streaming plan keeps a single branch after its stateful source.
     """
     r = with_reason(records.filter(F.col("topic").isin(HOTEL_TOPIC, VISITOR_TOPIC))).filter(F.col("reason").isNull())
-    v = J.parse(F.col("value"))
-    ev = J.str_value(v, "$.event")
+    v = F.col("_v")
+    ev = F.col("event")
     hotel_in = (F.col("topic") == HOTEL_TOPIC) & (ev == "CHECK_IN")
     visitor_in = (F.col("topic") == VISITOR_TOPIC) & (ev == "VISITOR_CHECK_IN")
     email = J.str_value(v, "$.guest.email")
@@ -297,11 +300,10 @@ def next_daily_slot(spark: SparkSession, base: str, hour: int = 8, minute: int =
 def record_events(records: DataFrame) -> DataFrame:
     """Each record with its event: the decoded type, 'person', or 'invalid'."""
     r = with_reason(records)
-    v = J.parse(F.col("value"))
     ev = (
         F.when(F.col("reason").isNotNull(), F.lit("invalid"))
         .when(F.col("topic") == PEOPLE_TOPIC, F.lit("person"))
-        .otherwise(J.str_value(v, "$.event"))
+        .otherwise(F.col("event"))
     )
     return r.withColumn("event", ev)
 
@@ -319,26 +321,26 @@ def hourly_event_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def select_integer_sno(spark: SparkSession, base: str) -> DataFrame:
     """Person records whose sno is a JSON integer, doubled."""
-    r = topic(_records(spark, base), PEOPLE_TOPIC)
-    v = J.parse(F.col("value"))
-    r = r.filter(J.is_object(v)).withColumn("_sno", J.int_value(v, "$.sno"))
-    return r.filter(F.col("_sno").isNotNull()).select(
+    r = topic(_records(spark, base), PEOPLE_TOPIC).withColumn("_v", J.parse(F.col("value")))
+    v = F.col("_v")
+    r = J.materialize(r, {"_obj": J.is_object(v), "_sno": J.int_value(v, "$.sno")})
+    return r.filter(F.col("_obj") & F.col("_sno").isNotNull()).select(
         "partition", "offset", F.try_multiply(F.col("_sno"), F.lit(2).cast("bigint")).alias("doubled")
     )
 
 
 def parse_and_divide(spark: SparkSession, base: str) -> DataFrame:
     """Staged check of the person number: invalid text, then zero, else 100 div it."""
-    r = topic(_records(spark, base), PEOPLE_TOPIC)
-    v = J.parse(F.col("value"))
-    r = r.filter(J.is_object(v) & J.field(v, "$.sno").isNotNull())
+    r = topic(_records(spark, base), PEOPLE_TOPIC).withColumn("_v", J.parse(F.col("value")))
+    v = F.col("_v")
     sno = J.field(v, "$.sno")
     text = (
         F.when(J.is_str(v, "$.sno"), J.str_value(v, "$.sno"))
         .when(J.is_int(v, "$.sno"), J.int_value(v, "$.sno").cast("string"))
         .otherwise(F.to_json(sno))
     )
-    r = r.select("partition", "offset", text.alias("text"))
+    r = J.materialize(r, {"_keep": J.is_object(v) & sno.isNotNull(), "text": text})
+    r = r.filter("_keep").select("partition", "offset", "text")
     n = F.when(F.col("text").rlike(r"^[+-]?[0-9]+$"), F.col("text").try_cast("int"))
     error = F.when(n.isNull(), F.lit("Invalid number")).when(n == 0, F.lit("Division by zero"))
     return r.select(

@@ -156,8 +156,9 @@ def decode_requests(requests: DataFrame, routes: list[tuple[str, str]] | None =
     v = F.col("_body")
     parsed = F.when(is_body_route, J.parse(F.col("body"))) if is_body_route is not None else F.lit(None)
     df = df.withColumn("_body", parsed)
-    df = df.withColumn("_is_object", J.is_object(v))
-    df = df.withColumns({_type_col(n): F.schema_of_variant(J.field(v, f"$.{n}")) for n in names})
+    df = J.materialize(
+        df, {"_is_object": J.is_object(v), **{_type_col(n): F.schema_of_variant(J.field(v, f"$.{n}")) for n in names}}
+    )
 
     def by_route(per_route) -> Column | None:
         expr = None
@@ -170,7 +171,7 @@ def decode_requests(requests: DataFrame, routes: list[tuple[str, str]] | None =
         return expr
 
     err = by_route(lambda r: _route_error(ROUTES[r]) if _has_body(r) else None)
-    df = df.withColumn("error", err if err is not None else F.lit(None).cast("string"))
+    err = err if err is not None else F.lit(None).cast("string")
     # A field column reads the same JSON name whatever the route, so one
     # extraction per (column, JSON name) serves all routes using it.
     cols = []
@@ -190,8 +191,10 @@ def decode_requests(requests: DataFrame, routes: list[tuple[str, str]] | None =
             e = F.when(cond, val) if e is None else e.when(cond, val)
         e = F.when(F.col("error").isNull(), e) if e is not None else F.lit(None)
         cols.append(e.cast(typ).alias(name))
-    return df.select(
-        "req_id", "received_at", "app", "method", "path", "route", "path_id", "error", *cols
+    df = J.materialize(df, {"error": err})
+    out = J.materialize(df, {name: c for (name, _), c in zip(FIELD_COLUMNS, cols)})
+    return out.select(
+        "req_id", "received_at", "app", "method", "path", "route", "path_id", "error", *[n for n, _ in FIELD_COLUMNS]
     )
 
 

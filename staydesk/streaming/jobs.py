@@ -60,3 +60,29 @@ def active_from_changes(changes: DataFrame) -> DataFrame:
     """The active guests implied by change rows: each guest's latest change, if active."""
     last = changes.groupBy("guest_id").agg(F.max(F.struct("ts", "partition", "offset", "active", "email", "room_number", "since")).alias("l"))
     return last.filter("l.active").select("guest_id", "l.email", "l.room_number", "l.since")
+
+
+def hourly_counts_stream(records: DataFrame, lateness: str = "3 days 1 hour") -> DataFrame:
+    """Records per hour, topic and event from a stream.
+
+    Redelivered copies are identical, including ts, so they are dropped within
+    the watermark; a window is closed and emitted once the watermark passes its
+    end plus the allowed lateness, so records up to that late still count in
+    the window of their own ts.
+    """
+    from staydesk.plans.messages import record_events
+
+    r = records.withColumn("event_time", F.col("ts").cast("timestamp")).withWatermark("event_time", lateness)
+    r = r.dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
+    ev = record_events(r)
+    counts = ev.groupBy(F.window("event_time", "1 hour"), "topic", "event").agg(F.count(F.lit(1)).alias("records"))
+    return counts.select(
+        F.col("window.start").cast("timestamp_ntz").alias("window_start"), "topic", "event", "records"
+    )
+
+
+def run_hourly_counts(spark: SparkSession, source_folder: str, out: str, checkpoint: str, glob: str = "*.parquet",
+                      lateness: str = "3 days 1 hour") -> None:
+    """Append closed hourly windows to the counts table."""
+    counts = hourly_counts_stream(read_topic_files(spark, source_folder, glob), lateness)
+    _sink(counts, out, checkpoint, "hourly_counts").awaitTermination()

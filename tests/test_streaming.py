@@ -21,6 +21,25 @@ def _split_capture(spark, base, folder, parts):
     return [os.path.join(folder, f"part{i}") for i in range(parts)]
 
 
+def _split_by_arrival(spark, base, folder, parts):
+    """Write the captured records as consecutive arrival periods, all partitions together.
+
+    A record arrives when its partition has reached it; the latest ts seen so
+    far in its partition (offset order) stands in for that moment, so a late
+    record travels with its neighbours, as it would from a broker.
+    """
+    from pyspark.sql import Window
+
+    recs = read_table(spark, base, "topic_records")
+    w = Window.partitionBy("topic", "partition").orderBy("offset").rowsBetween(Window.unboundedPreceding, 0)
+    recs = recs.withColumn("_arrival", F.unix_micros(F.max("ts").over(w).cast("timestamp")))
+    lo, hi = recs.agg(F.min("_arrival"), F.max("_arrival")).first()
+    recs = recs.withColumn("_part", F.least(F.lit(parts - 1), F.floor((F.col("_arrival") - lo) * parts / (hi - lo + 1))).cast("int"))
+    for i in range(parts):
+        recs.filter(F.col("_part") == i).drop("_part", "_arrival").coalesce(1).write.parquet(os.path.join(folder, f"part{i}"))
+    return [os.path.join(folder, f"part{i}") for i in range(parts)]
+
+
 def _feed(folder, chunk_dir, i):
     src = [f for f in os.listdir(chunk_dir) if f.endswith(".parquet")][0]
     os.link(os.path.join(chunk_dir, src), os.path.join(folder, f"batch{i:03d}.parquet"))
@@ -55,3 +74,18 @@ def test_presence_state_equals_batch(spark, sf001, scratch):
     got = bag(jobs.active_from_changes(spark.read.parquet(out)).collect())
     want = bag(messages.active_guests(spark, sf001).collect())
     assert got == want, diff(got, want)
+
+
+def test_hourly_counts_stream_closes_windows_with_lateness(spark, sf001, scratch):
+    chunks = _split_by_arrival(spark, sf001, os.path.join(scratch, "chunks"), 3)
+    inbox = os.path.join(scratch, "inbox")
+    os.makedirs(inbox)
+    out, ckpt = os.path.join(scratch, "counts"), os.path.join(scratch, "ckpt")
+    for i, c in enumerate(chunks):
+        _feed(inbox, c, i)
+        jobs.run_hourly_counts(spark, inbox, out, ckpt)
+    got = bag(spark.read.parquet(out).collect())
+    full = bag(messages.hourly_event_counts(spark, sf001).collect())
+    # only windows the watermark has closed are emitted, and each of those is complete
+    assert got
+    assert not (got - full), list((got - full).elements())[:5]

@@ -42,7 +42,8 @@ def _visitor_fields_ok(v: Column) -> Column:
 
 def _people_fields_ok(v: Column) -> Column:
     sno = J.int_value(v, "$.sno")
-    return sno.between(INT_MIN, INT_MAX) & J.is_str(v, "$.name") & J.is_str(v, "$.city")
+    in_range = F.coalesce(sno.between(INT_MIN, INT_MAX), F.lit(False))
+    return in_range & J.is_str(v, "$.name") & J.is_str(v, "$.city")
 
 
 def rejection_reason(topic_col: Column, v: Column) -> Column:

@@ -1,11 +1,13 @@
 """Ordered scans per key (running sums, row positions, ranks) without hot partitions.
 
 A window partitioned only by the key sends every row of a key to one task, and
-one guest or one room may hold a large share of all rows. Here the order column
-is cut into fixed-width blocks: rows are scanned inside (key, block), which
-bounds each window partition by the block width, and the totals of earlier
-blocks of the same key are added afterwards. The table of block totals is small
-(one row per non-empty key block) and is scanned per key in block order.
+one guest or one room may hold a large share of all rows. Here the range of the
+order column is cut into at most ``MAX_BLOCKS`` equal blocks: rows are scanned
+inside (key, block), and the totals of earlier blocks of the same key are
+added afterwards. A key therefore never has more than MAX_BLOCKS block rows to
+scan, and a (key, block) partition holds only the key's rows of one slice of
+the range, so a key with a third of all rows is spread over many tasks. The
+range comes from a one-row min/max aggregate that is broadcast to the rows.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BLOCK = 1 << 16
+MAX_BLOCKS = 1 << 16
 
 
 def _order_number(df: DataFrame, order: str) -> Column:
@@ -25,6 +27,19 @@ def _order_number(df: DataFrame, order: str) -> Column:
     return F.col(order).cast("bigint")
 
 
+def _with_block(df: DataFrame, order: str, out: str, block: int | None) -> DataFrame:
+    """Add the block number of each row: fixed-width ranges when ``block`` is
+    given, else the order column's range cut into at most MAX_BLOCKS blocks."""
+    x = _order_number(df, order)
+    if block is not None:
+        return df.withColumn(out, F.floor(x / F.lit(block)))
+    stats = df.agg(F.min(x).alias("_blk_lo"), F.max(x).alias("_blk_hi"))  # one row
+    d = df.crossJoin(F.broadcast(stats))
+    width = (F.col("_blk_hi") - F.col("_blk_lo") + F.lit(1)).cast("double") / F.lit(float(MAX_BLOCKS))
+    blk = F.floor((x - F.col("_blk_lo")).cast("double") / F.greatest(width, F.lit(1.0)))
+    return d.withColumn(out, blk).drop("_blk_lo", "_blk_hi")
+
+
 def keyed_prefix_sum(
     df: DataFrame,
     keys: Sequence[str],
@@ -35,21 +50,20 @@ def keyed_prefix_sum(
     ties: Sequence[str] = (),
     inclusive: bool = True,
     total: str | None = None,
-    block: int = DEFAULT_BLOCK,
+    block: int | None = None,
 ) -> DataFrame:
     """Add ``out``: the running sum of ``value`` per key in (order, *ties) order.
 
     ``inclusive=False`` sums only earlier rows. ``total`` adds the key's grand
     total. ``order`` must be numeric or a timestamp (blocks are ranges of it);
-    ``ties`` break equal order values. Keys match null-safely.
+    ``ties`` break equal order values. Keys match null-safely. ``block`` fixes
+    the block width in order units instead of deriving it from the range.
     """
     keys = list(keys)
     val = F.col(value) if isinstance(value, str) else value
     blk = "_pfx_block"
     v = "_pfx_value"
-    d = df.withColumn(v, F.coalesce(val.cast("bigint"), F.lit(0))).withColumn(
-        blk, F.floor(_order_number(df, order) / F.lit(block))
-    )
+    d = _with_block(df.withColumn(v, F.coalesce(val.cast("bigint"), F.lit(0))), order, blk, block)
     w_rows = Window.partitionBy(*keys, blk).orderBy(F.col(order), *[F.col(t) for t in ties])
     frame = w_rows.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     d = d.withColumn("_pfx_local", F.coalesce(F.sum(v).over(frame), F.lit(0)))
@@ -73,14 +87,14 @@ def keyed_prefix_sum(
 
 
 def keyed_row_index(
-    df: DataFrame, keys: Sequence[str], order: str, out: str, *, ties: Sequence[str] = (), block: int = DEFAULT_BLOCK
+    df: DataFrame, keys: Sequence[str], order: str, out: str, *, ties: Sequence[str] = (), block: int | None = None
 ) -> DataFrame:
     """Zero-based position of each row among the rows of its key, in order."""
     return keyed_prefix_sum(df, keys, order, F.lit(1), out, ties=ties, inclusive=False, block=block)
 
 
 def dense_sequence(
-    df: DataFrame, order: str, out: str, *, start: Column | int = 1, ties: Sequence[str] = (), block: int = DEFAULT_BLOCK
+    df: DataFrame, order: str, out: str, *, start: Column | int = 1, ties: Sequence[str] = (), block: int | None = None
 ) -> DataFrame:
     """Number all rows 1, 2, ... in order, plus ``start - 1``: gap-free ids.
 
@@ -100,7 +114,7 @@ def keyed_last_before(
     present: str,
     *,
     prefix: str = "prev_",
-    block: int = DEFAULT_BLOCK,
+    block: int | None = None,
 ) -> DataFrame:
     """As-of lookup per key: for each row, ``values`` of the latest earlier row
     (strictly smaller ``order``) of the same key whose ``present`` flag is true.
@@ -111,7 +125,7 @@ def keyed_last_before(
     """
     keys = list(keys)
     blk = "_lb_block"
-    d = df.withColumn(blk, F.floor(_order_number(df, order) / F.lit(block)))
+    d = _with_block(df, order, blk, block)
     pack = F.when(F.col(present), F.struct(F.col(order).alias("_o"), *[F.col(v).alias(v) for v in values]))
     d = d.withColumn("_lb_pack", pack)
     w = Window.partitionBy(*keys, blk).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)

@@ -6,6 +6,7 @@ import datetime as dt
 import random
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from staydesk.operators.components import connected_components
@@ -21,11 +22,12 @@ def _rows(n=400, keys=5, seed=1):
     return [(i, 0 if rnd.random() < 0.5 else rnd.randrange(1, keys), rnd.randrange(-3, 10)) for i in rnd.sample(range(5000), n)]
 
 
-def test_prefix_sums_with_small_blocks_equal_plain_scan(spark):
+@pytest.mark.parametrize("block", [16, None])
+def test_prefix_sums_equal_plain_scan(spark, block):
     rows = _rows()
     df = spark.createDataFrame(rows, "id bigint, k bigint, v bigint")
-    got = keyed_prefix_sum(df, ["k"], "id", "v", "run", total="tot", block=16)
-    got = keyed_row_index(got, ["k"], "id", "pos", block=16)
+    got = keyed_prefix_sum(df, ["k"], "id", "v", "run", total="tot", block=block)
+    got = keyed_row_index(got, ["k"], "id", "pos", block=block)
     res = {r.id: (r.run, r.tot, r.pos) for r in got.collect()}
     by = defaultdict(list)
     for i, k, v in sorted(rows):

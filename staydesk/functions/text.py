@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -73,3 +75,14 @@ def space_tokens(text: Column) -> Column:
     return F.when(text == "", F.array(F.lit(""))).when(trimmed == "", F.array().cast("array<string>")).otherwise(
         F.split(trimmed, " ", -1)
     )
+
+
+def render_template(template: str, values: dict[str, Column]) -> Column:
+    """Fill ``{name}`` placeholders of a text template from columns (mail merge).
+
+    Null values render as '' rather than 'null'; literal percent signs in the
+    template are kept.
+    """
+    names = re.findall(r"\{(\w+)\}", template)
+    fmt = re.sub(r"\{\w+\}", "%s", template.replace("%", "%%"))
+    return F.format_string(fmt, *[F.coalesce(values[n].cast("string"), F.lit("")) for n in names])

@@ -93,5 +93,16 @@ def first_request_outcomes(
     ).drop("_exists", "_ref", "_first")
 
 
-def coalesce_null(c: Column, default) -> Column:
-    return F.coalesce(c, F.lit(default))
+def upsert_by_key(table: DataFrame, changes: DataFrame, key: str, seq: str, remove: str) -> DataFrame:
+    """Put or remove rows by key; the change with the highest seq wins.
+
+    ``changes`` has the table's columns plus ``seq`` and a boolean ``remove``
+    (a tombstone). Table rows count as the oldest writes. The winner per key
+    is a max over (seq, row), a decomposable aggregate, and tombstones are
+    dropped afterwards.
+    """
+    cols = table.columns
+    old = table.select(F.lit(-1).cast("bigint").alias(seq), F.lit(False).alias(remove), *cols)
+    new = changes.select(F.col(seq).cast("bigint").alias(seq), F.col(remove).alias(remove), *cols)
+    last = last_change(old.unionByName(new), key, seq, [remove] + [c for c in cols if c != key])
+    return last.filter(~F.col(remove)).select(*cols)

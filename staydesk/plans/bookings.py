@@ -391,3 +391,13 @@ def publish_booking_history(spark: SparkSession, base: str, root: str) -> int:
     t = Tables(spark, base)
     b, r = replay_booking_history(t.bookings, t.rooms, t.guests, t.api_requests)
     return publish_snapshots(root, {"bookings": b, "rooms": r})
+
+
+def publish_hotel_events(spark: SparkSession, base: str, folder: str) -> None:
+    """Publish CHECK_IN and CHECK_OUT payloads of accepted requests to the hotel topic."""
+    from staydesk.sources.topics import HOTEL_TOPIC, publish
+
+    t = Tables(spark, base)
+    ins = checkin_events(t.api_requests, t.bookings, t.guests, t.rooms).select("req_id", "received_at", "payload")
+    outs = checkout_events(t.api_requests, t.bookings, t.guests).select("req_id", "received_at", "payload")
+    publish(ins.unionByName(outs), HOTEL_TOPIC, folder)

@@ -276,3 +276,15 @@ def word_frequency(spark: SparkSession, base: str) -> DataFrame:
     return v.select(F.explode(space_tokens(F.col("purpose"))).alias("token")).groupBy("token").agg(
         F.count(F.lit(1)).alias("count")
     )
+
+
+def publish_visitor_events(spark: SparkSession, base: str, folder: str) -> None:
+    """Publish VISITOR_CHECK_IN and VISITOR_CHECK_OUT payloads to the visitor topic."""
+    from staydesk.sources.topics import VISITOR_TOPIC, publish
+
+    t = Tables(spark, base)
+    ins = checkin_messages(t.api_requests, t.visitors, t.employees).select("req_id", "received_at", "payload")
+    outs = visitor_checkout_events(spark, base).join(
+        t.api_requests.select("req_id", "received_at"), "req_id"
+    ).select("req_id", "received_at", "payload")
+    publish(ins.unionByName(outs), VISITOR_TOPIC, folder)

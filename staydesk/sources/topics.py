@@ -24,3 +24,26 @@ def distinct_records(records: DataFrame) -> DataFrame:
 def topic(records: DataFrame, name: str) -> DataFrame:
     """Distinct records of one topic (the topic filter reaches the Parquet scan)."""
     return distinct_records(records.filter(F.col("topic") == name))
+
+
+def as_envelope(messages: DataFrame, topic_name: str, seq: str, ts: str, value: str, partitions: int = 1) -> DataFrame:
+    """Wrap payloads in the (topic, partition, offset, ts, key, value) envelope.
+
+    The producer's sequence number is the offset; with several partitions a
+    record's partition is its sequence number modulo the partition count.
+    """
+    return messages.filter(F.col(value).isNotNull()).select(
+        F.lit(topic_name).alias("topic"),
+        (F.col(seq) % F.lit(partitions)).cast("int").alias("partition"),
+        F.col(seq).cast("bigint").alias("offset"),
+        F.col(ts).alias("ts"),
+        F.lit(None).cast("string").alias("key"),
+        F.col(value).alias("value"),
+    )
+
+
+def publish(messages: DataFrame, topic_name: str, folder: str, seq: str = "req_id", ts: str = "received_at",
+            value: str = "payload") -> None:
+    """Append payloads to a topic kept as Parquet files of the envelope: one
+    new file set per publish, which a streaming reader picks up as new data."""
+    as_envelope(messages, topic_name, seq, ts, value).write.mode("append").parquet(folder)

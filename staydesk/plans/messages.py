@@ -139,18 +139,22 @@ def decode_visitor_events(spark: SparkSession, base: str) -> DataFrame:
 
 
 def decode_people(spark: SparkSession, base: str, fail_fast: bool = False) -> DataFrame:
-    """Person records decoded strictly; with fail_fast an invalid record stops the job."""
+    """Person records decoded strictly; with fail_fast an invalid record stops the job.
+
+    In fail-fast mode the check sits in an output column, so it is evaluated
+    for every record and cannot be pruned away.
+    """
     recs = topic(_records(spark, base), PEOPLE_TOPIC)
-    if fail_fast:
-        r = with_reason(recs)
-        recs = r.withColumn(
-            "_check",
-            F.when(
-                F.col("reason").isNotNull(),
-                F.raise_error(F.concat(F.lit("invalid person record at offset "), F.col("offset").cast("string"))),
-            ),
-        ).drop("_check", "reason", "_v", "event")
-    return decode_person(recs)
+    if not fail_fast:
+        return decode_person(recs)
+    r = with_reason(recs)
+    v = F.col("_v")
+    bad = F.raise_error(F.concat(F.lit("invalid person record at offset "), F.col("offset").cast("string")))
+    return r.select(
+        "partition", "offset",
+        F.when(F.col("reason").isNotNull(), bad).otherwise(J.int_value(v, "$.sno")).cast("int").alias("sno"),
+        J.str_value(v, "$.name").alias("name"), J.str_value(v, "$.city").alias("city"),
+    )
 
 
 def topic_dead_letters(spark: SparkSession, base: str) -> DataFrame:

@@ -86,3 +86,17 @@ def run_hourly_counts(spark: SparkSession, source_folder: str, out: str, checkpo
     """Append closed hourly windows to the counts table."""
     counts = hourly_counts_stream(read_topic_files(spark, source_folder, glob), lateness)
     _sink(counts, out, checkpoint, "hourly_counts").awaitTermination()
+
+
+def read_outbox(spark: SparkSession, events_path: str, digest_path: str) -> DataFrame:
+    """The outbox as one table: event messages and daily digests.
+
+    The two are written by separate streaming queries (each keeps its own
+    keyed state and checkpoint), into separate folders of the outbox.
+    """
+    ev = spark.read.parquet(events_path).select(*OUTBOX_COLUMNS)
+    dg = spark.read.parquet(digest_path).select(
+        F.lit("digest").alias("source"), F.lit(None).cast("int").alias("partition"), F.lit(None).cast("bigint").alias("offset"),
+        "tick", "guest_id", F.lit("menu").alias("kind"), "recipient", "subject", "body",
+    )
+    return ev.unionByName(dg)

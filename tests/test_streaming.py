@@ -89,3 +89,22 @@ def test_hourly_counts_stream_closes_windows_with_lateness(spark, sf001, scratch
     # only windows the watermark has closed are emitted, and each of those is complete
     assert got
     assert not (got - full), list((got - full).elements())[:5]
+
+
+def test_digest_stream_emits_each_tick_once_and_matches_batch(spark, sf001, scratch):
+    from staydesk.streaming import digest
+
+    chunks = _split_by_arrival(spark, sf001, os.path.join(scratch, "chunks"), 4)
+    inbox = os.path.join(scratch, "inbox")
+    os.makedirs(inbox)
+    out, ckpt = os.path.join(scratch, "digest"), os.path.join(scratch, "ckpt")
+    for i, c in enumerate(chunks):
+        _feed(inbox, c, i)
+        digest.run_daily_digest(spark, inbox, out, ckpt)  # a restart after every file
+    got_df = spark.read.parquet(out).select("tick", "guest_id", "recipient", "room_number")
+    got = bag(got_df.collect())
+    assert got and max(got.values()) == 1
+    last = max(k[0] for k in got)
+    want_df = messages.daily_menu_digest(spark, sf001).filter(F.col("tick") <= F.lit(last))
+    want = bag(want_df.select("tick", "guest_id", "recipient", "room_number").collect())
+    assert got == want, diff(got, want)

@@ -68,6 +68,8 @@ def keyed_prefix_sum(
     frame = w_rows.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     d = d.withColumn("_pfx_local", F.coalesce(F.sum(v).over(frame), F.lit(0)))
 
+    # Block totals come from the windowed rows, which are already partitioned
+    # by (key, block): no second pass over the input and no extra shuffle.
     totals = d.groupBy(*keys, blk).agg(F.sum(v).alias("_pfx_bt"))
     w_blocks = Window.partitionBy(*keys).orderBy(blk)
     offs = totals.withColumn(

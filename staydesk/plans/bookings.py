@@ -303,7 +303,7 @@ def _history_pass(bookings, rooms, guests, adm, reps, cos, outcome):
     g = guests.select(F.col("id").alias("_gk")).withColumn("_gok", F.lit(True))
     ev = ev.join(g, F.col("cur_guest") == F.col("_gk"), "left")
     ev = ev.withColumn("co_ok", ~F.col("is_rep") & F.col("exists") & F.coalesce("_gok", F.lit(False)))
-    ev = ev.drop("_gk", "_gok")
+    ev = cut_lineage(ev.drop("_gk", "_gok"))  # read by the frees below and by the final rows
     frees = ev.filter("co_ok").select(F.col("cur_room").alias("room_id"), "req_id")
     new_outcome = admission_outcomes(adm, rooms, guests, frees).select("req_id", "error")
     return base_rows, ev, new_outcome
@@ -339,7 +339,6 @@ def replay_booking_history(bookings: DataFrame, rooms: DataFrame, guests: DataFr
             break
         outcome = new_outcome
         passes += 1
-    ev = cut_lineage(ev)
     log.info("booking history converged after %d passes", passes)
     # Final booking rows: latest effective replace, then a later successful check-out.
     eff = ev.filter(F.col("eff_rep") | F.col("co_ok"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for: UTC wall clock for zone-less timestamps,
@@ -43,9 +44,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise df into the shared checkpoint folder and return it with a short plan."""
+    """Materialise df into the shared checkpoint folder and return it with a short plan.
+
+    The rows are persisted while the checkpoint is written, so the plan runs
+    once rather than once for the action and again for the checkpoint files.
+    The result reads from the checkpoint files, which survive lost executors.
+    """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return out
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from staydesk.functions import jsonfields as J
 from staydesk.functions.timetext import next_daily_slot as slot_after
 from staydesk.functions.timetext import whole_seconds_between
-from staydesk.operators.prefix import dense_sequence, keyed_last_before
+from staydesk.operators.prefix import keyed_last_before
 from staydesk.sources.tables import Tables
 from staydesk.sources.topics import HOTEL_TOPIC, PEOPLE_TOPIC, TOPICS, VISITOR_TOPIC, distinct_records, topic
 
@@ -367,11 +367,6 @@ def nested_prefix_filter(spark: SparkSession, base: str, prefix: str = "C") -> D
 # Presence
 
 
-def ordered_hotel_events(events: DataFrame) -> DataFrame:
-    """Decoded hotel events with ``seq``: their position in (ts, partition, offset) order."""
-    return dense_sequence(events, "ts", "seq", ties=["partition", "offset"])
-
-
 def present_guests(events: DataFrame) -> DataFrame:
     """Guests whose latest event is a check-in, with its email, room and time.
 
@@ -419,17 +414,24 @@ def _last_slot_at_or_before(ts: Column, hour: int, minute: int) -> Column:
     return F.when(today <= ts, today).otherwise(today - F.expr("INTERVAL 1 DAY")).cast("timestamp_ntz")
 
 
-def digest_rows(events: DataFrame, as_of: Column, hour: int = 8, minute: int = 0) -> DataFrame:
+def digest_rows(events: DataFrame, bound: DataFrame, hour: int = 8, minute: int = 0) -> DataFrame:
     """(tick, guest_id, email, room_number) for each daily tick and each guest active at it.
 
     A guest's state after an event holds until the guest's next event, so a
     check-in covers the ticks T with ts < T <= next event time (capped at
     as_of): an event at exactly T is not seen by tick T. The next event per
-    guest comes from a skew-safe as-of scan over the global event order.
+    guest comes from a skew-safe as-of scan in reverse time order.
     """
-    e = ordered_hotel_events(events).withColumn("_rev", -F.col("seq")).withColumn("_any", F.lit(True))
+    # Events of one guest at the same ts: only the last in (partition, offset)
+    # order is ever visible to a tick, so keep that one (a decomposable max).
+    last = events.groupBy("guest_id", "ts").agg(
+        F.max(F.struct("partition", "offset", "event", "email", "room_number")).alias("l")
+    )
+    e = last.select("guest_id", "ts", "l.event", "l.email", "l.room_number")
+    e = e.withColumn("_rev", -F.unix_micros(F.col("ts").cast("timestamp"))).withColumn("_any", F.lit(True))
     e = keyed_last_before(e, ["guest_id"], "_rev", ["ts"], "_any", prefix="next_")
-    e = e.filter(F.col("event") == "CHECK_IN")
+    e = e.filter(F.col("event") == "CHECK_IN").crossJoin(F.broadcast(bound))  # bound: one row, _as_of
+    as_of = F.col("_as_of")
     end = F.least(F.coalesce(F.col("next_ts"), as_of), as_of)
     first = slot_after(F.col("ts"), hour, minute).cast("timestamp_ntz")
     last = _last_slot_at_or_before(end, hour, minute)
@@ -447,10 +449,9 @@ def daily_menu_digest(spark: SparkSession, base: str, as_of: str | None = None)
     events = decode_hotel_events(spark, base)
     if as_of is None:
         bound = _records(spark, base).agg(F.max("ts").alias("_as_of"))
-        ev = events.crossJoin(F.broadcast(bound))
-        rows = digest_rows(ev, F.col("_as_of"))
     else:
-        rows = digest_rows(events, F.lit(as_of).cast("timestamp_ntz"))
+        bound = spark.range(1).select(F.lit(as_of).cast("timestamp_ntz").alias("_as_of"))
+    rows = digest_rows(events, bound)
     return rows.select(
         "tick", "guest_id", F.col("email").alias("recipient"), "room_number", F.lit(MENU_SUBJECT).alias("subject"),
         F.concat(F.lit("Good morning! Room "), F.coalesce("room_number", F.lit("")), F.lit(": today's menu is ready in the restaurant.")).alias("body"),

@@ -7,7 +7,6 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from staydesk.operators.components import connected_components
 from staydesk.operators.intervals import overlapping_pairs

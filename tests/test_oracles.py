@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from staydesk.plans import bookings, messages, quality, requests, stays, traffic, visitors
+from staydesk.plans import bookings, guests, messages, quality, requests, stays, traffic, visitors
 from tests.compare import bag, diff, duck
 
 SQL_DIR = Path(__file__).resolve().parents[1] / "staydesk" / "plans" / "sql"
@@ -61,6 +61,15 @@ JOBS = {
     "topic_dead_letters": messages.topic_dead_letters,
     "hotel_checkout_events": bookings.hotel_checkout_events,
     "hotel_checkin_events": bookings.hotel_checkin_events,
+    "next_daily_slot": messages.next_daily_slot,
+    "active_guests": messages.active_guests,
+    "active_guest_summary": messages.active_guest_summary,
+    "create_guests": guests.create_guests,
+    "create_employees": visitors.create_employees,
+    "update_guests": guests.update_guests,
+    "delete_guests": guests.delete_guests,
+    "delete_visitors": visitors.delete_visitors,
+    "close_visits": visitors.close_visits,
 }
 
 

@@ -99,7 +99,8 @@ def guests_after_deletes(spark: SparkSession, base: str) -> DataFrame:
 def _replay_pass(guests: DataFrame, bookings: DataFrame, creates: DataFrame, updates: DataFrame, deletes: DataFrame):
     """Apply the log assuming ids are max + rank. Returns (final guests, first req_id
     where that assumption breaks or None)."""
-    created = with_new_ids(creates, guests, "req_id", "id")
+    # read by both the final table and the id check below: materialise once
+    created = cut_lineage(with_new_ids(creates, guests, "req_id", "id"))
     max0 = guests.agg(F.max("id").alias("m"))
     # Lifetime of every key the log touches: born before the log (original rows) or by a create.
     born = guests.select("id", F.lit(-1).cast("bigint").alias("birth")).unionByName(
@@ -114,7 +115,7 @@ def _replay_pass(guests: DataFrame, bookings: DataFrame, creates: DataFrame, upd
         .groupBy("id")
         .agg(F.min("d").alias("death"))
     )
-    life = born.join(death, "id", "left")
+    life = cut_lineage(born.join(death, "id", "left"))
     ups = updates.select(F.col("guest_id").alias("id"), "req_id", "full_name", "phone").join(life, "id").filter(
         (F.col("req_id") > F.col("birth")) & (F.col("death").isNull() | (F.col("req_id") < F.col("death")))
     )

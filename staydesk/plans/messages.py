@@ -458,18 +458,21 @@ def daily_menu_digest(spark: SparkSession, base: str, as_of: str | None = None)
     )
 
 
-def outbox_rows(spark: SparkSession, base: str, as_of: str | None = None) -> DataFrame:
-    """All notification messages in one table: hotel, visitor and daily digest."""
-    h = hotel_notifications(spark, base)
-    hotel_ids = decode_hotel_events(spark, base).select("partition", "offset", "guest_id")
-    h = h.join(hotel_ids, ["partition", "offset"], "left")
-    v = visitor_notifications(spark, base)
+def outbox_rows(spark: SparkSession, base: str, as_of: str | None = None, wifi_password: str = "ask-at-reception",
+                wifi_user: str = "visitor", visitor_password: str = "ask-at-front-desk") -> DataFrame:
+    """All notification messages in one table: hotel, visitor and daily digest.
+
+    Event messages of both topics come from one decoding pass over the
+    distinct records; the digest is appended with its tick.
+    """
+    recs = distinct_records(_records(spark, base).filter(F.col("topic").isin(HOTEL_TOPIC, VISITOR_TOPIC)))
+    ev = event_messages(recs, wifi_password, wifi_user, visitor_password)
     d = daily_menu_digest(spark, base, as_of)
-    cols = ["source", "partition", "offset", "tick", "guest_id", "kind", "recipient", "subject", "body"]
-    hh = h.select(F.lit("hotel").alias("source"), "partition", "offset", F.lit(None).cast("timestamp_ntz").alias("tick"), "guest_id", "kind", "recipient", "subject", "body")
-    vv = v.select(F.lit("visitor").alias("source"), "partition", "offset", F.lit(None).cast("timestamp_ntz").alias("tick"), F.lit(None).cast("string").alias("guest_id"), "kind", "recipient", "subject", "body")
-    dd = d.select(F.lit("digest").alias("source"), F.lit(None).cast("int").alias("partition"), F.lit(None).cast("bigint").alias("offset"), "tick", "guest_id", F.lit("menu").alias("kind"), "recipient", "subject", "body")
-    return hh.select(*cols).unionByName(vv.select(*cols)).unionByName(dd.select(*cols))
+    dd = d.select(
+        F.lit("digest").alias("source"), F.lit(None).cast("int").alias("partition"), F.lit(None).cast("bigint").alias("offset"),
+        "tick", "guest_id", F.lit("menu").alias("kind"), "recipient", "subject", "body",
+    )
+    return ev.unionByName(dd)
 
 
 def outbox_delivery(spark: SparkSession, base: str) -> DataFrame:

@@ -40,54 +40,80 @@ def _with_block(df: DataFrame, order: str, out: str, block: int | None) -> DataF
     return d.withColumn(out, blk).drop("_blk_lo", "_blk_hi")
 
 
-def keyed_prefix_sum(
+def keyed_prefix_sums(
     df: DataFrame,
     keys: Sequence[str],
     order: str,
-    value: Column | str,
-    out: str,
+    values: dict[str, Column | str],
     *,
     ties: Sequence[str] = (),
     inclusive: bool = True,
-    total: str | None = None,
+    totals: dict[str, str] | None = None,
     block: int | None = None,
 ) -> DataFrame:
-    """Add ``out``: the running sum of ``value`` per key in (order, *ties) order.
-
-    ``inclusive=False`` sums only earlier rows. ``total`` adds the key's grand
-    total. ``order`` must be numeric or a timestamp (blocks are ranges of it);
-    ``ties`` break equal order values. Keys match null-safely. ``block`` fixes
-    the block width in order units instead of deriving it from the range.
+    """Add running sums per key in (order, *ties) order, one column per entry of
+    ``values`` (output name -> value), all from a single blocked scan.
+
+    ``inclusive=False`` sums only earlier rows. ``totals`` (output name ->
+    total column name) adds each key's grand total. ``order`` must be numeric
+    or a timestamp (blocks are ranges of it); ``ties`` break equal order
+    values. Keys match null-safely. ``block`` fixes the block width in order
+    units instead of deriving it from the range.
     """
     keys = list(keys)
-    val = F.col(value) if isinstance(value, str) else value
+    totals = totals or {}
     blk = "_pfx_block"
-    v = "_pfx_value"
-    d = _with_block(df.withColumn(v, F.coalesce(val.cast("bigint"), F.lit(0))), order, blk, block)
+    d = df
+    vcols = {}
+    for i, (out, val) in enumerate(values.items()):
+        c = F.col(val) if isinstance(val, str) else val
+        vcols[out] = f"_pfx_v{i}"
+        d = d.withColumn(vcols[out], F.coalesce(c.cast("bigint"), F.lit(0)))
+    d = _with_block(d, order, blk, block)
     w_rows = Window.partitionBy(*keys, blk).orderBy(F.col(order), *[F.col(t) for t in ties])
     frame = w_rows.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-    d = d.withColumn("_pfx_local", F.coalesce(F.sum(v).over(frame), F.lit(0)))
+    for out, v in vcols.items():
+        d = d.withColumn(f"{v}_local", F.coalesce(F.sum(v).over(frame), F.lit(0)))
 
     # Block totals come from the windowed rows, which are already partitioned
     # by (key, block): no second pass over the input and no extra shuffle.
-    totals = d.groupBy(*keys, blk).agg(F.sum(v).alias("_pfx_bt"))
+    bt = d.groupBy(*keys, blk).agg(*[F.sum(v).alias(f"{v}_bt") for v in vcols.values()])
     w_blocks = Window.partitionBy(*keys).orderBy(blk)
-    offs = totals.withColumn(
-        "_pfx_off",
-        F.coalesce(F.sum("_pfx_bt").over(w_blocks.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    )
-    if total:
-        offs = offs.withColumn("_pfx_total", F.sum("_pfx_bt").over(Window.partitionBy(*keys)))
-    offs = offs.drop("_pfx_bt")
-    o = offs.select(*[F.col(c).alias(f"_o_{c}") for c in offs.columns])
+    before = w_blocks.rowsBetween(Window.unboundedPreceding, -1)
+    for out, v in vcols.items():
+        bt = bt.withColumn(f"{v}_off", F.coalesce(F.sum(f"{v}_bt").over(before), F.lit(0)))
+        if out in totals:
+            bt = bt.withColumn(f"{v}_tot", F.sum(f"{v}_bt").over(Window.partitionBy(*keys)))
+    bt = bt.drop(*[f"{v}_bt" for v in vcols.values()])
+    o = bt.select(*[F.col(c).alias(f"_o_{c}") for c in bt.columns])
     cond = [d[c].eqNullSafe(o[f"_o_{c}"]) for c in keys + [blk]]
     j = d.join(o, cond, "left")
-    j = j.withColumn(out, (F.col("_pfx_local") + F.coalesce(F.col("_o__pfx_off"), F.lit(0))).cast("bigint"))
-    if total:
-        j = j.withColumn(total, F.col("_o__pfx_total").cast("bigint"))
+    for out, v in vcols.items():
+        j = j.withColumn(out, (F.col(f"{v}_local") + F.coalesce(F.col(f"_o_{v}_off"), F.lit(0))).cast("bigint"))
+        if out in totals:
+            j = j.withColumn(totals[out], F.col(f"_o_{v}_tot").cast("bigint"))
     return j.drop(*[c for c in j.columns if c.startswith("_o_") or c.startswith("_pfx_")])
 
 
+def keyed_prefix_sum(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    value: Column | str,
+    out: str,
+    *,
+    ties: Sequence[str] = (),
+    inclusive: bool = True,
+    total: str | None = None,
+    block: int | None = None,
+) -> DataFrame:
+    """Add ``out``: the running sum of ``value`` per key (see keyed_prefix_sums);
+    ``total`` names an optional column with the key's grand total."""
+    return keyed_prefix_sums(
+        df, keys, order, {out: value}, ties=ties, inclusive=inclusive, totals={out: total} if total else None, block=block
+    )
+
+
 def keyed_row_index(
     df: DataFrame, keys: Sequence[str], order: str, out: str, *, ties: Sequence[str] = (), block: int | None = None
 ) -> DataFrame:

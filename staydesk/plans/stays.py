@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from staydesk.functions import money
 from staydesk.functions.stays import MONEY, nights, with_stay_amounts
 from staydesk.operators.intervals import explode_nights, night_dates, overlapping_pairs
-from staydesk.operators.prefix import keyed_prefix_sum, keyed_row_index
+from staydesk.operators.prefix import keyed_prefix_sums, keyed_row_index
 from staydesk.sources.tables import Tables
 
 
@@ -82,11 +82,10 @@ def max_booked_nights(spark: SparkSession, base: str) -> DataFrame:
 def running_nights(spark: SparkSession, base: str, seed: int = 0) -> DataFrame:
     """Per guest, n+1 prefix sums of nights in booking-id order, the seed first."""
     n = _nights(Tables(spark, base))
-    p = keyed_prefix_sum(n, ["guest_id"], "id", "nights", "running", inclusive=True)
-    p = keyed_row_index(p, ["guest_id"], "id", "pos")
+    p = keyed_prefix_sums(n, ["guest_id"], "id", {"running": "nights", "position": F.lit(1)})
     rows = p.select(
         "guest_id",
-        (F.col("pos") + 1).cast("bigint").alias("position"),
+        "position",
         (F.col("running") + F.lit(seed)).cast("bigint").alias("running_total"),
     )
     seeds = n.select("guest_id").distinct().select(
@@ -98,11 +97,10 @@ def running_nights(spark: SparkSession, base: str, seed: int = 0) -> DataFrame:
 def remaining_nights(spark: SparkSession, base: str, seed: int = 0) -> DataFrame:
     """Per guest, n+1 suffix sums of nights in booking-id order, the seed last."""
     n = _nights(Tables(spark, base))
-    p = keyed_prefix_sum(n, ["guest_id"], "id", "nights", "running", inclusive=True, total="key_total")
-    p = keyed_row_index(p, ["guest_id"], "id", "pos")
+    p = keyed_prefix_sums(n, ["guest_id"], "id", {"running": "nights", "position": F.lit(1)}, totals={"running": "key_total"})
     rows = p.select(
         "guest_id",
-        (F.col("pos") + 1).cast("bigint").alias("position"),
+        "position",
         (F.lit(seed) + F.col("key_total") - F.col("running")).cast("bigint").alias("remaining_total"),
     )
     firsts = n.groupBy("guest_id").agg(F.sum("nights").alias("t")).select(

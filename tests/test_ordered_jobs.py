@@ -181,3 +181,19 @@ def test_parse_api_requests_equals_python_decoder(spark, sf001):
     assert not bad, bad[:5]
     assert len(got) == len(reqs)
     assert Counter(r.route for r in got.values())
+
+
+def test_match_reports_and_tables_after_deletes(spark, sf001):
+    guest_ids = {g["id"] for g in models.load(sf001, "guests")}
+    exp = [(d["req_id"], d["path_id"], d["path_id"] in guest_ids) for d in models.requests_of(sf001, "hotel", "PUT /api/guests/{id}")
+           if d["path_id"] is not None]
+    assert bag(guests.update_guest_outcomes(spark, sf001).collect()) == bag(exp)
+    booking_ids = {b["id"] for b in models.load(sf001, "bookings")}
+    reps = bookings.replace_outcomes(spark, sf001).collect()
+    assert reps and all(r.matched == (r.booking_id in booking_ids) for r in reps)
+    deleted = {r.guest_id for r in guests.delete_guests(spark, sf001).collect() if r.outcome == "deleted"}
+    left = {r.id for r in guests.guests_after_deletes(spark, sf001).collect()}
+    assert left == guest_ids - deleted
+    vdeleted = {r.visitor_id for r in visitors.delete_visitors(spark, sf001).collect() if r.outcome == "deleted"}
+    vleft = {r.id for r in visitors.visitors_after_deletes(spark, sf001).collect()}
+    assert vleft == {v["id"] for v in models.load(sf001, "visitors")} - vdeleted

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staydesk.functions import jsonfields as J
@@ -71,38 +71,24 @@ def retry_flags(requests: DataFrame, window_seconds: int = 60) -> DataFrame:
     """(req_id, retry): retry is true when an earlier req_id carried the same app,
     method, path and body (nulls equal) at most window_seconds before it.
 
-    A range self-join by bucketing: requests are keyed by a hash of their
-    content and a time bucket of window_seconds; each request is compared only
-    with the same and the previous bucket of its own content, so a hot path
-    never turns into all pairs of its requests.
+    Requests are grouped by content and by time bucket of window_seconds; each
+    bucket also receives a copy of the previous bucket's requests. Within a
+    group a range window over the arrival time gives the smallest req_id of the
+    last window_seconds, and a smaller one than the request's own marks a
+    retry. That is a sort per group, never a comparison of all pairs, so a
+    path requested over and over stays linear.
     """
-    micros = F.unix_micros(F.col("received_at").cast("timestamp"))
+    width = window_seconds * 1000000
     r = requests.select(
-        "req_id", "received_at", "app", "method", "path", "body",
-        F.xxhash64("app", "method", "path", F.coalesce("body", F.lit("\u0000null"))).alias("h"),
-        F.floor(micros / F.lit(window_seconds * 1000000)).alias("b"),
-    )
-    later = r.select(*[F.col(c).alias(f"l_{c}") for c in r.columns])
-    earlier = r.withColumn("b", F.explode(F.array(F.col("b"), F.col("b") + 1)))
-    earlier = earlier.select(*[F.col(c).alias(f"e_{c}") for c in earlier.columns])
-    gap = F.timestamp_diff("MICROSECOND", F.col("e_received_at"), F.col("l_received_at"))
-    m = later.join(
-        earlier,
-        (F.col("l_h") == F.col("e_h"))
-        & (F.col("l_b") == F.col("e_b"))
-        & (F.col("e_req_id") < F.col("l_req_id"))
-        & (F.col("l_app") == F.col("e_app"))
-        & (F.col("l_method") == F.col("e_method"))
-        & (F.col("l_path") == F.col("e_path"))
-        & F.col("l_body").eqNullSafe(F.col("e_body"))
-        & (gap >= 0)
-        & (gap <= window_seconds * 1000000),
-        "left_semi",
-    ).select(F.col("l_req_id").alias("req_id"))
-    flagged = m.distinct().withColumn("retry", F.lit(True))
-    return requests.select("req_id").join(flagged, "req_id", "left").select(
-        "req_id", F.coalesce("retry", F.lit(False)).alias("retry")
+        "req_id", "app", "method", "path", "body",
+        F.unix_micros(F.col("received_at").cast("timestamp")).alias("_t"),
+    ).withColumn("_b", F.floor(F.col("_t") / F.lit(width)))
+    both = r.withColumn("_own", F.lit(True)).unionByName(
+        r.withColumn("_b", F.col("_b") + 1).withColumn("_own", F.lit(False))
     )
+    w = Window.partitionBy("app", "method", "path", "body", "_b").orderBy("_t").rangeBetween(-width, 0)
+    flagged = both.withColumn("_min", F.min("req_id").over(w)).filter("_own")
+    return flagged.select("req_id", (F.col("_min") < F.col("req_id")).alias("retry"))
 
 
 def request_volume_by_route(spark: SparkSession, base: str) -> DataFrame:

@@ -108,3 +108,21 @@ def test_digest_stream_emits_each_tick_once_and_matches_batch(spark, sf001, scra
     want_df = messages.daily_menu_digest(spark, sf001).filter(F.col("tick") <= F.lit(last))
     want = bag(want_df.select("tick", "guest_id", "recipient", "room_number").collect())
     assert got == want, diff(got, want)
+
+
+def test_dead_letter_and_security_streams_equal_batch(spark, sf001, scratch):
+    chunks = _split_capture(spark, sf001, os.path.join(scratch, "chunks"), 2)
+    inbox = os.path.join(scratch, "inbox")
+    os.makedirs(inbox)
+    dl, dl_ck = os.path.join(scratch, "dead"), os.path.join(scratch, "dead_ck")
+    sl, sl_ck = os.path.join(scratch, "security"), os.path.join(scratch, "security_ck")
+    for i, c in enumerate(chunks):
+        _feed(inbox, c, i)
+        jobs.run_dead_letters(spark, inbox, dl, dl_ck)
+        jobs.run_security_log(spark, inbox, sl, sl_ck)
+    got = bag(spark.read.parquet(dl).collect())
+    want = bag(messages.topic_dead_letters(spark, sf001).collect())
+    assert got == want, diff(got, want)
+    got = bag(spark.read.parquet(sl).collect())
+    want = bag(messages.security_log(spark, sf001).collect())
+    assert got == want, diff(got, want)

@@ -53,8 +53,18 @@ def _flag(df: DataFrame, key: str, name: str) -> DataFrame:
     return df.select(F.col(key).alias(f"_{name}_key")).distinct().withColumn(name, F.lit(True))
 
 
-def admission_outcomes(requests: DataFrame, rooms: DataFrame, guests: DataFrame, frees: DataFrame | None = None) -> DataFrame:
-    """Decide every booking request in req_id order: admitted or an error.
+def annotate_requests(requests: DataFrame, rooms: DataFrame, guests: DataFrame) -> DataFrame:
+    """Booking requests with what does not change while the log is replayed:
+    whether the room exists and its stored flag, and whether the guest exists."""
+    rm = rooms.select(F.col("id").alias("_room"), F.col("is_available").alias("_avail"))
+    r = requests.join(rm, F.col("room_id") == F.col("_room"), "left")
+    g = _flag(guests, "id", "_guest_ok")
+    r = r.join(g, F.col("guest_id") == F.col("__guest_ok_key"), "left").drop("__guest_ok_key")
+    return r.withColumn("_guest_ok", F.coalesce("_guest_ok", F.lit(False)))
+
+
+def decide_admissions(annotated: DataFrame, frees: DataFrame | None = None) -> DataFrame:
+    """Admission outcome per annotated request, given the moments rooms are freed.
 
     Per room the log splits into segments at each moment the room is freed
     (``frees``: room_id, req_id). The first request of a segment with a known
@@ -64,11 +74,7 @@ def admission_outcomes(requests: DataFrame, rooms: DataFrame, guests: DataFrame,
     skew-safe running count, and the first taker is a min per (room, segment),
     so one very busy room never lands in one task.
     """
-    rm = rooms.select(F.col("id").alias("_room"), F.col("is_available").alias("_avail"))
-    r = requests.join(rm, F.col("room_id") == F.col("_room"), "left")
-    g = _flag(guests, "id", "_guest_ok")
-    r = r.join(g, F.col("guest_id") == F.col("__guest_ok_key"), "left").drop("__guest_ok_key")
-    r = r.withColumn("_guest_ok", F.coalesce("_guest_ok", F.lit(False))).withColumn("_free", F.lit(0))
+    r = annotated.withColumn("_free", F.lit(0))
     if frees is not None:
         f = frees.select("room_id", "req_id").withColumn("_free", F.lit(1))
         both = r.select("req_id", "room_id", "_free").unionByName(f)
@@ -89,6 +95,11 @@ def admission_outcomes(requests: DataFrame, rooms: DataFrame, guests: DataFrame,
     return r.withColumn("error", error).drop("_room", "_avail", "_guest_ok", "_free", "_seg", "_first")
 
 
+def admission_outcomes(requests: DataFrame, rooms: DataFrame, guests: DataFrame, frees: DataFrame | None = None) -> DataFrame:
+    """Decide every booking request in req_id order: admitted or an error."""
+    return decide_admissions(annotate_requests(requests, rooms, guests), frees)
+
+
 def admit(requests: DataFrame, rooms: DataFrame, guests: DataFrame, bookings: DataFrame, frees: DataFrame | None = None) -> DataFrame:
     """Admission outcome per request with booking ids for the admitted ones."""
     o = admission_outcomes(requests, rooms, guests, frees)
@@ -270,7 +281,7 @@ def publish_checkouts(spark: SparkSession, base: str, root: str) -> int:
 # Replay of the whole booking history
 
 
-def _history_pass(bookings, rooms, guests, adm, reps, cos, outcome):
+def _history_pass(bookings, guests, adm, annotated, reps, cos, outcome):
     """Given which admissions succeed, derive booking states, check-out results,
     room frees and the admission outcomes those frees imply."""
     ok = outcome.filter(F.col("error").isNull()).select("req_id")
@@ -305,7 +316,7 @@ def _history_pass(bookings, rooms, guests, adm, reps, cos, outcome):
     ev = ev.withColumn("co_ok", ~F.col("is_rep") & F.col("exists") & F.coalesce("_gok", F.lit(False)))
     ev = cut_lineage(ev.drop("_gk", "_gok"))  # read by the frees below and by the final rows
     frees = ev.filter("co_ok").select(F.col("cur_room").alias("room_id"), "req_id")
-    new_outcome = admission_outcomes(adm, rooms, guests, frees).select("req_id", "error")
+    new_outcome = decide_admissions(annotated, frees).select("req_id", "error")
     return base_rows, ev, new_outcome
 
 
@@ -327,10 +338,11 @@ def replay_booking_history(bookings: DataFrame, rooms: DataFrame, guests: DataFr
     adm = cut_lineage(booking_requests(requests))
     reps = cut_lineage(replace_requests(requests))
     cos = cut_lineage(accepted(requests, "hotel", "POST /api/kafka/checkout").select("req_id", "received_at", "booking_id"))
-    outcome = cut_lineage(admission_outcomes(adm, rooms, guests).select("req_id", "error"))
+    annotated = cut_lineage(annotate_requests(adm, rooms, guests))
+    outcome = cut_lineage(decide_admissions(annotated).select("req_id", "error"))
     passes = 1
     while True:
-        base_rows, ev, new_outcome = _history_pass(bookings, rooms, guests, adm, reps, cos, outcome)
+        base_rows, ev, new_outcome = _history_pass(bookings, guests, adm, annotated, reps, cos, outcome)
         new_outcome = cut_lineage(new_outcome)
         diff = new_outcome.alias("n").join(outcome.alias("o"), "req_id").filter(
             ~F.col("n.error").eqNullSafe(F.col("o.error"))

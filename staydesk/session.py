@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,11 +55,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return out
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the shared checkpoint folder for one run of one job."""
-    return f"{checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from staydesk.plans.messages import dead_letter_rows, decode_hotel, decode_visitor, event_messages, security_entries
+from staydesk.plans.messages import (
+    dead_letter_rows,
+    decode_hotel,
+    decode_visitor,
+    event_messages,
+    record_events,
+    security_entries,
+)
 from staydesk.streaming.presence import guest_changes
 from staydesk.streaming.topics import first_deliveries, read_topic_files
 
@@ -70,8 +77,6 @@ def hourly_counts_stream(records: DataFrame, lateness: str = "3 days 1 hour") ->
     end plus the allowed lateness, so records up to that late still count in
     the window of their own ts.
     """
-    from staydesk.plans.messages import record_events
-
     r = records.withColumn("event_time", F.col("ts").cast("timestamp")).withWatermark("event_time", lateness)
     r = r.dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
     ev = record_events(r)

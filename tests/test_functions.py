@@ -14,6 +14,7 @@ from staydesk.functions.timetext import next_daily_slot, parse_db_timestamp, ren
 
 
 def test_email_parts(spark):
+    # made-up addresses, including broken ones
     rows = ["alice@mail.com", "bobmail.com", "@b", "a@b@", "a@", "a@b@c", "", "@@", None]
     df = spark.createDataFrame([(r,) for r in rows], "email string")
     p = email_parts(F.col("email"))

@@ -16,6 +16,7 @@ from staydesk.operators.sketches import heavy_hitters
 
 
 def _rows(n=400, keys=5, seed=1):
+    """Made-up (id, key, value) rows."""
     rnd = random.Random(seed)
     # one key holds about half the rows, as a hot guest would
     return [(i, 0 if rnd.random() < 0.5 else rnd.randrange(1, keys), rnd.randrange(-3, 10)) for i in rnd.sample(range(5000), n)]

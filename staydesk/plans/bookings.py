@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from staydesk.functions.timetext import parse_db_timestamp
 from staydesk.operators.keyed import last_change, match_report, with_new_ids
 from staydesk.operators.prefix import keyed_last_before, keyed_prefix_sum
-from staydesk.session import cut_lineage, publish_snapshots
+from staydesk.session import cut_lineage, latest_version, publish_snapshots, read_snapshot, snapshot_meta
 from staydesk.sources.requests import accepted
 from staydesk.sources.tables import SCHEMAS, Tables
 from staydesk.sources.topics import HOTEL_TOPIC, publish
@@ -399,15 +399,21 @@ def booking_history_replay(spark: SparkSession, base: str) -> DataFrame:
 
 
 def publish_booking_history(spark: SparkSession, base: str, root: str) -> int:
-    """Write the replayed bookings and rooms as one version."""
-    t = Tables(spark, base)
-    b, r = replay_booking_history(t.bookings, t.rooms, t.guests, t.api_requests)
-    return publish_snapshots(root, {"bookings": b, "rooms": r})
-
+    """Replay the booking log into a new version of bookings and rooms.
 
-def publish_hotel_events(spark: SparkSession, base: str, folder: str) -> None:
-    """Publish CHECK_IN and CHECK_OUT payloads of accepted requests to the hotel topic."""
+    Each version records the last req_id it applied. When the root already
+    holds a version, the replay resumes from that snapshot with only the
+    later requests, so a stopped run continues where it left off.
+    """
     t = Tables(spark, base)
-    ins = checkin_events(t.api_requests, t.bookings, t.guests, t.rooms).select("req_id", "received_at", "payload")
-    outs = checkout_events(t.api_requests, t.bookings, t.guests).select("req_id", "received_at", "payload")
-    publish(ins.unionByName(outs), HOTEL_TOPIC, folder)
+    done = latest_version(spark, root)
+    if done is None:
+        bk, rm, reqs = t.bookings, t.rooms, t.api_requests
+    else:
+        last = snapshot_meta(spark, root, done).get("last_req_id", -1)
+        bk, rm = read_snapshot(spark, root, "bookings", done), read_snapshot(spark, root, "rooms", done)
+        reqs = t.api_requests.filter(F.col("req_id") > F.lit(last))
+    top = reqs.agg(F.max("req_id")).first()[0]
+    b, r = replay_booking_history(bk, rm, t.guests, reqs)
+    meta = {"last_req_id": int(top)} if top is not None else snapshot_meta(spark, root)
+    return publish_snapshots(root, {"bookings": b, "rooms": r}, meta)

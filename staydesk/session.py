@@ -73,12 +73,13 @@ def _committed_versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(out)
 
 
-def publish_snapshots(root: str, tables: dict[str, DataFrame]) -> int:
+def publish_snapshots(root: str, tables: dict[str, DataFrame], meta: dict[str, int] | None = None) -> int:
     """Write several tables as one new version and publish them together.
 
     Each table goes to ``<root>/<name>/v<version>``; only after all are written
     does a commit marker appear, so readers never see one table of a version
-    without the others. Assumes a single writer per root.
+    without the others. ``meta`` (for instance the last request applied) is
+    stored with the marker. Assumes a single writer per root.
     """
     spark = next(iter(tables.values())).sparkSession
     done = _committed_versions(spark, root)
@@ -86,7 +87,9 @@ def publish_snapshots(root: str, tables: dict[str, DataFrame]) -> int:
     tag = f"v{version:08d}"
     for name, df in tables.items():
         df.write.mode("errorifexists").parquet(f"{root}/{name}/{tag}")
-    marker = spark.createDataFrame([(version, ",".join(sorted(tables)))], "version INT, tables STRING")
+    marker = spark.createDataFrame(
+        [(version, ",".join(sorted(tables)), dict(meta or {}))], "version INT, tables STRING, meta MAP<STRING, BIGINT>"
+    )
     marker.coalesce(1).write.mode("errorifexists").json(f"{root}/_commits/{tag}")
     return version
 
@@ -106,3 +109,13 @@ def latest_version(spark: SparkSession, root: str) -> int | None:
     """Highest committed version under root, or None."""
     done = _committed_versions(spark, root)
     return done[-1] if done else None
+
+
+def snapshot_meta(spark: SparkSession, root: str, version: int | None = None) -> dict[str, int]:
+    """The metadata stored with a committed version (the latest by default)."""
+    v = version if version is not None else latest_version(spark, root)
+    if v is None:
+        return {}
+    row = spark.read.json(f"{root}/_commits/v{v:08d}").first()
+    meta = row["meta"] if "meta" in row.asDict() else None
+    return {k: int(x) for k, x in (meta.asDict() if meta is not None else {}).items() if x is not None}

@@ -68,3 +68,25 @@ def test_typed_requests_and_exports_are_written(spark, sf001, scratch):
     ex = os.path.join(scratch, "export")
     requests.write_json_exports(spark, sf001, ex)
     assert spark.read.text(os.path.join(ex, "rooms")).count() == Tables(spark, sf001).rooms.count()
+
+
+def test_booking_history_resumes_after_a_stop(spark, sf001, scratch):
+    """Replaying the log in two runs (a stop after half the requests) equals one run."""
+    from staydesk.session import snapshot_meta
+    from staydesk.sources.tables import read_table
+
+    whole = bookings.booking_history_replay(spark, sf001)
+    # the first run sees only the first half of the log, as if stopped there
+    half = os.path.join(scratch, "half")
+    os.makedirs(half)
+    reqs = read_table(spark, sf001, "api_requests")
+    cut = reqs.approxQuantile("req_id", [0.5], 0.0)[0]
+    for name in ("bookings", "rooms", "guests"):
+        os.symlink(os.path.join(sf001, f"{name}.parquet"), os.path.join(half, f"{name}.parquet"))
+    reqs.filter(F.col("req_id") <= cut).write.parquet(os.path.join(half, "api_requests.parquet"))
+    root = os.path.join(scratch, "history")
+    assert bookings.publish_booking_history(spark, half, root) == 1
+    assert snapshot_meta(spark, root)["last_req_id"] <= cut
+    assert bookings.publish_booking_history(spark, sf001, root) == 2
+    got = read_snapshot(spark, root, "bookings").select(*whole.columns)
+    assert got.exceptAll(whole).count() == 0 and whole.exceptAll(got).count() == 0

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from staydesk.sources.tables import SCHEMAS
@@ -76,3 +77,35 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
     return stream.groupBy("topic", "partition").applyInPandasWithState(
         first_delivery_function(), RECORD_SCHEMA, SEEN_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
+
+
+def read_topic_broker(spark: SparkSession, servers: str, topics: list[str], starting: str = "latest",
+                      max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """Stream the topics from a Kafka-compatible broker in the capture's envelope.
+
+    ``starting`` is 'earliest' or 'latest'. Needs the Kafka connector on the
+    classpath; everything downstream is the same as for the file source.
+    """
+    r = (
+        spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+        .option("subscribe", ",".join(topics)).option("startingOffsets", starting)
+    )
+    if max_offsets_per_trigger:
+        r = r.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+    return r.load().select(
+        "topic", F.col("partition").cast("int").alias("partition"), F.col("offset").cast("bigint").alias("offset"),
+        F.col("timestamp").cast("timestamp_ntz").alias("ts"), F.col("key").cast("string").alias("key"),
+        F.col("value").cast("string").alias("value"),
+    )
+
+
+def write_topic_broker(messages: DataFrame, servers: str, topic: str, key: str | None = None):
+    """Publish a stream of JSON payloads (column ``value``) to a broker topic.
+
+    Records are keyed by entity id when ``key`` names a column, so a guest's or
+    visitor's events stay in order within one partition.
+    """
+    cols = [F.col("value").cast("string").alias("value")]
+    if key:
+        cols.append(F.col(key).cast("string").alias("key"))
+    return messages.select(*cols).writeStream.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic)

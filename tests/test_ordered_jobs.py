@@ -197,3 +197,48 @@ def test_match_reports_and_tables_after_deletes(spark, sf001):
     vdeleted = {r.visitor_id for r in visitors.delete_visitors(spark, sf001).collect() if r.outcome == "deleted"}
     vleft = {r.id for r in visitors.visitors_after_deletes(spark, sf001).collect()}
     assert vleft == {v["id"] for v in models.load(sf001, "visitors")} - vdeleted
+
+
+def test_guest_log_reuses_ids_after_deleting_the_newest_guest(spark, scratch):
+    """Made-up tables: a create, a delete of that newest guest, then more creates that
+    must reuse its id (the table's maximum dropped), plus updates around them."""
+    import datetime as dt
+    import json
+    import os
+
+    from staydesk.sources.tables import SCHEMAS
+
+    base = os.path.join(scratch, "tables")
+    t0 = dt.datetime(2025, 1, 1)
+    spark.createDataFrame(
+        [(1, "Ana", "ana@example.test", "1", None, None, t0, None), (2, "Bo", "bo@example.test", "2", None, None, t0, None)],
+        SCHEMAS["guests"],
+    ).write.parquet(os.path.join(base, "guests.parquet"))
+    spark.createDataFrame([(1, 1, 1, t0, t0, "CHECKED_IN", t0, None)], SCHEMAS["bookings"]).write.parquet(
+        os.path.join(base, "bookings.parquet")
+    )
+
+    def create(name):
+        return ("POST", "/api/guests", json.dumps({"name": name, "email": f"{name}@example.test", "phone": "5", "idProofPath": "/p"}))
+
+    log = [
+        create("Cy"),                                                     # id 3
+        ("DELETE", "/api/guests/3", None),                                # max drops back to 2
+        create("Di"),                                                     # id 3 again
+        ("PUT", "/api/guests/3", json.dumps({"name": "Dee", "phone": "6"})),
+        ("DELETE", "/api/guests/2", None),
+        ("DELETE", "/api/guests/3", None),                                # max drops to 1
+        create("Ed"),                                                     # id 2
+        ("DELETE", "/api/guests/1", None),                                # referenced by a booking: refused
+        create("Fay"),                                                    # id 3
+        ("PUT", "/api/guests/9", json.dumps({"name": "Nobody", "phone": "0"})),
+    ]
+    rows = [(i + 1, t0 + dt.timedelta(minutes=i), "hotel", m, p, b) for i, (m, p, b) in enumerate(log)]
+    spark.createDataFrame(rows, SCHEMAS["api_requests"]).write.parquet(os.path.join(base, "api_requests.parquet"))
+
+    want = models.replay_guests(base)
+    assert sorted(want) == [1, 2, 3]
+    cols = ["id", "full_name", "email", "phone", "address", "id_proof_path", "created_at", "updated_at"]
+    got = bag(guests.sync_guest_snapshot(spark, base).select(*cols).collect())
+    exp = bag([tuple(g[c] for c in cols) for g in want.values()])
+    assert got == exp, diff(got, exp)

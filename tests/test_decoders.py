@@ -258,3 +258,22 @@ def test_next_daily_slot_and_timestamps(spark, sf001):
     for r in requests.normalize_timestamps(spark, sf001).collect():
         assert r.parsed == models.parse_ts(r.check_in_text) or (r.parsed and "-" in r.check_in_text)
         assert r.rendered == _db_text(r.parsed)
+
+
+def test_stay_quantiles_within_rank_bound(spark, sf001):
+    rooms = {r["id"]: r["category_id"] for r in models.load(sf001, "rooms")}
+    per_cat = defaultdict(list)
+    for b in models.load(sf001, "bookings"):
+        n = max((b["check_out"].date() - b["check_in"].date()).days, 0)
+        if n > 0 and b["room_id"] in rooms:
+            per_cat[rooms[b["room_id"]]].append(n)
+    got = {r.category_id: (r.p50, r.p90, r.p99) for r in stays.approx_stay_quantiles(spark, sf001).collect()}
+    assert set(got) == set(per_cat)
+    for cat, values in per_cat.items():
+        values.sort()
+        n = len(values)
+        for q, x in zip((0.5, 0.9, 0.99), got[cat]):
+            lo = sum(v < x for v in values)
+            hi = sum(v <= x for v in values)
+            target = q * n
+            assert lo - 0.01 * n <= target <= hi + 0.01 * n, (cat, q, x)

@@ -282,11 +282,12 @@ def publish_checkouts(spark: SparkSession, base: str, root: str) -> int:
 # Replay of the whole booking history
 
 
-def _history_pass(bookings, guests, adm, annotated, reps, cos, outcome):
+def _history_pass(bookings, guests, adm, annotated, reps, cos, outcome, touched_life, top_id):
     """Given which admissions succeed, derive booking states, check-out results,
-    room frees and the admission outcomes those frees imply."""
+    room frees and the admission outcomes those frees imply. ``top_id`` is a
+    one-row table holding the largest existing booking id."""
     ok = outcome.filter(F.col("error").isNull()).select("req_id")
-    born = with_new_ids(adm.join(ok, "req_id", "left_semi"), bookings, "req_id", "id")
+    born = with_new_ids(adm.join(ok, "req_id", "left_semi"), top_id, "req_id", "id")
     base_rows = bookings.select(*BOOKING_COLUMNS, F.lit(-1).cast("bigint").alias("birth")).unionByName(
         born.select(
             "id", "guest_id", "room_id", "check_in", "check_out", F.lit("CHECKED_IN").alias("status"),
@@ -294,7 +295,11 @@ def _history_pass(bookings, guests, adm, annotated, reps, cos, outcome):
             F.col("req_id").alias("birth"),
         )
     )
-    life = base_rows.select("id", "birth", F.col("guest_id").alias("g0"), F.col("room_id").alias("r0"))
+    # Lifetimes of the bookings the log touches: existing ones (found once, before
+    # the passes) and the ones this pass's admissions create.
+    life = touched_life.unionByName(
+        born.select("id", F.col("req_id").alias("birth"), F.col("guest_id").alias("g0"), F.col("room_id").alias("r0"))
+    )
     # Per booking, the events in log order: replaces carry new values, check-outs ask for the state.
     ev = reps.select(
         F.col("booking_id").alias("id"), "req_id", "received_at", F.lit(True).alias("is_rep"),
@@ -340,10 +345,17 @@ def replay_booking_history(bookings: DataFrame, rooms: DataFrame, guests: DataFr
     reps = cut_lineage(replace_requests(requests))
     cos = cut_lineage(accepted(requests, "hotel", "POST /api/kafka/checkout").select("req_id", "received_at", "booking_id"))
     annotated = cut_lineage(annotate_requests(adm, rooms, guests))
+    top_id = cut_lineage(bookings.agg(F.max("id").alias("id")))
+    touched = reps.select(F.col("booking_id").alias("id")).union(cos.select(F.col("booking_id").alias("id"))).distinct()
+    touched_life = cut_lineage(
+        bookings.join(touched, "id", "left_semi").select(
+            "id", F.lit(-1).cast("bigint").alias("birth"), F.col("guest_id").alias("g0"), F.col("room_id").alias("r0")
+        )
+    )
     outcome = cut_lineage(decide_admissions(annotated).select("req_id", "error"))
     passes = 1
     while True:
-        base_rows, ev, new_outcome = _history_pass(bookings, guests, adm, annotated, reps, cos, outcome)
+        base_rows, ev, new_outcome = _history_pass(bookings, guests, adm, annotated, reps, cos, outcome, touched_life, top_id)
         new_outcome = cut_lineage(new_outcome)
         diff = new_outcome.alias("n").join(outcome.alias("o"), "req_id").filter(
             ~F.col("n.error").eqNullSafe(F.col("o.error"))

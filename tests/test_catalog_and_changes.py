@@ -68,3 +68,15 @@ def test_published_visitor_events_decode_back(spark, sf001, scratch):
     decoded = messages.decode_visitor(recs)
     assert decoded.count() == recs.count()
     assert decoded.filter(F.col("visitor_id").isNull()).count() == 0
+
+
+def test_command_line_runs_a_job(spark, sf001, scratch):
+    from staydesk.__main__ import main, resolve
+
+    out = os.path.join(scratch, "report")
+    main(["stays.guest_stay_report", sf001, out])
+    assert spark.read.parquet(out).count() == Tables(spark, sf001).guests.count()
+    import pytest
+
+    with pytest.raises(SystemExit):
+        resolve("nowhere.job")

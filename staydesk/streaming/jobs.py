@@ -105,3 +105,11 @@ def read_outbox(spark: SparkSession, events_path: str, digest_path: str) -> Data
         "tick", "guest_id", F.lit("menu").alias("kind"), "recipient", "subject", "body",
     )
     return ev.unionByName(dg)
+
+
+def run_deduplicated_records(spark: SparkSession, source_folder: str, out: str, checkpoint: str,
+                             glob: str = "*.parquet", files_per_batch: int | None = None) -> None:
+    """Append each captured record once; the offsets already seen are kept in the
+    checkpoint, so a copy arriving after a restart is still recognised."""
+    recs = first_deliveries(read_topic_files(spark, source_folder, glob, files_per_batch))
+    _sink(recs, out, checkpoint, "deduplicated_records").awaitTermination()

@@ -126,3 +126,24 @@ def test_dead_letter_and_security_streams_equal_batch(spark, sf001, scratch):
     got = bag(spark.read.parquet(sl).collect())
     want = bag(messages.security_log(spark, sf001).collect())
     assert got == want, diff(got, want)
+
+
+def test_deduplication_survives_restarts(spark, sf001, scratch):
+    # the capture itself holds redelivered copies; a random split per row sends copies
+    # of one record to different files, so many copies arrive after a restart
+    recs = read_table(spark, sf001, "topic_records").withColumn("_part", (F.rand(7) * 3).cast("int")).cache()
+    chunks = []
+    for i in range(3):
+        path = os.path.join(scratch, "chunks", f"part{i}")
+        recs.filter(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(path)
+        chunks.append(path)
+    recs.unpersist()
+    inbox = os.path.join(scratch, "inbox")
+    os.makedirs(inbox)
+    out, ckpt = os.path.join(scratch, "distinct"), os.path.join(scratch, "ckpt")
+    for i, c in enumerate(chunks):
+        _feed(inbox, c, i)
+        jobs.run_deduplicated_records(spark, inbox, out, ckpt)
+    got = bag(spark.read.parquet(out).collect())
+    want = bag(messages.deduplicate_topic_records(spark, sf001).collect())
+    assert got == want, diff(got, want)

@@ -13,12 +13,16 @@ from tests.compare import bag, diff
 
 
 def _split_capture(spark, base, folder, parts):
-    """Write the captured records as several files, in arrival order per partition."""
-    recs = read_table(spark, base, "topic_records")
-    recs = recs.withColumn("_part", (F.abs(F.xxhash64("topic", "partition", "offset", "value")) % parts).cast("int"))
+    """Write the captured records as several files at random per row, so copies of
+    a record and a guest's events arrive in different batches and out of order."""
+    recs = read_table(spark, base, "topic_records").withColumn("_part", (F.rand(11) * parts).cast("int")).cache()
+    paths = []
     for i in range(parts):
-        recs.filter(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(os.path.join(folder, f"part{i}"))
-    return [os.path.join(folder, f"part{i}") for i in range(parts)]
+        path = os.path.join(folder, f"part{i}")
+        recs.filter(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(path)
+        paths.append(path)
+    recs.unpersist()
+    return paths
 
 
 def _split_by_arrival(spark, base, folder, parts):
@@ -129,15 +133,9 @@ def test_dead_letter_and_security_streams_equal_batch(spark, sf001, scratch):
 
 
 def test_deduplication_survives_restarts(spark, sf001, scratch):
-    # the capture itself holds redelivered copies; a random split per row sends copies
-    # of one record to different files, so many copies arrive after a restart
-    recs = read_table(spark, sf001, "topic_records").withColumn("_part", (F.rand(7) * 3).cast("int")).cache()
-    chunks = []
-    for i in range(3):
-        path = os.path.join(scratch, "chunks", f"part{i}")
-        recs.filter(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(path)
-        chunks.append(path)
-    recs.unpersist()
+    # the capture itself holds redelivered copies; the random split sends copies of one
+    # record to different files, so many copies arrive after a restart
+    chunks = _split_capture(spark, sf001, os.path.join(scratch, "chunks"), 3)
     inbox = os.path.join(scratch, "inbox")
     os.makedirs(inbox)
     out, ckpt = os.path.join(scratch, "distinct"), os.path.join(scratch, "ckpt")

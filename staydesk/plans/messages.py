@@ -19,7 +19,12 @@ from staydesk.sources.topics import HOTEL_TOPIC, PEOPLE_TOPIC, TOPICS, VISITOR_T
 
 HOTEL_EVENTS = ("CHECK_IN", "CHECK_OUT")
 VISITOR_EVENTS = ("VISITOR_CHECK_IN", "VISITOR_CHECK_OUT")
+# Subjects of the notification messages, as guests and hosts receive them.
+WELCOME_SUBJECT = "Welcome to the Hotel - Room "  # followed by the room number
+WIFI_SUBJECT = "WiFi Login Details"
 MENU_SUBJECT = "Today's Restaurant Menu"
+HOST_NOTICE_SUBJECT = "Visitor Arrival Notification"
+VISITOR_WIFI_SUBJECT = "Temporary WiFi Access"
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 # ---------------------------------------------------------------------------
@@ -171,12 +176,12 @@ def _hotel_message_array(room: Column, wifi_password: str) -> Column:
     return F.array(
         F.struct(
             F.lit("welcome").alias("kind"),
-            F.concat(F.lit("Welcome to the Hotel - Room "), room).alias("subject"),
+            F.concat(F.lit(WELCOME_SUBJECT), room).alias("subject"),
             F.concat(F.lit("Welcome! Your room "), room, F.lit(" is ready. We hope you enjoy your stay.")).alias("body"),
         ),
         F.struct(
             F.lit("wifi").alias("kind"),
-            F.lit("WiFi Login Details").alias("subject"),
+            F.lit(WIFI_SUBJECT).alias("subject"),
             F.concat(
                 F.lit("Connect to the guest network with login user_"), room, F.lit(" and password "), F.lit(wifi_password), F.lit(".")
             ).alias("body"),
@@ -209,7 +214,7 @@ def _visitor_message_array(host_email, host_name, visitor_name, visitor_email, p
         F.struct(
             F.lit("host_notice").alias("kind"),
             host_email.alias("recipient"),
-            F.lit("Visitor Arrival Notification").alias("subject"),
+            F.lit(HOST_NOTICE_SUBJECT).alias("subject"),
             F.concat(
                 F.lit("Dear "), host_name, F.lit(", your visitor "), visitor_name, F.lit(" has arrived. Purpose: "), purpose, F.lit("."),
             ).alias("body"),
@@ -217,7 +222,7 @@ def _visitor_message_array(host_email, host_name, visitor_name, visitor_email, p
         F.struct(
             F.lit("visitor_wifi").alias("kind"),
             visitor_email.alias("recipient"),
-            F.lit("Temporary WiFi Access").alias("subject"),
+            F.lit(VISITOR_WIFI_SUBJECT).alias("subject"),
             F.concat(
                 F.lit("Hello "), visitor_name, F.lit(", use login "), F.lit(wifi_user),
                 F.lit(" and password "), F.lit(wifi_password), F.lit(" for today's visit."),

@@ -80,3 +80,39 @@ def test_running_sums_equal_loop(spark, rows):
     for i, k, v in data:
         run[k] = run.get(k, 0) + v
         assert got[i] == (run[k], run[k], tot[k])
+
+
+@SETTINGS
+@given(
+    st.dictionaries(st.integers(0, 3), st.booleans(), max_size=4),
+    st.sets(st.integers(0, 3), max_size=4),
+    st.lists(st.one_of(st.tuples(st.just("req"), st.integers(0, 4), st.integers(0, 4)),
+                       st.tuples(st.just("free"), st.integers(0, 4), st.just(0))), max_size=25),
+)
+def test_admissions_with_frees_equal_loop(spark, rooms, guest_ids, log):
+    from staydesk.plans.bookings import NOT_AVAILABLE, annotate_requests, decide_admissions
+
+    avail = dict(rooms)
+    exp, reqs, frees = {}, [], []
+    for seq, (kind, room, guest) in enumerate(log):
+        if kind == "free":
+            frees.append((room, seq))
+            if room in avail:
+                avail[room] = True
+            continue
+        reqs.append((seq, guest, room))
+        if room not in avail:
+            exp[seq] = "Room not found"
+        elif not avail[room]:
+            exp[seq] = NOT_AVAILABLE
+        elif guest not in guest_ids:
+            exp[seq] = "Guest not found"
+        else:
+            avail[room] = False
+            exp[seq] = None
+    r = spark.createDataFrame(reqs, "req_id bigint, guest_id bigint, room_id bigint")
+    rm = spark.createDataFrame(list(rooms.items()), "id bigint, is_available boolean")
+    g = spark.createDataFrame([(x,) for x in guest_ids], "id bigint")
+    f = spark.createDataFrame(frees, "room_id bigint, req_id bigint")
+    got = {row.req_id: row.error for row in decide_admissions(annotate_requests(r, rm, g), f).collect()}
+    assert got == exp

@@ -9,21 +9,13 @@ from pyspark.sql import functions as F
 from staydesk.plans.bookings import checkin_events
 from staydesk.plans.messages import decode_hotel, hotel_messages
 from staydesk.sources.tables import Tables
-from staydesk.sources.topics import HOTEL_TOPIC
-
-
-def as_topic_records(messages: DataFrame, topic: str, seq: str, ts: str, value: str) -> DataFrame:
-    """Wrap published payloads in the topic envelope (topic, partition, offset, ts, key, value)."""
-    return messages.select(
-        F.lit(topic).alias("topic"), F.lit(0).alias("partition"), F.col(seq).cast("bigint").alias("offset"),
-        F.col(ts).alias("ts"), F.lit(None).cast("string").alias("key"), F.col(value).alias("value"),
-    )
+from staydesk.sources.topics import HOTEL_TOPIC, as_envelope
 
 
 def checkin_message_flow(spark: SparkSession, base: str, wifi_password: str = "ask-at-reception") -> DataFrame:
     """Check-in requests to CHECK_IN payloads to the three guest messages each produces."""
     t = Tables(spark, base)
     ev = checkin_events(t.api_requests, t.bookings, t.guests, t.rooms).filter(F.col("error").isNull())
-    recs = as_topic_records(ev, HOTEL_TOPIC, "req_id", "received_at", "payload")
+    recs = as_envelope(ev, HOTEL_TOPIC, "req_id", "received_at", "payload")
     msgs = hotel_messages(decode_hotel(recs), wifi_password)
     return msgs.select(F.col("offset").alias("seq"), "kind", "recipient", "subject", "body")

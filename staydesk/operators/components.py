@@ -8,37 +8,44 @@ from pyspark.sql import functions as F
 from staydesk.session import cut_lineage
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
-    """Label every node with the smallest node id of its component.
+def contract(edges: DataFrame) -> tuple[list[DataFrame], int]:
+    """Shrink the graph until no edge is left; return each round's (id, parent) table and the number of rounds.
+
+    In a round, every node's parent is the smallest of itself and its neighbours, and the edges
+    are replaced by edges between parents. Only parents live on, so the graph shrinks
+    geometrically and a chain of n nodes takes about log(n) rounds.
+    """
+    parents: list[DataFrame] = []
+    left = cut_lineage(edges.select("src", "dst").where("src <> dst").distinct())
+    while not left.isEmpty():
+        both = left.unionByName(left.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        parent = cut_lineage(both.groupBy(F.col("src").alias("id")).agg(F.least(F.min("dst"), F.col("id")).alias("parent")))
+        parents.append(parent)
+        of = lambda name, to: parent.select(F.col("id").alias(name), F.col("parent").alias(to))
+        moved = left.join(of("src", "a"), "src").join(of("dst", "b"), "dst").where("a <> b")
+        left = cut_lineage(moved.select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst")).distinct())
+    return parents, len(parents)
+
+
+def edge_components(edges: DataFrame) -> DataFrame:
+    """(id, component) for every node that an edge to another node touches; component is its smallest id.
 
-    Small-star / large-star style label propagation on DataFrames: each round
-    every node takes the smallest label among itself and its neighbours, and
-    edges are re-pointed at labels (pointer jumping) so long chains collapse in
-    a logarithmic number of rounds. The label table is checkpointed each round
-    so the plan stays short. Rounds continue until no label changes.
+    edges: (src, dst), in any direction and repeated at will.
+    """
+    parents, _ = contract(edges)
+    if not parents:
+        return edges.select(F.col("src").alias("id"), F.col("src").alias("component")).limit(0)
+    found = parents[-1].withColumnRenamed("parent", "component")
+    for step in reversed(parents[:-1]):
+        above = found.select(F.col("id").alias("parent"), "component")
+        found = step.join(above, "parent", "left").select("id", F.coalesce("component", "parent").alias("component"))
+    return found
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Label every node with the smallest node id of its component.
 
-    nodes: (id); edges: (src, dst). Returns (id, component).
+    nodes: (id); edges: (src, dst). Returns (id, component), a row for each distinct node.
     """
-    labels = nodes.select(F.col("id"), F.col("id").alias("label")).distinct()
-    e = edges.select("src", "dst").filter(F.col("src") != F.col("dst"))
-    e = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    labels = cut_lineage(labels)
-    rounds = 0
-    while True:
-        rounds += 1
-        # smallest label among neighbours
-        nb = e.join(labels.withColumnRenamed("id", "dst").withColumnRenamed("label", "nl"), "dst").groupBy("src").agg(
-            F.min("nl").alias("m")
-        )
-        step = labels.join(nb.withColumnRenamed("src", "id"), "id", "left").select(
-            "id", F.least("label", F.coalesce("m", "label")).alias("label")
-        )
-        # pointer jumping: take the label of your label
-        hop = step.alias("a").join(step.alias("b"), F.col("a.label") == F.col("b.id"), "left").select(
-            F.col("a.id").alias("id"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label")
-        )
-        hop = cut_lineage(hop)
-        changed = hop.alias("n").join(labels.alias("o"), "id").filter(F.col("n.label") != F.col("o.label")).limit(1).count()
-        labels = hop
-        if changed == 0 or (max_rounds is not None and rounds >= max_rounds):
-            return labels.withColumnRenamed("label", "component")
+    found = edge_components(edges)
+    return nodes.select("id").distinct().join(found, "id", "left").select("id", F.coalesce("component", "id").alias("component"))

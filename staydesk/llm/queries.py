@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from staydesk.llm import fingerprints, near_duplicates
+from staydesk.llm import fingerprints, near_duplicates, packing, repeated_bytes, repeated_words
 
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -23,3 +26,20 @@ def edit_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with the component of near duplicates that it belongs to."""
     return near_duplicates.near_duplicates(_documents(spark, sf_dir))
+
+
+def repeated_bytes_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's bytes after strings of 400 bytes that repeat are removed, as a digest."""
+    cut = repeated_bytes.remove_repeats(_documents(spark, sf_dir), _partitions(spark))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_words_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's words after windows of 20 words that occur earlier are removed, as a digest."""
+    cut = repeated_words.remove_repeats(_documents(spark, sf_dir), _partitions(spark))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(repeated_words.single_spaced("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's pieces in training sequences of at most 1024 tokens."""
+    return packing.pack(_documents(spark, sf_dir), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))

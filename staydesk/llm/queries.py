@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staydesk.llm import fingerprints, near_duplicates, packing, repeated_bytes, repeated_words
+from staydesk.llm import fingerprints, language_model, languages, near_duplicates, packing, pieces, quality_rules, repeated_bytes, repeated_words
 
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -43,3 +43,40 @@ def repeated_words_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's pieces in training sequences of at most 1024 tokens."""
     return packing.pack(_documents(spark, sf_dir), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document, learned from four fifths of the labelled ones; held_out marks the rest."""
+    docs = _documents(spark, sf_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = languages.fit(docs.where(~held_out), languages.read_pieces(_piece_model()))
+    return languages.identify(docs.select("doc_id", "text"), model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Counts and verdict of the quality rules for every document."""
+    docs = _documents(spark, sf_dir)
+    judged = quality_rules.judge(docs.select("doc_id", "text"), quality_rules.references(docs))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "character_distance", "word_distance"
+    )
+
+
+def _piece_model() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The piece ids of every document, and whether decoding them gives its text again."""
+    return pieces.encode(_documents(spark, sf_dir).select("doc_id", "text"), _piece_model()).drop("text")
+
+
+def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The number of unigram pieces of every document."""
+    return pieces.count_pieces(_documents(spark, sf_dir).select("doc_id", "lang", "source", "text"), _piece_model()).drop("text")
+
+
+def document_perplexities(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's perplexity under a model of those labelled good and harmless, and the verdict."""
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where("quality = 1 AND toxic = 0")
+    return language_model.classify(_documents(spark, sf_dir), labels)

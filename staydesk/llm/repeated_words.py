@@ -16,7 +16,7 @@ Windows are compared by a 64-bit hash and, independently, the bin that it falls
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -95,8 +95,8 @@ def _covered(at: np.ndarray, before: int, after: int, n: int) -> np.ndarray:
     return np.cumsum(edge[:n]) > 0
 
 
-def remove_repeats(docs: DataFrame, slices: int) -> DataFrame:
-    """(doc_id, n_words, n_removed, text): each text without the words of repeated windows.
+def remove_repeats(docs: DataFrame, slices: int, carry: Sequence[str] = ()) -> DataFrame:
+    """(doc_id, n_words, n_removed, text, rest): each text without the words of repeated windows.
 
     A window counts as repeated when the same 20 words in a row start earlier: in a document of smaller
     doc_id, or earlier in the same one. Windows are judged on the input. What is kept
@@ -104,8 +104,12 @@ def remove_repeats(docs: DataFrame, slices: int) -> DataFrame:
     A null text is empty. A null doc_id comes before all others, and rows with equal ids follow one another by text.
 
     slices: number of parts into which the corpus is dealt; a part is held in memory by one task.
+    carry: columns of docs to return in the struct rest; without any, it is left out.
     """
-    dealt = in_slices(docs, slices)
+    dealt = in_slices(docs, slices, carry)
+    schema = "doc_id long, n_words long, n_removed long, text string"
+    if carry:
+        schema += f", rest {dealt.schema['rest'].dataType.simpleString()}"
 
     def ask_anchors(key: tuple, group: pa.Table) -> pa.Table:
         _, keys = _Slice.of(group).anchors()
@@ -141,16 +145,14 @@ def remove_repeats(docs: DataFrame, slices: int) -> DataFrame:
     anchors = answer(asked, in_others, np.uint32)
     asked = dealt.groupBy("slice").cogroup(anchors.groupBy("slice")).applyInArrow(ask_windows, ASK)
     found = answer(asked, in_earlier, np.uint64)
-    return dealt.groupBy("slice").cogroup(found.groupBy("slice")).applyInArrow(cut, "doc_id long, n_words long, n_removed long, text string")
+    return dealt.groupBy("slice").cogroup(found.groupBy("slice")).applyInArrow(cut, schema)
 
 
 _ASK = pa.schema([("bin", pa.int32()), ("slice", pa.int32()), ("kind", pa.int32()), ("keys", pa.binary())])
-_CUT = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("text", pa.string())])
 
 
 def _without(docs: pa.Table, removed: np.ndarray) -> Iterator[pa.Table]:
     """The documents of a slice without the words that removed marks."""
-    yield _CUT.empty_table()
     done = 0
     for rows, data, offsets, words in _texts(docs):
         gone = removed[done : done + len(words.start)]
@@ -166,7 +168,8 @@ def _without(docs: pa.Table, removed: np.ndarray) -> Iterator[pa.Table]:
         at = np.concatenate([[0], np.cumsum(keep)])[offsets]
         text = pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, [None, pa.py_buffer(at.astype(np.int64)), pa.py_buffer(data[keep].tobytes())])
         counts = np.concatenate([[0], np.cumsum(gone)])
-        yield pa.table([rows.column("doc_id"), pa.array(words.counts, pa.int64()), pa.array(np.diff(counts[words.first]), pa.int64()), text.cast(pa.string())], schema=_CUT)
+        out = {"doc_id": rows.column("doc_id"), "n_words": pa.array(words.counts, pa.int64()), "n_removed": pa.array(np.diff(counts[words.first]), pa.int64()), "text": text.cast(pa.string())}
+        yield pa.table(out | ({"rest": rows.column("rest")} if "rest" in rows.column_names else {}))
 
 
 def single_spaced(text: str) -> F.Column:

@@ -9,7 +9,7 @@ a passage that a third of all documents share costs one key per slice.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -22,13 +22,14 @@ REPLY = "slice int, bin int, kind int, found binary"
 PASS = -1  # kind of a row that a bin hands back as it is
 
 
-def in_slices(docs: DataFrame, slices: int) -> DataFrame:
-    """(slice, place, doc_id, text) with about equal numbers of documents per slice, in order of doc_id.
+def in_slices(docs: DataFrame, slices: int, carry: Sequence[str] = ()) -> DataFrame:
+    """(slice, place, doc_id, text, rest) with about equal numbers of documents per slice, in order of doc_id.
 
-    A null doc_id comes first (place is then the smallest long); a null text is empty.
+    A null doc_id comes first (place is then the smallest long); a null text is empty. rest is a struct of
+    the columns to carry along; without any, it is left out.
     """
     place = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
-    rows = docs.select(place.alias("place"), F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    rows = docs.select(place.alias("place"), F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), *([F.struct(*carry).alias("rest")] if carry else []))
     steps = [i / slices for i in range(1, slices)] or [0.5]
     found = rows.agg(F.percentile_approx("place", steps, 100 * slices)).first()[0]
     bounds = np.array(sorted(set(found or [])), np.int64)
@@ -37,7 +38,7 @@ def in_slices(docs: DataFrame, slices: int) -> DataFrame:
     def slice_of(place: pd.Series) -> pd.Series:
         return pd.Series(np.searchsorted(bounds, place.to_numpy(), "left").astype(np.int32))
 
-    return rows.select(slice_of("place").alias("slice"), "place", "doc_id", "text")
+    return rows.select(slice_of("place").alias("slice"), *rows.columns)
 
 
 def pack(slice_id: int, kind: int, keys: np.ndarray, bins: np.ndarray, n_bins: int) -> dict[str, list]:

@@ -25,6 +25,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 MARK = "▁"
 WORDS_KEPT = 400_000  # distinct words that a worker remembers
@@ -154,9 +155,6 @@ class PieceCounter:
         return pieces[size]
 
 
-_vocabularies: dict[int, Vocabulary] = {}
-
-
 def _remember(solve: Callable[[str], object]) -> Callable[[list[str]], list]:
     """Solve each distinct word once, as long as not too many are known."""
     known: dict[str, object] = {}
@@ -179,9 +177,7 @@ def _over_texts(docs: DataFrame, model_file: str, added: str, start: Callable[[V
     docs = docs.drop(*names)
     at = docs.columns.index("text")
     types = docs.sparkSession.createDataFrame([], added).schema
-    schema = docs.schema
-    for field in types:
-        schema = schema.add(field)
+    schema = StructType([*docs.schema.fields, *types.fields])
     arrow = {"int": pa.int32(), "bigint": pa.int64(), "boolean": pa.bool_(), "array<int>": pa.list_(pa.int32())}
     kinds = [arrow[f.dataType.simpleString()] for f in types]
 

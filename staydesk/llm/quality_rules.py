@@ -131,7 +131,7 @@ def judge(docs: DataFrame, known: References) -> DataFrame:
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     counted = counted.withColumn("base_failed", failed)
     if not known.characters:
-        return counted.withColumns({"character_distance": F.lit(0.0), "word_distance": F.lit(0.0), "kept": ~F.col("base_failed")}).drop("_text", "_words")
+        return _settled(docs, counted.withColumns({"character_distance": F.lit(0.0), "word_distance": F.lit(0.0), "kept": ~F.col("base_failed")}))
     size = F.greatest(F.length("_text"), F.lit(1))
     common = F.filter("_words", lambda w: w.isin(*known.words))
     shares = counted.withColumns({"_classes": F.array(*[c / size for c in _classes("_text")]), "_common": common})
@@ -140,12 +140,28 @@ def judge(docs: DataFrame, known: References) -> DataFrame:
     shares = shares.withColumn("_shares", F.concat(seen, F.array(1 - F.size("_common") / n)))
     distances = F.array(
         *[
-            F.struct((c + w).alias("both"), c.alias("characters"), w.alias("words"))
-            for c, w in ((jensen_shannon(F.col("_classes"), known.characters[k]), jensen_shannon(F.col("_shares"), known.word_shares[k])) for k in sorted(known.characters))
+            F.struct(jensen_shannon(F.col("_classes"), known.characters[k]).alias("characters"), jensen_shannon(F.col("_shares"), known.word_shares[k]).alias("words"))
+            for k in sorted(known.characters)
         ]
     )
-    nearest = shares.withColumn("_nearest", F.when(~F.col("base_failed"), F.array_min(distances)))
+    ranked = F.transform(distances, lambda x: F.struct((x["characters"] + x["words"]).alias("both"), x["characters"].alias("characters"), x["words"].alias("words")))
+    nearest = shares.withColumn("_nearest", F.when(~F.col("base_failed"), F.array_min(ranked)))
     near = (F.col("_nearest.characters") <= MAX_CHARACTER_DISTANCE) & (F.col("_nearest.words") <= MAX_WORD_DISTANCE)
-    return nearest.withColumns(
-        {"character_distance": F.col("_nearest.characters"), "word_distance": F.col("_nearest.words"), "kept": ~F.col("base_failed") & F.coalesce(near, F.lit(False))}
-    ).drop("_text", "_words", "_classes", "_common", "_shares", "_nearest")
+    return _settled(
+        docs,
+        nearest.withColumns(
+            {"character_distance": F.col("_nearest.characters"), "word_distance": F.col("_nearest.words"), "kept": ~F.col("base_failed") & F.coalesce(near, F.lit(False))}
+        ),
+    )
+
+
+_ADDED = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "character_distance", "word_distance", "kept"]
+
+
+def _settled(docs: DataFrame, judged: DataFrame) -> DataFrame:
+    """The columns of docs and the added ones, as the output of a generator.
+
+    A later filter on the verdict then stays above it. Moved below, it would repeat the whole
+    calculation for every place in which it uses a column.
+    """
+    return judged.select(*[c for c in docs.columns if c not in _ADDED], F.inline(F.array(F.struct(*_ADDED))))

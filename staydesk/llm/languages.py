@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 SAMPLE_ROWS = 6000  # about as many labelled documents are used to fit
-FIT_WORDS = 200_000  # and as many of their distinct words, the most frequent
+FIT_WORDS = 50_000  # and as many of their distinct words, the most frequent
 ROUNDS = 3
 PART = 48  # longer words are scored in parts of so many characters
 MARK = "▁"  # begins a word in the vocabulary

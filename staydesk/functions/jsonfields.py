@@ -12,8 +12,14 @@ from pyspark.sql import functions as F
 
 
 def parse(text: Column) -> Column:
-    """Parse JSON text into a variant; null when the text is not valid JSON."""
-    return F.try_parse_json(text)
+    """Parse JSON text into a variant; null when the text is not one valid JSON value.
+
+    The parser stops after the first value, so text behind it would go unnoticed. Such text is valid
+    as an array element or as an object's value, but never as both.
+    """
+    element = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    value = F.try_parse_json(F.concat(F.lit('{"a":'), text, F.lit("}")))
+    return F.when(element.isNotNull() & value.isNotNull(), F.try_parse_json(text))
 
 
 def is_object(v: Column) -> Column:

@@ -18,7 +18,7 @@ def strip_control(c: Column) -> Column:
 
 def strip_whitespace(c: Column) -> Column:
     """Remove Unicode white space from both ends."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.regexp_replace(c, r"(?U)^\s+|\s+\z", "")
 
 
 def capitalize_first(c: Column) -> Column:
@@ -36,7 +36,7 @@ def email_parts(email: Column) -> dict[str, Column]:
 
     '@b' and 'a@b@' are valid, 'a@', 'ab' and 'a@b@c' are not.
     """
-    stripped = F.regexp_replace(email, "@+$", "")
+    stripped = F.regexp_replace(email, r"@+\z", "")
     parts = F.split(stripped, "@", -1)
     # The JVM drops trailing empty tokens, so text that is empty after the
     # strip splits into nothing rather than one empty token.
@@ -71,7 +71,7 @@ def phone_digits(phone: Column) -> Column:
 def space_tokens(text: Column) -> Column:
     """Split on every single space as the JVM does: trailing empty tokens are
     dropped, '' gives one empty token and text of spaces only gives none."""
-    trimmed = F.regexp_replace(text, " +$", "")
+    trimmed = F.regexp_replace(text, r" +\z", "")
     return F.when(text == "", F.array(F.lit(""))).when(trimmed == "", F.array().cast("array<string>")).otherwise(
         F.split(trimmed, " ", -1)
     )
@@ -80,9 +80,10 @@ def space_tokens(text: Column) -> Column:
 def render_template(template: str, values: dict[str, Column]) -> Column:
     """Fill ``{name}`` placeholders of a text template from columns (mail merge).
 
-    Null values render as '' rather than 'null'; literal percent signs in the
-    template are kept.
+    Null values render as '' rather than 'null'; literal percent signs and names
+    without a value stay as written.
     """
-    names = re.findall(r"\{(\w+)\}", template)
-    fmt = re.sub(r"\{\w+\}", "%s", template.replace("%", "%%"))
+    field = "{(" + "|".join(map(re.escape, values)) + ")}"
+    names = re.findall(field, template)
+    fmt = re.sub(field, "%s", template.replace("%", "%%"))
     return F.format_string(fmt, *[F.coalesce(values[n].cast("string"), F.lit("")) for n in names])

@@ -429,3 +429,11 @@ def publish_booking_history(spark: SparkSession, base: str, root: str) -> int:
     b, r = replay_booking_history(bk, rm, t.guests, reqs)
     meta = {"last_req_id": int(top)} if top is not None else snapshot_meta(spark, root)
     return publish_snapshots(root, {"bookings": b, "rooms": r}, meta)
+
+
+def publish_hotel_events(spark: SparkSession, base: str, folder: str) -> None:
+    """Publish CHECK_IN and CHECK_OUT payloads to the hotel topic; failed requests send nothing."""
+    t = Tables(spark, base)
+    ins = checkin_events(t.api_requests, t.bookings, t.guests, t.rooms).select("req_id", "received_at", "payload")
+    outs = checkout_events(t.api_requests, t.bookings, t.guests).select("req_id", "received_at", "payload")
+    publish(ins.unionByName(outs), HOTEL_TOPIC, folder)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staydesk.operators.keyed import first_request_outcomes, last_change, match_report, patch_by_key, with_new_ids
@@ -28,10 +28,10 @@ def guest_updates(requests: DataFrame) -> DataFrame:
 
 
 def guest_deletes(requests: DataFrame) -> DataFrame:
-    """DELETE /api/guests/{id} requests."""
+    """DELETE /api/guests/{id} requests; an id too large for the table is null."""
     return route_requests(requests, "hotel", "DELETE /api/guests/{id}").select(
         "req_id", "received_at", F.col("path_id").alias("guest_id")
-    ).filter(F.col("guest_id").isNotNull())
+    )
 
 
 def _as_guest_rows(creates: DataFrame) -> DataFrame:
@@ -101,7 +101,7 @@ def _replay_pass(guests: DataFrame, bookings: DataFrame, creates: DataFrame, upd
     where that assumption breaks or None)."""
     # read by both the final table and the id check below: materialise once
     created = cut_lineage(with_new_ids(creates, guests, "req_id", "id"))
-    max0 = guests.agg(F.max("id").alias("m"))
+    max0 = guests.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m"))
     # Lifetime of every key the log touches: born before the log (original rows) or by a create.
     born = guests.select("id", F.lit(-1).cast("bigint").alias("birth")).unionByName(
         created.select("id", F.col("req_id").alias("birth"))
@@ -128,7 +128,7 @@ def _replay_pass(guests: DataFrame, bookings: DataFrame, creates: DataFrame, upd
     # The k-th create assumed id max0 + k, so the key max0 + k - 1 (or the
     # original maximum) must still exist when it runs; otherwise the table's
     # maximum had dropped and the id would be reused.
-    prev = created.select("req_id", (F.col("id") - 1).alias("id")).join(max0, F.col("id") >= F.col("m"))
+    prev = created.select("req_id", (F.col("id") - 1).alias("id")).join(max0, (F.col("id") >= F.col("m")) & (F.col("id") > 0))
     broken = prev.join(life, "id", "left").filter(
         F.col("birth").isNull() | (F.col("death").isNotNull() & (F.col("death") < F.col("req_id")))
     )
@@ -172,3 +172,20 @@ def sync_guest_snapshot(spark: SparkSession, base: str) -> DataFrame:
 def publish_guest_snapshot(spark: SparkSession, base: str, root: str) -> int:
     """Write the synchronised guests table as one new version under root."""
     return publish_snapshots(root, {"guests": sync_guest_snapshot(spark, base)})
+
+
+def guest_contact_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every name and phone that each guest had, and the requests that began and ended them.
+
+    Version 1 is the stored row. A request that repeats both values starts no version.
+    """
+    t = Tables(spark, base)
+    stored = t.guests.select(F.col("id").alias("guest_id"), F.lit(None).cast("bigint").alias("req_id"), "full_name", "phone")
+    sent = guest_updates(t.api_requests).select("guest_id", "req_id", "full_name", "phone").join(stored.select("guest_id"), "guest_id", "left_semi")
+    order = Window.partitionBy("guest_id").orderBy(F.col("req_id").asc_nulls_first())
+    before = F.lag(F.struct("full_name", "phone")).over(order)
+    new = stored.unionByName(sent).withColumn("_before", before).where(F.col("req_id").isNull() | ~F.struct("full_name", "phone").eqNullSafe(F.col("_before")))
+    return new.select(
+        "guest_id", F.row_number().over(order).cast("bigint").alias("version"), "full_name", "phone",
+        F.col("req_id").alias("from_req_id"), F.lead("req_id").over(order).alias("until_req_id"),
+    )

@@ -351,7 +351,7 @@ def parse_and_divide(spark: SparkSession, base: str) -> DataFrame:
     )
     r = J.materialize(r, {"_keep": J.is_object(v) & sno.isNotNull(), "text": text})
     r = r.filter("_keep").select("partition", "offset", "text")
-    n = F.when(F.col("text").rlike(r"^[+-]?[0-9]+$"), F.col("text").try_cast("int"))
+    n = F.when(F.col("text").rlike(r"^[+-]?[0-9]+\z"), F.col("text").try_cast("int"))
     error = F.when(n.isNull(), F.lit("Invalid number")).when(n == 0, F.lit("Division by zero"))
     return r.select(
         "partition", "offset", "text",
@@ -483,3 +483,29 @@ def outbox_rows(spark: SparkSession, base: str, as_of: str | None = None, wifi_p
 def outbox_delivery(spark: SparkSession, base: str) -> DataFrame:
     """Every notification message of the captured topics, once each."""
     return outbox_rows(spark, base)
+
+
+def people_directory(spark: SparkSession, base: str) -> DataFrame:
+    """One row per person number: its latest record, and how many valid records it has."""
+    r = decode_people(spark, base).join(topic(_records(spark, base), PEOPLE_TOPIC).select("partition", "offset", F.col("ts").alias("_ts")), ["partition", "offset"])
+    latest = F.max(F.struct("_ts", "partition", "offset", "name", "city")).alias("_last")
+    d = r.groupBy("sno").agg(latest, F.count(F.lit(1)).alias("records"))
+    return d.select("sno", "_last.name", "_last.city", F.col("_last._ts").alias("changed_at"), "records")
+
+
+def presence_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Guests on whom the hotel topic and the open bookings differ."""
+    t = Tables(spark, base)
+    active = active_guests(spark, base).select("guest_id", F.col("room_number").alias("topic_room"), F.lit(True).alias("_active"))
+    b = t.bookings.where("status = 'CHECKED_IN' AND guest_id IS NOT NULL").select(F.col("guest_id").cast("string").alias("guest_id"), "room_id")
+    b = b.join(t.rooms.select(F.col("id").alias("room_id"), "room_number"), "room_id", "left")
+    same = F.coalesce(F.col("room_number") == F.col("topic_room"), F.lit(False))
+    per_guest = b.join(active, "guest_id", "left").groupBy("guest_id").agg(F.count(F.lit(1)).alias("open_bookings"), F.max(same).alias("_same"))
+    j = active.join(per_guest, "guest_id", "full")
+    issue = (
+        F.when(F.col("open_bookings").isNull(), F.lit("not in bookings"))
+        .when(F.col("_active").isNull(), F.lit("not in topic"))
+        .when(~F.col("_same"), F.lit("other room"))
+    )
+    j = j.select("guest_id", issue.alias("issue"), "topic_room", F.coalesce("open_bookings", F.lit(0)).alias("open_bookings"))
+    return j.where("issue IS NOT NULL")

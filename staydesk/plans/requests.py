@@ -39,7 +39,7 @@ def parse_integer_ids(spark: SparkSession, base: str) -> DataFrame:
     r = Tables(spark, base).api_requests.select("req_id", "path")
     seg = F.regexp_extract(F.col("path"), r"([^/]*)$", 1)
     d = r.select("req_id", seg.alias("segment"))
-    d = d.withColumn("id", F.when(F.col("segment").rlike(r"^[+-]?[0-9]+$"), F.col("segment").try_cast("bigint")))
+    d = d.withColumn("id", F.when(F.col("segment").rlike(r"^[+-]?[0-9]+\z"), F.col("segment").try_cast("bigint")))
     return d.filter(F.col("id").isNotNull())
 
 

@@ -6,6 +6,8 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from staydesk.functions.text import render_template
+from staydesk.functions.cleansing import convert_readings
 
 from staydesk.functions import money
 from staydesk.functions.stays import MONEY, nights, with_stay_amounts
@@ -181,7 +183,7 @@ def stay_payment_fees(spark: SparkSession, base: str, kind: str = "payment") ->
 def tier_pricing(spark: SparkSession, base: str) -> DataFrame:
     """Category prices after the tier discount: gold 20% off, silver 10% off."""
     c = Tables(spark, base).room_categories
-    tier = F.lower(F.regexp_replace(F.col("name"), r"^\s+|\s+$", ""))
+    tier = F.lower(F.regexp_replace(F.col("name"), r"(?U)^\s+|\s+\z", ""))
     rate = money.tier_rate(tier)
     price = F.col("price_per_night")
     return c.select("id", tier.alias("tier"), (price - price * rate).cast("decimal(38,4)").alias("price"))
@@ -353,3 +355,66 @@ def publish_category_deletions(spark: SparkSession, base: str, root: str, catego
     cats = t.room_categories.join(gone.select(F.col("category_id").alias("id")), "id", "left_anti")
     rooms = t.rooms.join(gone.select("category_id"), "category_id", "left_anti").select(*t.rooms.columns)
     return publish_snapshots(root, {"room_categories": cats, "rooms": rooms})
+
+
+def room_temperatures(spark: SparkSession, base: str) -> DataFrame:
+    """Every room reading with its value in the other temperature scale."""
+    return convert_readings(Tables(spark, base).readings)
+
+
+def patched_room_properties(spark: SparkSession, base: str, read: str = "view", default: str = "none") -> DataFrame:
+    """Room properties after the logged changes, and one property of each room or a default.
+
+    Per room and name the change with the highest seq wins; a null value removes the property. Of a
+    name stored twice, the last one counts. Names are compared exactly. Changes of rooms without a property row do nothing.
+    """
+    t = Tables(spark, base)
+    last = t.property_changes.where("name IS NOT NULL").groupBy("room_id", "name").agg(F.max(F.struct("seq", "value")).alias("last"))
+    entry = F.struct("name", F.col("last.value").alias("value"))
+    patches = last.groupBy("room_id").agg(F.collect_list(entry).alias("patch"))
+    none = F.array().cast("array<struct<name:string,value:string>>")
+    rooms = t.room_properties.join(patches, "room_id", "left")
+    rooms = rooms.select("room_id", F.coalesce("properties", none).alias("old"), F.coalesce("patch", none).alias("patch"))
+    later = lambda i: F.slice("old", i + 2, F.size("old"))
+    named = lambda entries, x: F.exists(entries, lambda y: y["name"] == x["name"])
+    kept = F.filter("old", lambda x, i: x["name"].isNotNull() & ~named(F.col("patch"), x) & ~F.coalesce(named(later(i), x), F.lit(False)))
+    put = F.filter("patch", lambda x: x["value"].isNotNull())
+    out = rooms.select("room_id", F.array_sort(F.concat(kept, put)).alias("properties"))
+    found = F.get(F.filter("properties", lambda x: x["name"] == read), F.lit(0))["value"]
+    return out.withColumn(read, F.coalesce(found, F.lit(default)))
+
+
+def _availability(t: Tables) -> DataFrame:
+    """Rooms with the number of their open bookings."""
+    n = t.bookings.where("status = 'CHECKED_IN'").groupBy(F.col("room_id").alias("id")).agg(F.count(F.lit(1)).alias("_open"))
+    return t.rooms.join(n, "id", "left").withColumn("_open", F.coalesce("_open", F.lit(0)))
+
+
+def repair_room_availability(spark: SparkSession, base: str) -> DataFrame:
+    """Rooms whose availability flag contradicts their open bookings."""
+    wrong = ~F.col("is_available").eqNullSafe(F.col("_open") == 0)
+    return _availability(Tables(spark, base)).where(wrong).select(
+        F.col("id").alias("room_id"), "room_number", F.col("is_available").alias("was_available"), F.col("_open").alias("open_bookings")
+    )
+
+
+def publish_room_availability(spark: SparkSession, base: str, root: str) -> int:
+    """Write the next rooms version with every availability flag put right."""
+    t = Tables(spark, base)
+    return publish_snapshots(root, {"rooms": _availability(t).withColumn("is_available", F.col("_open") == 0).select(t.rooms.columns)})
+
+
+RECEIPT = "Dear {full_name}, thank you for staying in room {room_number}. Nights: {nights}. Total: {amount}."
+
+
+def stay_receipts(spark: SparkSession, base: str, template: str = RECEIPT) -> DataFrame:
+    """A letter for every finished stay whose guest, room and category exist."""
+    t = Tables(spark, base)
+    stays = t.bookings.where("status = 'CHECKED_OUT'").select("id", "guest_id", "room_id", nights(F.col("check_in"), F.col("check_out")).alias("nights"))
+    guests = t.guests.select(F.col("id").alias("guest_id"), "full_name", "email")
+    rooms = t.rooms.select(F.col("id").alias("room_id"), "room_number", "category_id")
+    prices = t.room_categories.select(F.col("id").alias("category_id"), "price_per_night")
+    j = stays.join(guests, "guest_id").join(rooms, "room_id").join(prices, "category_id")
+    amount = (F.col("nights") * F.col("price_per_night")).cast("decimal(38,2)")
+    values = {"full_name": F.col("full_name"), "room_number": F.col("room_number"), "nights": F.col("nights"), "amount": amount}
+    return j.select(F.col("id").alias("booking_id"), F.col("email").alias("recipient"), render_template(template, values).alias("body"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from staydesk.operators.keyed import last_change
 from staydesk.operators.sketches import heavy_hitters
+from staydesk.session import publish_snapshots
 from staydesk.sources.tables import Tables
 
 # First matching rule on the trimmed, lower-cased status text; anything else is 'unknown'.
@@ -14,7 +15,7 @@ SIGNAL_LABELS = (("green", "go"), ("yellow", "caution"), ("red", "stop"))
 
 
 def _norm(c):
-    return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+\z", ""))
 
 
 def checked_violations(violations: DataFrame, vehicles: DataFrame, signals: DataFrame) -> DataFrame:
@@ -81,23 +82,31 @@ def classify_signal_status(spark: SparkSession, base: str) -> DataFrame:
 
 def apply_signal_changes(signals: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Signals after (seq, signal_id, status) changes, last seq per signal winning,
-    and the signal ids of changes that matched no signal."""
+    and the changes whose signal id matched no signal."""
     last = last_change(changes, "signal_id", "seq", ["status"])
     c = last.select(F.col("signal_id").alias("_sid"), F.col("status").alias("_new"))
     j = signals.join(c, F.col("signal_id") == F.col("_sid"), "left")
     out = j.select("signal_id", "location", F.when(F.col("_sid").isNotNull(), F.col("_new")).otherwise(F.col("status")).alias("status"))
-    unmatched = changes.select("signal_id").distinct().join(signals.select("signal_id"), "signal_id", "left_anti")
-    return out, unmatched
+    return out, changes.join(signals.select("signal_id"), "signal_id", "left_anti").select(changes.columns)
 
 
-def update_signal_status(spark: SparkSession, base: str, changes: DataFrame | None = None) -> DataFrame:
-    """Signals after status changes. Without a change table, the changes are the
-    normalised status of every signal written back (a cleanup run)."""
-    s = Tables(spark, base).traffic_signals
-    if changes is None:
-        changes = s.select(F.lit(0).cast("bigint").alias("seq"), "signal_id", _norm(F.col("status")).alias("status"))
-    out, _ = apply_signal_changes(s, changes)
-    return out
+def update_signal_status(spark: SparkSession, base: str) -> DataFrame:
+    """Signals after the status changes that operators keyed in, each status as sent."""
+    t = Tables(spark, base)
+    return apply_signal_changes(t.traffic_signals, t.signal_changes)[0]
+
+
+def unmatched_signal_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Status changes whose signal id is null or unknown, for the operators to correct."""
+    t = Tables(spark, base)
+    return apply_signal_changes(t.traffic_signals, t.signal_changes)[1]
+
+
+def publish_signal_status(spark: SparkSession, base: str, root: str) -> int:
+    """Write the next version of the signals together with the changes that matched none."""
+    t = Tables(spark, base)
+    signals, unmatched = apply_signal_changes(t.traffic_signals, t.signal_changes)
+    return publish_snapshots(root, {"traffic_signals": signals, "unmatched_signal_changes": unmatched})
 
 
 def approx_top_signals(spark: SparkSession, base: str, k: int = 20) -> DataFrame:

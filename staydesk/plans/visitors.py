@@ -87,7 +87,7 @@ def delete_visitors(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     d = route_requests(t.api_requests, "visitor", "DELETE /api/visitors/{id}").select(
         "req_id", F.col("path_id").alias("visitor_id")
-    ).filter(F.col("visitor_id").isNotNull())
+    )
     o = first_request_outcomes(d, "req_id", "visitor_id", t.visitors, "id", t.visit_logs, "visitor_id")
     return o.select("req_id", "visitor_id", "outcome", "deleted_rows")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,30 +63,26 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _committed_versions(spark: SparkSession, root: str) -> list[int]:
+def _commits(spark: SparkSession, root: str) -> dict[int, str]:
+    """The folder name of each committed version. An attempt that died has no finished marker."""
     fs, p = _fs(spark, f"{root}/_commits")
     if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("v") and fs.exists(st.getPath().suffix("/_SUCCESS")):
-            out.append(int(name[1:]))
-    return sorted(out)
+        return {}
+    names = [st.getPath().getName() for st in fs.listStatus(p) if fs.exists(st.getPath().suffix("/_SUCCESS"))]
+    return {int(n[1:9]): n for n in names if n.startswith("v")}
 
 
 def publish_snapshots(root: str, tables: dict[str, DataFrame], meta: dict[str, int] | None = None) -> int:
     """Write several tables as one new version and publish them together.
 
-    Each table goes to ``<root>/<name>/v<version>``; only after all are written
-    does a commit marker appear, so readers never see one table of a version
-    without the others. ``meta`` (for instance the last request applied) is
+    Each attempt writes to folders of its own, ``<root>/<name>/v<version>-<attempt>``; only
+    after all are written does a commit marker of that name appear, so readers never see one table of a
+    version without the others, and what a stopped attempt left behind is in nobody's way. ``meta`` (for instance the last request applied) is
     stored with the marker. Assumes a single writer per root.
     """
     spark = next(iter(tables.values())).sparkSession
-    done = _committed_versions(spark, root)
-    version = (done[-1] + 1) if done else 1
-    tag = f"v{version:08d}"
+    version = max(_commits(spark, root), default=0) + 1
+    tag = f"v{version:08d}-{uuid.uuid4().hex[:12]}"
     for name, df in tables.items():
         df.write.mode("errorifexists").parquet(f"{root}/{name}/{tag}")
     marker = spark.createDataFrame(
@@ -96,19 +94,18 @@ def publish_snapshots(root: str, tables: dict[str, DataFrame], meta: dict[str, i
 
 def read_snapshot(spark: SparkSession, root: str, name: str, version: int | None = None) -> DataFrame:
     """Read a table from the latest (or a given) committed version."""
-    done = _committed_versions(spark, root)
+    done = _commits(spark, root)
     if not done:
         raise FileNotFoundError(f"no committed version under {root}")
-    v = version if version is not None else done[-1]
+    v = version if version is not None else max(done)
     if v not in done:
         raise FileNotFoundError(f"version {v} is not committed under {root}")
-    return spark.read.parquet(f"{root}/{name}/v{v:08d}")
+    return spark.read.parquet(f"{root}/{name}/{done[v]}")
 
 
 def latest_version(spark: SparkSession, root: str) -> int | None:
     """Highest committed version under root, or None."""
-    done = _committed_versions(spark, root)
-    return done[-1] if done else None
+    return max(_commits(spark, root), default=None)
 
 
 def snapshot_meta(spark: SparkSession, root: str, version: int | None = None) -> dict[str, int]:
@@ -116,6 +113,6 @@ def snapshot_meta(spark: SparkSession, root: str, version: int | None = None) ->
     v = version if version is not None else latest_version(spark, root)
     if v is None:
         return {}
-    row = spark.read.json(f"{root}/_commits/v{v:08d}").first()
+    row = spark.read.json(f"{root}/_commits/{_commits(spark, root)[v]}").first()
     meta = row["meta"] if "meta" in row.asDict() else None
     return {k: int(x) for k, x in (meta.asDict() if meta is not None else {}).items() if x is not None}

@@ -101,9 +101,9 @@ def _type_col(name: str) -> str:
 
 
 def _field_ok(f: BodyField) -> Column:
-    ty = F.col(_type_col(f.name))
-    good = F.coalesce(ty == ("BIGINT" if f.kind == "int" else "STRING"), F.lit(False))
-    return good if f.required else (good | ty.isNull() | (ty == "VOID"))
+    if not f.required:  # of the wrong type, it counts as absent
+        return F.lit(True)
+    return F.coalesce(F.col(_type_col(f.name)) == ("BIGINT" if f.kind == "int" else "STRING"), F.lit(False))
 
 
 def _field_value(v: Column, f: BodyField) -> Column:

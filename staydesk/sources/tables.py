@@ -26,6 +26,14 @@ SCHEMAS: dict[str, str] = {
     "api_requests": "req_id BIGINT, received_at TIMESTAMP_NTZ, app STRING, method STRING, path STRING, body STRING",
 }
 
+# Sensor readings, free properties and logs of changes; these are inputs only and never exported.
+LOG_SCHEMAS: dict[str, str] = {
+    "readings": "reading_id BIGINT, room_id BIGINT, taken_at TIMESTAMP_NTZ, value DOUBLE, scale STRING",
+    "room_properties": "room_id BIGINT, properties ARRAY<STRUCT<name: STRING, value: STRING>>",
+    "property_changes": "seq BIGINT, room_id BIGINT, name STRING, value STRING",
+    "signal_changes": "seq BIGINT, changed_at TIMESTAMP_NTZ, signal_id BIGINT, status STRING",
+}
+
 # Primary key (first column) of each table.
 KEYS: dict[str, str] = {name: ddl.split(" ", 1)[0] for name, ddl in SCHEMAS.items()}
 
@@ -37,7 +45,7 @@ def table_path(base: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one application table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
+    return spark.read.schema((SCHEMAS | LOG_SCHEMAS)[name]).parquet(table_path(base, name))
 
 
 class Tables:
@@ -48,6 +56,6 @@ class Tables:
         self.base = base
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in SCHEMAS:
+        if name in SCHEMAS or name in LOG_SCHEMAS:
             return read_table(self.spark, self.base, name)
         raise AttributeError(name)

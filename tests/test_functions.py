@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from staydesk.functions import money
+from staydesk.functions import jsonfields, money
 from staydesk.functions.cleansing import convert_temperature, patch_properties
 from staydesk.functions.text import email_parts, sentence_case, space_tokens
 from staydesk.functions.timetext import next_daily_slot, parse_db_timestamp, render_db_timestamp, whole_seconds_between
@@ -15,37 +15,38 @@ from staydesk.functions.timetext import next_daily_slot, parse_db_timestamp, ren
 
 def test_email_parts(spark):
     # made-up addresses, including broken ones
-    rows = ["alice@mail.com", "bobmail.com", "@b", "a@b@", "a@", "a@b@c", "", "@@", None]
+    rows = ["ines@post.test", "plainpost.test", "@b", "a@b@", "a@", "a@b@c", "", "@@", "a@\n", None]
     df = spark.createDataFrame([(r,) for r in rows], "email string")
     p = email_parts(F.col("email"))
     got = {r.email: (r.user, r.domain, r.valid, r.rebuilt) for r in df.select("email", *[p[k].alias(k) for k in ("user", "domain", "valid", "rebuilt")]).collect()}
-    assert got["alice@mail.com"] == ("alice", "mail.com", True, "alice@mail.com")
-    assert got["bobmail.com"] == (None, None, False, None)
+    assert got["ines@post.test"] == ("ines", "post.test", True, "ines@post.test")
+    assert got["plainpost.test"] == (None, None, False, None)
     assert got["@b"] == ("", "b", True, "@b")
     assert got["a@b@"] == ("a", "b", True, "a@b")
     assert got["a@"][2] is False and got["a@b@c"][2] is False and got[""][2] is False and got["@@"][2] is False
+    assert got["a@\n"][:3] == ("a", "\n", True)
     assert got[None] == (None, None, None, None)
 
 
 def test_sentence_case(spark):
-    rows = [" HeLLo WOrld ", "", "   ", None, "\tÉCOLE normale\n", "x"]
+    rows = [" LaTE cheCK-out ", "", "   ", None, "\tÉCOLE normale\n", "x"]
     df = spark.createDataFrame([(r,) for r in rows], "t string")
     got = [r[0] for r in df.select(sentence_case(F.col("t"))).collect()]
-    assert got == ["Hello world", "", "", None, "École normale", "X"]
+    assert got == ["Late check-out", "", "", None, "École normale", "X"]
 
 
 def test_space_tokens_follow_jvm_split(spark):
-    rows = ["Scala is powerful", "", "   ", " a", "a  b", "a ", None]
+    rows = ["rooms are ready", "", "   ", " a", "a  b", "a ", None]
     df = spark.createDataFrame([(r,) for r in rows], "t string")
     got = [r[0] for r in df.select(space_tokens(F.col("t"))).collect()]
-    assert got == [["Scala", "is", "powerful"], [""], [], ["", "a"], ["a", "", "b"], ["a"], None]
+    assert got == [["rooms", "are", "ready"], [""], [], ["", "a"], ["a", "", "b"], ["a"], None]
 
 
 def test_word_counts_of_the_example_lines(spark):
-    lines = ["Scala is powerful", "Scala is concise", "Functional programming is powerful"]
+    lines = ["keys are here", "keys are lost", "late guests are here"]
     df = spark.createDataFrame([(x,) for x in lines], "t string")
     counts = dict(df.select(F.explode(space_tokens(F.col("t"))).alias("w")).groupBy("w").count().collect())
-    assert counts == {"is": 3, "Scala": 2, "powerful": 2, "concise": 1, "Functional": 1, "programming": 1}
+    assert counts == {"are": 3, "keys": 2, "here": 2, "lost": 1, "late": 1, "guests": 1}
 
 
 def test_database_timestamp_text(spark):
@@ -91,3 +92,10 @@ def test_patch_properties(spark):
     out = patch_properties(df, "m", {"a": "9", "c": "3"}, ["b"], "b", "none").collect()
     assert out[0].m == {"a": "9", "c": "3"} and out[0].value == "none"
     assert out[1].m == {"a": "9", "c": "3"}
+
+
+def test_text_behind_a_json_value_makes_it_invalid(spark):
+    texts = ['{"a": 1}', ' {"a": 1} \n', '{"a": 1} xyz', '{"a": 1}}', '{"a": 1}, {"a": 2}', '{"a": 1}] x', '{"a": 1}, "b": 2', "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(jsonfields.is_object(jsonfields.parse(F.col("t")))).collect()]
+    assert got == [True, True] + [False] * 7

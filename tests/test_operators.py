@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from staydesk.operators.components import connected_components
+from staydesk.operators.components import connected_components, contract, edge_components
 from staydesk.operators.intervals import overlapping_pairs
 from staydesk.operators.keyed import with_new_ids
 from staydesk.operators.prefix import keyed_last_before, keyed_prefix_sum, keyed_row_index
@@ -114,3 +114,12 @@ def test_connected_components_equal_union_find(spark):
         spark.createDataFrame([(n,) for n in nodes], "id bigint"), spark.createDataFrame(edges, "src bigint, dst bigint")
     )
     assert {r.id: r.component for r in got.collect()} == want
+
+
+def test_a_long_chain_contracts_in_few_rounds(spark):
+    order = list(range(1000))
+    random.Random(4).shuffle(order)
+    edges = spark.createDataFrame(list(zip(order, order[1:])), "src long, dst long")
+    parents, rounds = contract(edges)
+    assert rounds < 20
+    assert {r["component"] for r in edge_components(edges).collect()} == {0}

@@ -85,6 +85,9 @@ JOBS = {
     "daily_menu_digest": messages.daily_menu_digest,
     "nested_prefix_filter": messages.nested_prefix_filter,
     "update_signal_status": traffic.update_signal_status,
+    "unmatched_signal_changes": traffic.unmatched_signal_changes,
+    "convert_readings": stays.room_temperatures,
+    "repair_room_availability": stays.repair_room_availability,
     "normalize_purposes": visitors.normalize_purposes,
     "parse_and_divide": messages.parse_and_divide,
     "data_quality_report": quality.data_quality_report,

@@ -90,3 +90,15 @@ def test_booking_history_resumes_after_a_stop(spark, sf001, scratch):
     assert bookings.publish_booking_history(spark, sf001, root) == 2
     got = read_snapshot(spark, root, "bookings").select(*whole.columns)
     assert got.exceptAll(whole).count() == 0 and whole.exceptAll(got).count() == 0
+
+
+def test_publishing_goes_on_after_a_half_written_version(spark, scratch):
+    root = os.path.join(scratch, "crashed")
+    df = spark.range(3).withColumnRenamed("id", "x")
+    publish_snapshots(root, {"a": df})
+    # a writer died after its tables and while it wrote the marker
+    df.write.parquet(os.path.join(root, "a", "v00000002"))
+    os.makedirs(os.path.join(root, "_commits", "v00000002"))
+    assert publish_snapshots(root, {"a": df.limit(1)}, {"last": 7}) == 2
+    assert read_snapshot(spark, root, "a").count() == 1
+    assert read_snapshot(spark, root, "a", 1).count() == 3

@@ -107,54 +107,39 @@ def _patterns() -> np.ndarray:
     return np.stack([a[keep], b[keep], c[keep]], axis=1)
 
 
-def _least_squares(patterns: np.ndarray, counts: np.ndarray, rounds: int) -> np.ndarray:
-    """How often to use each pattern (0 or more) so that the squared numbers of tails left over or missing are smallest.
-
-    Accelerated projected gradient descent.
-    """
-    flat = patterns.ravel()
-    step = 1.0 / (3 * np.bincount(flat[flat > 0], minlength=SIZE).max())
-    x, y, t = np.zeros(len(patterns)), np.zeros(len(patterns)), 1.0
-    for _ in range(rounds):
-        off = np.bincount(flat, weights=np.repeat(y, 3), minlength=SIZE) - counts
-        off[0] = 0
-        new = np.maximum(0, y - step * off[patterns].sum(axis=1))
-        t_new = (1 + (1 + 4 * t * t) ** 0.5) / 2
-        y, x, t = new + (t - 1) / t_new * (new - x), new, t_new
-    return x
-
-
-def solve(counts: np.ndarray, rounds: int = 150) -> Plan:
+def solve(counts: np.ndarray, rounds: int = 300) -> Plan:
     """Choose patterns for counts[n] tails of length n (n below SIZE; counts[0] is ignored).
 
-    What rounding leaves over is solved again as long as that places many tails; then patterns take what still fits.
+    Accelerated projected gradient descent on the squared number of tails left over or missing.
     """
     counts = counts.astype(np.int64)
     counts[0] = 0
-    patterns, left = _patterns(), counts.copy()
-    uses = np.zeros(len(patterns), np.int64)
-
-    def take(k: int, most: int) -> None:
-        lengths = [n for n in patterns[k].tolist() if n]
-        n = min(most, *(int(left[m]) // lengths.count(m) for m in lengths))
-        if n > 0:
-            uses[k] += n
-            for m in lengths:
-                left[m] -= n
-
-    before = -1
-    while left.sum() and (before < 0 or left.sum() < 0.8 * before):
-        before = left.sum()
-        there = np.flatnonzero(np.all((patterns == 0) | (left[patterns] > 0), axis=1))
-        if not len(there):
-            break
-        x = _least_squares(patterns[there], left, rounds)
-        for i in np.argsort(-x, kind="stable"):
-            if x[i] < 0.02:
-                break
-            take(there[i], max(1, int(x[i] + 0.5)))
-    for k in np.flatnonzero(np.all((patterns == 0) | (left[patterns] > 0), axis=1)):
-        take(k, int(left.max()))
+    patterns = _patterns()
+    there = np.all((patterns == 0) | (counts[patterns] > 0), axis=1)
+    patterns = patterns[there]
+    x = np.zeros(len(patterns))
+    if len(patterns):
+        flat = patterns.ravel()
+        step = 1.0 / (3 * np.bincount(flat[flat > 0], minlength=SIZE).max())
+        y, t = x, 1.0
+        for _ in range(rounds):
+            off = np.bincount(flat, weights=np.repeat(y, 3), minlength=SIZE) - counts
+            off[0] = 0
+            new = np.maximum(0, y - step * off[patterns].sum(axis=1))
+            t_new = (1 + (1 + 4 * t * t) ** 0.5) / 2
+            y, x, t = new + (t - 1) / t_new * (new - x), new, t_new
+    left, uses = counts.copy(), np.zeros(len(patterns), np.int64)
+    order = np.argsort(-x, kind="stable")
+    for most in (np.floor(x + 0.5).astype(np.int64), np.full(len(patterns), counts.max(initial=0))):
+        for k in order:
+            if not most[k]:
+                continue
+            lengths = [n for n in patterns[k].tolist() if n]
+            n = min(int(most[k]), *(int(left[m]) // lengths.count(m) for m in lengths))
+            if n > 0:
+                uses[k] += n
+                for m in lengths:
+                    left[m] -= n
     return Plan(patterns[uses > 0], uses[uses > 0], counts)
 
 

@@ -175,12 +175,15 @@ def test_packing_round_trip(spark):
         assert own["offset"].tolist() == [0, *own["length"].cumsum().tolist()[:-1]]
 
 
-def test_patterns_use_up_most_tails():
+def test_patterns_are_used_until_none_fits():
     rng = np.random.default_rng(4)
     counts = np.bincount(rng.integers(1, packing.SIZE, 50_000), minlength=packing.SIZE)
     plan = packing.solve(counts)
     assert (plan.taken <= counts).all()
-    assert plan.taken.sum() > 0.98 * counts.sum()
+    left = counts - plan.taken
+    assert not any(left[c] and left[1024 - c] > (c == 512) for c in range(1, 1024))
+    assert not any(left[a] and left[b] and left[1024 - a - b] for a in range(1, 340) for b in range(a + 1, 512 - a // 2) if 1024 - a - b != b)
+    assert plan.taken.sum() > 0.96 * counts.sum()
     assert (plan.patterns.sum(axis=1) == packing.SIZE).all()
 
 

@@ -11,6 +11,7 @@ Everything here is built from SQL functions; one pass gathers the references, on
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import reduce
 
@@ -38,25 +39,27 @@ def with_words(docs: DataFrame, text: str = "text") -> DataFrame:
     return own.withColumn("_words", F.array_remove(F.split("_text", SEPARATORS), ""))
 
 
-def repeated_window_words(hashes: str) -> Column:
-    """Words that lie in runs of three which occur at least twice in the same text.
+def with_repeated_words(counted: DataFrame) -> DataFrame:
+    """Add ``n_repeat_words``: words that lie in runs of three which occur at least twice in the same text.
 
-    hashes names an array with a hash for each run of three. Only where two are equal, the runs are
+    The column ``_runs`` is an array with a hash for each run of three. Only where two are equal, the runs are
     sorted by hash with their position in the low bits; equal neighbours are the repeated ones,
-    and each of them, in order, adds up to three words.
+    and each of them, in order, adds up to three words. Every step is a column, as the next one
+    reads it more than once.
     """
-    n = F.size(hashes)
+    n = F.size("_runs")
     bits = F.ceil(F.log2(n + F.lit(1))).cast("int")
-    shifted = F.transform(hashes, lambda h, i: F.call_function("shiftleft", h, bits).bitwiseOR(i.cast("long")))
     low = F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1
-    places = F.transform(F.sort_array(shifted), lambda x: (x.bitwiseAND(low)).cast("int"))
-    hash_at = lambda p: F.get(F.col(hashes), p)
-    with_hash = F.transform(places, lambda p: F.struct(p.alias("p"), hash_at(p).alias("h")))
-    pairs = F.zip_with(with_hash, F.slice(with_hash, F.lit(2), F.greatest(n, F.lit(1))), lambda a, b: F.when(a["h"] == b["h"], F.array(a["p"], b["p"])))
-    found = F.array_sort(F.array_distinct(F.flatten(F.filter(pairs, lambda x: x.isNotNull()))))
-    gaps = F.zip_with(found, F.slice(found, F.lit(2), F.greatest(n, F.lit(1))), lambda a, b: F.least(F.coalesce(b - a, F.lit(3)), F.lit(3)))
+    shifted = F.transform("_runs", lambda h, i: F.call_function("shiftleft", h, F.col("_bits")).bitwiseOR(i.cast("long")))
+    places = F.transform(F.sort_array(shifted), lambda x: x.bitwiseAND(F.col("_low")).cast("int"))
+    after = lambda array, i: F.get(F.col(array), i + 1)
+    run = lambda p: F.get(F.col("_runs"), p)
+    pairs = F.transform("_places", lambda p, i: F.when(run(p) == run(after("_places", i)), F.array(p, after("_places", i))))
+    found = F.sort_array(F.array_distinct(F.flatten(F.filter(pairs, lambda x: x.isNotNull()))))
+    gaps = F.transform("_found", lambda p, i: F.least(F.coalesce(after("_found", i) - p, F.lit(3)), F.lit(3)))
     total = F.aggregate(gaps, F.lit(0).cast("long"), lambda s, x: s + x)
-    return F.when(F.size(F.array_distinct(hashes)) == n, F.lit(0).cast("long")).otherwise(total)
+    ranked = counted.withColumns({"_bits": bits, "_low": low}).withColumn("_places", F.when(F.size(F.array_distinct("_runs")) < n, places))
+    return ranked.withColumn("_found", found).withColumn("n_repeat_words", F.coalesce(total, F.lit(0).cast("long"))).drop("_bits", "_low", "_places", "_found")
 
 
 def with_counts(worded: DataFrame) -> DataFrame:
@@ -65,14 +68,14 @@ def with_counts(worded: DataFrame) -> DataFrame:
     n = F.size("_words")
     runs = F.transform(F.slice("_words", F.lit(1), F.greatest(n - 2, F.lit(0))), lambda w, i: F.xxhash64(w, F.get(F.col("_words"), i + 1), F.get(F.col("_words"), i + 2)))
     counted = worded.withColumns({"n_words": n.cast("long"), "_lines": lines, "_runs": runs})
-    return counted.withColumns(
+    counted = counted.withColumns(
         {
             "word_chars": F.length(F.array_join("_words", "")).cast("long"),
             "n_symbols": _only("_text", SYMBOLS),
             "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-            "n_repeat_words": repeated_window_words("_runs"),
         }
-    ).drop("_lines", "_runs")
+    )
+    return with_repeated_words(counted.drop("_lines")).drop("_runs")
 
 
 def _classes(text: str) -> list[Column]:
@@ -113,11 +116,23 @@ def references(docs: DataFrame) -> References:
     return References(words, characters, shares)
 
 
-def jensen_shannon(own: Column, reference: tuple[float, ...]) -> Column:
-    """The distance (0 to 1) between an array of shares and a fixed one of equal length."""
-    part = lambda x, m: F.when(x > 0, x * F.log2(x / m)).otherwise(0.0)
-    terms = F.zip_with(own, F.array(*map(F.lit, reference)), lambda p, q: part(p, (p + q) / 2) + part(q, (p + q) / 2))
-    return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda s, x: s + x) / 2, F.lit(0.0)))
+def _x_log_x(x: Column) -> Column:
+    return x * F.log2(F.greatest(x, F.lit(1e-300)))
+
+
+def self_information(shares: Column) -> Column:
+    """The sum of x log2 x over an array of shares."""
+    return F.aggregate(shares, F.lit(0.0), lambda s, x: s + _x_log_x(x))
+
+
+def jensen_shannon(own: Column, own_information: Column, reference: tuple[float, ...]) -> Column:
+    """The distance (0 to 1) between an array of shares and a fixed one of equal length.
+
+    own_information is self_information(own), so that comparing with many references needs it only once.
+    """
+    fixed = sum(q * math.log2(q) for q in reference if q > 0)
+    both = self_information(F.zip_with(own, F.array(*map(F.lit, reference)), lambda p, q: (p + q) / 2))
+    return F.sqrt(F.greatest((own_information + F.lit(fixed)) / 2 - both, F.lit(0.0)))
 
 
 def judge(docs: DataFrame, known: References) -> DataFrame:
@@ -138,9 +153,11 @@ def judge(docs: DataFrame, known: References) -> DataFrame:
     n = F.greatest(F.col("n_words"), F.lit(1))
     seen = F.transform(F.array(*map(F.lit, known.words)), lambda w: (F.size("_common") - F.size(F.array_remove("_common", w))) / n)
     shares = shares.withColumn("_shares", F.concat(seen, F.array(1 - F.size("_common") / n)))
+    shares = shares.withColumns({"_classes_own": self_information(F.col("_classes")), "_shares_own": self_information(F.col("_shares"))})
+    distance = lambda c, reference: jensen_shannon(F.col(c), F.col(f"{c}_own"), reference)
     distances = F.array(
         *[
-            F.struct(jensen_shannon(F.col("_classes"), known.characters[k]).alias("characters"), jensen_shannon(F.col("_shares"), known.word_shares[k]).alias("words"))
+            F.struct(distance("_classes", known.characters[k]).alias("characters"), distance("_shares", known.word_shares[k]).alias("words"))
             for k in sorted(known.characters)
         ]
     )

@@ -28,33 +28,33 @@ def overlapping_pairs(
 ) -> DataFrame:
     """Pairs (a, b), a.id < b.id, of the same key whose [start, end) intervals overlap.
 
-    A range join by bucketing: each stay is listed under every calendar day it
-    touches, and pairs are only compared within the same (key, day). A pair is
-    emitted only on the day its overlap starts, so it appears once however
-    many days it spans. Work grows with the number of concurrent stays per key
-    and day, never with all pairs of a key, so a heavily booked room does not
-    turn into a quadratic task.
+    A range join by bucketing: the stay that starts first is listed under every
+    calendar day it touches, the one that starts later only under its first day,
+    which is where their overlap starts. So a pair meets once, however many days
+    it spans. Work grows with the stays that start while another runs, never
+    with all pairs of a key, so a heavily booked room does not turn into a
+    quadratic task.
     """
     s = stays.filter(F.col(end) > F.col(start)).select(
         F.col(key).alias("k"), F.col(id_col).alias("i"), F.col(start).alias("s"), F.col(end).alias("e")
     )
-    s = s.withColumn("day", F.explode(F.sequence(F.to_date("s"), F.to_date("e"))))
-    a = s.select(*[F.col(c).alias(f"a_{c}") for c in s.columns])
-    b = s.select(*[F.col(c).alias(f"b_{c}") for c in s.columns])
+    running = s.withColumn("day", F.explode(F.sequence(F.to_date("s"), F.to_date("e"))))
+    starting = s.withColumn("day", F.to_date("s"))
+    a = running.select(*[F.col(c).alias(f"a_{c}") for c in running.columns])
+    b = starting.select(*[F.col(c).alias(f"b_{c}") for c in starting.columns])
+    first = (F.col("a_s") < F.col("b_s")) | ((F.col("a_s") == F.col("b_s")) & (F.col("a_i") < F.col("b_i")))
     j = a.join(
         b,
         (F.col("a_k") == F.col("b_k"))
         & (F.col("a_day") == F.col("b_day"))
-        & (F.col("a_i") < F.col("b_i"))
-        & (F.col("a_s") < F.col("b_e"))
+        & (F.col("a_i") != F.col("b_i"))
+        & first
         & (F.col("b_s") < F.col("a_e")),
     )
-    overlap_start = F.greatest("a_s", "b_s")
-    j = j.filter(F.col("a_day") == F.to_date(overlap_start))
     return j.select(
         F.col("a_k").alias(key),
-        F.col("a_i").alias("booking_a"),
-        F.col("b_i").alias("booking_b"),
-        overlap_start.alias("overlap_start"),
+        F.least("a_i", "b_i").alias("booking_a"),
+        F.greatest("a_i", "b_i").alias("booking_b"),
+        F.col("b_s").alias("overlap_start"),
         F.least("a_e", "b_e").alias("overlap_end"),
     )

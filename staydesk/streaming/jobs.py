@@ -42,15 +42,17 @@ def run_outbox(spark: SparkSession, source_folder: str, outbox: str, checkpoint:
     q.awaitTermination()
 
 
-def run_dead_letters(spark: SparkSession, source_folder: str, out: str, checkpoint: str, glob: str = "*.parquet") -> None:
+def run_dead_letters(spark: SparkSession, source_folder: str, out: str, checkpoint: str, glob: str = "*.parquet",
+                     files_per_batch: int | None = None) -> None:
     """Append rejected records with their reason to the dead-letter table."""
-    recs = first_deliveries(read_topic_files(spark, source_folder, glob))
+    recs = first_deliveries(read_topic_files(spark, source_folder, glob, files_per_batch))
     _sink(dead_letter_rows(recs), out, checkpoint, "dead_letters").awaitTermination()
 
 
-def run_security_log(spark: SparkSession, source_folder: str, out: str, checkpoint: str, glob: str = "*.parquet") -> None:
+def run_security_log(spark: SparkSession, source_folder: str, out: str, checkpoint: str, glob: str = "*.parquet",
+                     files_per_batch: int | None = None) -> None:
     """Append ENTERED and EXITED rows to the security log table."""
-    recs = first_deliveries(read_topic_files(spark, source_folder, glob))
+    recs = first_deliveries(read_topic_files(spark, source_folder, glob, files_per_batch))
     _sink(security_entries(decode_visitor(recs)), out, checkpoint, "security_log").awaitTermination()
 
 

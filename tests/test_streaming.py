@@ -122,8 +122,8 @@ def test_dead_letter_and_security_streams_equal_batch(spark, sf001, scratch):
     sl, sl_ck = os.path.join(scratch, "security"), os.path.join(scratch, "security_ck")
     for i, c in enumerate(chunks):
         _feed(inbox, c, i)
-        jobs.run_dead_letters(spark, inbox, dl, dl_ck)
-        jobs.run_security_log(spark, inbox, sl, sl_ck)
+        jobs.run_dead_letters(spark, inbox, dl, dl_ck, files_per_batch=1)
+        jobs.run_security_log(spark, inbox, sl, sl_ck, files_per_batch=1)
     got = bag(spark.read.parquet(dl).collect())
     want = bag(messages.topic_dead_letters(spark, sf001).collect())
     assert got == want, diff(got, want)

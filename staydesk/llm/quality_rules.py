@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 SEPARATORS = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
+# White space, capitals, digits, sentence marks and other marks; the last hold all symbols.
+CLASSES = (r"\x09-\x0D\x20", r"\p{Lu}", "0-9", r".,;:?'\"()\-", r"!#$%&*+/<=>@\\^_`{|}~\[\]")
 COMMON_WORDS = 40  # per language
 TRACKED_WORDS = 20_000  # size of the frequency sketch that finds them
 MIN_WORDS = 50
@@ -33,10 +35,18 @@ def _only(text: str, characters: str) -> Column:
     return F.length(F.regexp_replace(text, f"[^{characters}]+", "")).cast("long")
 
 
-def with_words(docs: DataFrame, text: str = "text") -> DataFrame:
-    """docs with ``_text`` (never null) and ``_words``, its words in order."""
-    own = docs.withColumn("_text", F.coalesce(F.col(text).cast("string"), F.lit("")))
-    return own.withColumn("_words", F.array_remove(F.split("_text", SEPARATORS), ""))
+def with_text(docs: DataFrame) -> DataFrame:
+    """docs with ``_text`` (never null) and ``_marks``, what is left of it without letters other than capitals.
+
+    All classes of characters but the letters are counted in the marks, which are a fraction of the text.
+    """
+    own = docs.withColumn("_text", F.coalesce(F.col("text").cast("string"), F.lit("")))
+    return own.withColumn("_marks", F.regexp_replace("_text", f"[^{''.join(CLASSES)}]+", ""))
+
+
+def with_words(docs: DataFrame) -> DataFrame:
+    """A result of with_text and ``_words``, the words in order."""
+    return with_text(docs).withColumn("_words", F.array_remove(F.split("_text", SEPARATORS), ""))
 
 
 def with_repeated_words(counted: DataFrame) -> DataFrame:
@@ -71,17 +81,17 @@ def with_counts(worded: DataFrame) -> DataFrame:
     counted = counted.withColumns(
         {
             "word_chars": F.length(F.array_join("_words", "")).cast("long"),
-            "n_symbols": _only("_text", SYMBOLS),
+            "n_symbols": _only("_marks", SYMBOLS),
             "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
         }
     )
     return with_repeated_words(counted.drop("_lines")).drop("_runs")
 
 
-def _classes(text: str) -> list[Column]:
-    """Characters by class: white space, capitals, digits, sentence marks, other marks, and the rest (letters)."""
-    known = [_only(text, r"\x09-\x0D\x20"), _only(text, r"\p{Lu}"), _only(text, "0-9"), _only(text, ".,;:?'\"()-"), _only(text, "!#$%&*+/<=>@\\\\^_`{|}~\\[\\]")]
-    return [*known, F.length(text).cast("long") - reduce(lambda a, b: a + b, known)]
+def _classes() -> list[Column]:
+    """Characters by class, and last all others (letters)."""
+    known = [_only("_marks", c) for c in CLASSES[:-1]]
+    return [*known, F.length("_marks") - reduce(lambda a, b: a + b, known), (F.length("_text") - F.length("_marks")).cast("long")]
 
 
 @dataclass(frozen=True)
@@ -98,20 +108,20 @@ def references(docs: DataFrame) -> References:
 
     Rows without a language or text are left out. The result has COMMON_WORDS words per language.
     """
-    known = with_words(docs.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text"))
-    classes = _classes("_text")
-    sums = known.groupBy("lang").agg(*[F.sum(c).alias(f"c{i}") for i, c in enumerate(classes)], F.sum(F.size("_words")).alias("n")).collect()
-    top = known.select("lang", F.explode("_words").alias("word")).groupBy("lang")
-    top = top.agg(F.call_function("approx_top_k", F.col("word"), F.lit(4 * COMMON_WORDS), F.lit(TRACKED_WORDS)).alias("top")).collect()
+    known = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
+    sums = with_text(known).groupBy("lang").agg(*[F.sum(c).alias(f"c{i}") for i, c in enumerate(_classes())]).collect()
+    top = known.select("lang", F.explode(F.split("text", SEPARATORS)).alias("word")).where("word != ''").groupBy("lang")
+    top = top.agg(F.count("*").alias("n"), F.call_function("approx_top_k", F.col("word"), F.lit(4 * COMMON_WORDS), F.lit(TRACKED_WORDS)).alias("top")).collect()
     counts = {r["lang"]: {x["item"]: x["count"] for x in r["top"]} for r in top}
+    totals = {r["lang"]: r["n"] for r in top}
     words = tuple(sorted({w for c in counts.values() for w in sorted(c, key=lambda w: (-c[w], w))[:COMMON_WORDS]}))
     characters, shares = {}, {}
     for r in sums:
-        if not r["n"]:
+        if r["lang"] not in totals:
             continue
-        sizes = [r[f"c{i}"] for i in range(len(classes))]
+        sizes = r[1:]
         characters[r["lang"]] = tuple(s / sum(sizes) for s in sizes)
-        own = [counts.get(r["lang"], {}).get(w, 0) / r["n"] for w in words]
+        own = [counts[r["lang"]].get(w, 0) / totals[r["lang"]] for w in words]
         shares[r["lang"]] = (*own, max(0.0, 1 - sum(own)))
     return References(words, characters, shares)
 
@@ -120,19 +130,42 @@ def _x_log_x(x: Column) -> Column:
     return x * F.log2(F.greatest(x, F.lit(1e-300)))
 
 
-def self_information(shares: Column) -> Column:
-    """The sum of x log2 x over an array of shares."""
-    return F.aggregate(shares, F.lit(0.0), lambda s, x: s + _x_log_x(x))
+def _number_log(x: float) -> float:
+    return x * math.log2(x) if x > 0 else 0.0
+
+
+def self_information(own: Column) -> Column:
+    """The sum of share log2 share over the entries of a histogram."""
+    return F.aggregate(own, F.lit(0.0), lambda s, x: s + _x_log_x(x["share"]))
+
+
+def with_common_words(counted: DataFrame, words: tuple[str, ...]) -> DataFrame:
+    """Add ``_shares``, the histogram of ``_words`` over the given words and, last, all others.
+
+    The common words are sorted, so that each one's count is the distance from its first place to the next one's.
+    """
+    entry = lambda at, n: F.struct(at.cast("int").alias("at"), (n / F.greatest(F.col("n_words"), F.lit(1))).alias("share"))
+    n = F.size("_common")
+    found = counted.withColumn("_common", F.sort_array(F.filter("_words", lambda w: w.isin(*words))))
+    found = found.withColumn("_distinct", F.array_distinct("_common"))
+    found = found.withColumn("_first", F.transform("_distinct", lambda w: F.array_position("_common", w)))
+    known = F.array(*map(F.lit, words))
+    seen = F.transform("_distinct", lambda w, i: entry(F.array_position(known, w) - 1, F.coalesce(F.get(F.col("_first"), i + 1), n + 1) - F.get(F.col("_first"), i)))
+    return found.withColumn("_shares", F.concat(seen, F.array(entry(F.lit(len(words)), F.col("n_words") - n))))
 
 
 def jensen_shannon(own: Column, own_information: Column, reference: tuple[float, ...]) -> Column:
-    """The distance (0 to 1) between an array of shares and a fixed one of equal length.
+    """The distance (0 to 1) between a histogram and a fixed one.
 
-    own_information is self_information(own), so that comparing with many references needs it only once.
+    own holds (at, share) for the entries that are not empty, at counted from 0. The empty ones add half their share in the
+    reference, so only the others need a logarithm. own_information is the sum of share log2 share over own,
+    which comparing with many references needs only once.
     """
-    fixed = sum(q * math.log2(q) for q in reference if q > 0)
-    both = self_information(F.zip_with(own, F.array(*map(F.lit, reference)), lambda p, q: (p + q) / 2))
-    return F.sqrt(F.greatest((own_information + F.lit(fixed)) / 2 - both, F.lit(0.0)))
+    halves = [_number_log(q / 2) for q in reference]
+    fixed = sum(_number_log(q) for q in reference) / 2 - sum(halves)
+    shares, empty = F.array(*map(F.lit, reference)), F.array(*map(F.lit, halves))
+    both = F.aggregate(own, F.lit(0.0), lambda s, x: s + _x_log_x((x["share"] + F.get(shares, x["at"])) / 2) - F.get(empty, x["at"]))
+    return F.sqrt(F.greatest(own_information / 2 + F.lit(fixed) - both, F.lit(0.0)))
 
 
 def judge(docs: DataFrame, known: References) -> DataFrame:
@@ -148,11 +181,8 @@ def judge(docs: DataFrame, known: References) -> DataFrame:
     if not known.characters:
         return _settled(docs, counted.withColumns({"character_distance": F.lit(0.0), "word_distance": F.lit(0.0), "kept": ~F.col("base_failed")}))
     size = F.greatest(F.length("_text"), F.lit(1))
-    common = F.filter("_words", lambda w: w.isin(*known.words))
-    shares = counted.withColumns({"_classes": F.array(*[c / size for c in _classes("_text")]), "_common": common})
-    n = F.greatest(F.col("n_words"), F.lit(1))
-    seen = F.transform(F.array(*map(F.lit, known.words)), lambda w: (F.size("_common") - F.size(F.array_remove("_common", w))) / n)
-    shares = shares.withColumn("_shares", F.concat(seen, F.array(1 - F.size("_common") / n)))
+    classes = F.array(*[F.struct(F.lit(i).alias("at"), (c / size).alias("share")) for i, c in enumerate(_classes())])
+    shares = with_common_words(counted, known.words).withColumn("_classes", classes)
     shares = shares.withColumns({"_classes_own": self_information(F.col("_classes")), "_shares_own": self_information(F.col("_shares"))})
     distance = lambda c, reference: jensen_shannon(F.col(c), F.col(f"{c}_own"), reference)
     distances = F.array(

@@ -76,7 +76,7 @@ def keyed_prefix_sums(
         d = d.withColumn(f"{v}_local", F.coalesce(F.sum(v).over(frame), F.lit(0)))
 
     # Block totals come from the windowed rows, which are already partitioned
-    # by (key, block): no second pass over the input and no extra shuffle.
+    # by (key, block), so adding them up takes no extra shuffle.
     bt = d.groupBy(*keys, blk).agg(*[F.sum(v).alias(f"{v}_bt") for v in vcols.values()])
     w_blocks = Window.partitionBy(*keys).orderBy(blk)
     before = w_blocks.rowsBetween(Window.unboundedPreceding, -1)

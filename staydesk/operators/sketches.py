@@ -6,57 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def space_saving_partitions(capacity: int):
-    """A mapInPandas function summarising each partition with Space-Saving.
-
-    The summary keeps at most ``capacity`` counters; each over-estimates its
-    item by at most the partition's smallest counter, which is at most
-    rows / capacity. Batches are counted exactly first (vectorised) and then
-    folded into the bounded summary, which equals feeding the rows one by one.
-    Output: one row per counter with its excess over that smallest counter,
-    and one row with a null item carrying the smallest counter itself.
-
-    Built as a closure so that executors receive it by value and need not
-    import this package.
-    """
-
-    def summarise(batches):
-        import pandas as pd
-
-        counts: dict = {}
-        for pdf in batches:
-            vc = pdf["item"].dropna().value_counts(sort=False)
-            for item, n in zip(vc.index.tolist(), vc.tolist()):
-                if item in counts:
-                    counts[item] += n
-                elif len(counts) < capacity:
-                    counts[item] = n
-                else:
-                    victim = min(counts, key=counts.get)
-                    counts[item] = counts.pop(victim) + n
-        floor = min(counts.values()) if len(counts) >= capacity else 0
-        items = list(counts.keys()) + [None]
-        values = [c - floor for c in counts.values()] + [floor]
-        yield pd.DataFrame({"item": pd.array(items, dtype="Int64"), "value": pd.array(values, dtype="int64")})
-
-    return summarise
-
-
 def heavy_hitters(df: DataFrame, column: str, k: int, capacity: int = 2000) -> DataFrame:
     """The k most frequent non-null values of an integer column, estimated with
     bounded memory per task.
 
-    Each partition keeps a Space-Saving summary of ``capacity`` counters.
-    Summaries merge by adding, for each item, its counter where present and the
-    partition's smallest counter where absent, so every estimate is at least
-    the true count and exceeds it by at most rows / capacity. Only the
-    summaries are shuffled, never the rows.
+    Every estimate is at least the true count and exceeds it by at most
+    rows / capacity. Only the sketches are shuffled, never the rows.
     """
+    # A sketch that tracks n items errs by at most 3.5 / (4n / 3) of the rows.
+    tracked = max(k, 3 * capacity)
     items = df.select(F.col(column).cast("bigint").alias("item")).filter(F.col("item").isNotNull())
-    summaries = items.mapInPandas(space_saving_partitions(capacity), "item bigint, value bigint")
-    merged = summaries.groupBy("item").agg(F.sum("value").alias("v"))
-    floors = merged.filter(F.col("item").isNull()).select(F.col("v").alias("all_floors"))  # one row
-    est = merged.filter(F.col("item").isNotNull()).crossJoin(F.broadcast(floors)).select(
-        "item", (F.col("v") + F.col("all_floors")).cast("bigint").alias("estimated_count")
-    )
-    return est.orderBy(F.col("estimated_count").desc(), F.col("item")).limit(k)
+    top = items.agg(F.call_function("approx_top_k", F.col("item"), F.lit(k), F.lit(tracked)).alias("top"))
+    found = top.select(F.inline("top")).select("item", F.col("count").alias("estimated_count"))
+    return found.orderBy(F.col("estimated_count").desc(), F.col("item"))

@@ -15,8 +15,8 @@ RECORD_KEY = ("topic", "partition", "offset")
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset); redelivered copies are identical, so any serves.
 
-    dropDuplicates is a hash aggregate with a map-side partial step, so a
-    record delivered many times collapses before the shuffle.
+    dropDuplicates has a map-side partial step, so a record delivered many
+    times collapses before the shuffle.
     """
     return records.dropDuplicates(list(RECORD_KEY))
 

@@ -90,6 +90,7 @@ def test_heavy_hitters_bounds(spark):
     assert 1 in got and 2 in got
     for item, est in got.items():
         assert true[item] <= est <= true[item] + n / cap
+    assert heavy_hitters(df.limit(0), "s", 5).collect() == []
 
 
 def test_connected_components_equal_union_find(spark):

@@ -18,7 +18,7 @@ BATCH_JOBS = [
     visitors.visitor_checkout_events, visitors.close_visits, visitors.register_visitors, visitors.word_frequency,
     messages.decode_hotel_events, messages.topic_dead_letters, messages.active_guests, messages.daily_menu_digest,
     messages.hourly_event_counts, requests.parse_api_requests, requests.request_volume_by_route, requests.export_json,
-    quality.data_quality_report, quality.fk_orphans, traffic.violations_by_signal,
+    quality.data_quality_report, quality.fk_orphans, traffic.violations_by_signal, traffic.approx_top_signals,
 ]
 
 
@@ -32,11 +32,6 @@ def test_no_python_in_batch_plans(spark, sf001, job):
     assert not re.search(r"BatchEvalPython|ArrowEvalPython|MapInPandas|FlatMapGroupsInPandas", p)
 
 
-def test_sketch_is_the_only_pandas_step(spark, sf001):
-    p = plan(traffic.approx_top_signals(spark, sf001))
-    assert "MapInPandas" in p and "BatchEvalPython" not in p
-
-
 def test_route_filters_reach_the_scan(spark, sf001):
     df = route_requests(Tables(spark, sf001).api_requests, "hotel", "POST /api/bookings")
     text = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")

@@ -18,6 +18,7 @@ from staydesk.sources.tables import SCHEMAS
 
 RECORD_SCHEMA = SCHEMAS["topic_records"]
 SEEN_SCHEMA = "los array<bigint>, his array<bigint>"
+OFFSETS_PER_GROUP = 10_000
 
 
 def read_topic_files(spark: SparkSession, folder: str, glob: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
@@ -29,7 +30,7 @@ def read_topic_files(spark: SparkSession, folder: str, glob: str = "*.parquet",
 
 
 def first_delivery_function():
-    """State function for one (topic, partition): emit each offset the first time.
+    """State function for a block of one partition's offsets: emit each offset the first time.
 
     The state is the set of offsets already emitted, kept as merged ranges
     [lo, hi]. Offsets of a partition are dense, so the ranges collapse into a
@@ -66,15 +67,20 @@ def first_delivery_function():
                 add(o)
                 keep.append(idx)
         state.update((los, his))
-        yield pdf.loc[keep]
+        yield pdf.loc[keep].drop(columns="_block")
 
     return fn
 
 
-def first_deliveries(stream: DataFrame) -> DataFrame:
+def first_deliveries(stream: DataFrame, offsets_per_group: int = OFFSETS_PER_GROUP) -> DataFrame:
     """The stream without redelivered copies: one row per (topic, partition, offset),
-    whatever the arrival order and however late a copy comes."""
-    return stream.groupBy("topic", "partition").applyInPandasWithState(
+    whatever the arrival order and however late a copy comes.
+
+    Each block of offsets_per_group offsets is a group with a state of its own, so the backlog of
+    one partition is spread over many tasks. A checkpoint is tied to the value it began with.
+    """
+    blocked = stream.withColumn("_block", F.floor(F.col("offset") / F.lit(offsets_per_group)))
+    return blocked.groupBy("topic", "partition", "_block").applyInPandasWithState(
         first_delivery_function(), RECORD_SCHEMA, SEEN_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 

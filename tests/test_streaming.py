@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from staydesk.plans import messages
 from staydesk.sources.tables import read_table
-from staydesk.streaming import jobs
+from staydesk.streaming import jobs, topics
 from tests.compare import bag, diff
 
 
@@ -145,3 +145,17 @@ def test_deduplication_survives_restarts(spark, sf001, scratch):
     got = bag(spark.read.parquet(out).collect())
     want = bag(messages.deduplicate_topic_records(spark, sf001).collect())
     assert got == want, diff(got, want)
+
+
+def test_deduplication_spreads_one_partition_over_groups(spark, scratch):
+    inbox, out = f"{scratch}/inbox", f"{scratch}/out"
+    # made-up records of a single partition, each delivered twice
+    for _ in range(2):
+        made = spark.range(95).select(F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"),
+                                      F.lit(None).cast("timestamp_ntz").alias("ts"), F.lit(None).cast("string").alias("key"), F.lit("{}").alias("value"))
+        made.write.mode("append").parquet(inbox)
+    first = topics.first_deliveries(topics.read_topic_files(spark, inbox), offsets_per_group=10)
+    query = first.writeStream.format("parquet").option("path", out).option("checkpointLocation", f"{scratch}/ckpt").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert sorted(r.offset for r in spark.read.parquet(out).collect()) == list(range(95))
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 10

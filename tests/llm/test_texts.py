@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import unicodedata
 import zlib
 from collections import Counter
 
@@ -114,6 +115,34 @@ def test_quality_counts_and_verdicts(spark):
     assert none.where("kept = base_failed").count() == 0
 
 
+def plain_distance(own, reference):
+    """Jensen-Shannon distance straight from its definition."""
+    p, q = np.array(own), np.array(reference)
+    entropy = lambda x: -sum(v * np.log2(v) for v in x if v > 0)
+    return np.sqrt(max(0.0, entropy((p + q) / 2) - (entropy(p) + entropy(q)) / 2))
+
+
+def plain_shares(text, words):
+    """A text's shares of character classes, and of the given words and all others."""
+    sets = [" \t\n\x0b\x0c\r", None, "0123456789", ".,;:?'\"()-", "!#$%&*+/<=>@\\^_`{|}~[]"]
+    classes = [sum(unicodedata.category(c) == "Lu" if s is None else c in s for c in text) for s in sets]
+    found = Counter(WORD.findall(text))
+    common = [found[w] for w in words]
+    return [c / len(text) for c in (*classes, len(text) - sum(classes))], [c / found.total() for c in (*common, found.total() - sum(common))]
+
+
+def test_quality_distances_follow_their_definition(spark):
+    rng = random.Random(6)
+    texts = [prose(rng, 90, lang).title() + " 12 [x] É ß" for lang in ("en", "de") for _ in range(15)]
+    docs = table(spark, texts).withColumn("lang", F.when(F.col("doc_id") < 15, "en").otherwise("de"))
+    known = quality_rules.references(docs)
+    assert set(known.characters) == {"en", "de"}
+    for r in quality_rules.judge(docs, known).collect():
+        characters, words = plain_shares(r["text"], known.words)
+        pairs = [(plain_distance(characters, known.characters[k]), plain_distance(words, known.word_shares[k])) for k in known.characters]
+        assert (r["character_distance"], r["word_distance"]) == pytest.approx(min(pairs, key=sum), abs=1e-6)
+
+
 def test_quality_rules_run_without_python(spark):
     docs = table(spark, odd_texts(), "en")
     plan = quality_rules.judge(docs, quality_rules.references(docs))._jdf.queryExecution().executedPlan().toString()

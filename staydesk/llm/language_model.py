@@ -1,145 +1,322 @@
 """Quality classifier: perplexity under an n-gram model of trusted text.
 
-The model is an interpolated modified Kneser-Ney model of order 4 over a fixed alphabet of
-``SYMBOLS`` symbols, to which every UTF-8 byte is mapped. Its counts are gathered
-in shards by n-gram over all trusted text. The alphabet bounds the finished table to
-SYMBOLS^4 numbers (21 MB), so every task joins its documents' n-grams with a copy of it.
+The model is an interpolated modified Kneser-Ney model over the pieces of a byte-level BPE vocabulary, so an
+n-gram spans several words and any text can be written in pieces. The n-grams of all trusted text are
+counted in each task, then summed by n-gram, and stay a distributed table that grows with the text.
 
-A document is kept when its perplexity is within a high quantile of the trusted documents of its language.
+Documents are taken some megabytes at a time. Such a slice asks for each of its distinct n-grams once, however often its
+documents hold it, so no common n-gram weighs on one task. N-grams and questions meet in bins by
+the n-gram's context; the answers go back to the slice.
+
+A document is kept when its perplexity is within a high quantile of the trusted documents of its language. A trusted
+document is judged by the counts of all others; its own would make it look more usual than any new text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staydesk.llm.words import text_slices
+from staydesk.llm.packing import byte_bpe
+from staydesk.llm.words import mix
+from staydesk.session import cut_lineage
 
 ORDER = 4
-SYMBOLS = 48
+BITS = 16  # of a piece's number in an n-gram; 0 is the edge of a text
 QUANTILE = 0.98
+SLICE_BYTES = 1 << 22  # of text whose n-grams are asked for together
+BIN_BYTES = 1 << 24  # of text for each bin
+ROWS, PIECES = 0, 1  # kinds of the rows that hold a slice's documents; other kinds are orders
 
-
-def _alphabet() -> np.ndarray:
-    """The symbol of each byte; 0 is the edge of a text."""
-    out = np.full(256, 1, np.int64)  # other control characters
-    out[97:123] = np.arange(2, 28)  # a-z
-    out[65:91] = 28  # capitals
-    out[48:58] = 29
-    out[[9, 11, 12, 13, 32]] = 30
-    out[10] = 31
-    for i, marks in enumerate((b".", b",", b"'-", b";:?()\"", b"!", b"#$%&*+/<=>@[\\]^_`{|}~")):
-        out[list(marks)] = 32 + i
-    out[128:192] = 38 + np.arange(64) % 8  # bytes that continue a character
-    out[192:] = 46
-    out[195] = 47  # begins the accented letters of Latin-1
-    return out
-
-
-_SYMBOL = _alphabet()
+_ASK = pa.schema([("bin", pa.int32()), ("slice", pa.int64()), ("kind", pa.int32()), ("content", pa.binary())])
 
 
-def ngrams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """For each byte, the number of the n-gram that ends there; n-grams never cross into the text before."""
-    symbols = _SYMBOL[data]
-    place = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
-    out = np.zeros(len(data), np.int64)
-    for back in range(ORDER - 1, -1, -1):
-        own = np.zeros(len(data), np.int64)
-        own[back:] = symbols[: len(data) - back]
+def ngrams(pieces: np.ndarray, offsets: np.ndarray, order: int = ORDER) -> np.ndarray:
+    """For each piece, the n-gram that ends there as one number; n-grams never cross into the text before."""
+    place = np.arange(len(pieces)) - np.repeat(offsets[:-1], np.diff(offsets))
+    out = pieces.astype(np.uint64)
+    for back in range(1, order):
+        own = np.zeros(len(pieces), np.uint64)
+        own[back:] = pieces[: max(0, len(pieces) - back)]
         own[place < back] = 0
-        out = out * SYMBOLS + own
+        out |= own << np.uint64(BITS * back)
     return out
 
 
-def _discounts(counts: np.ndarray) -> np.ndarray:
-    """Modified Kneser-Ney discounts for counts of 0, 1, 2 and 3 or more."""
-    n1, n2, n3, n4 = (max(1, int((counts == k).sum())) for k in (1, 2, 3, 4))
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct keys, and how often each occurs."""
+    keys = np.sort(keys)
+    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, np.int64)
+    return keys[first], np.diff(np.append(first, len(keys)))
+
+
+def discounts(of_counts: dict[int, int]) -> np.ndarray:
+    """Modified Kneser-Ney discounts for counts of 0, 1, 2 and 3 or more, from how many n-grams have each count."""
+    n1, n2, n3, n4 = (max(1, of_counts.get(k, 0)) for k in (1, 2, 3, 4))
     y = n1 / (n1 + 2 * n2)
     return np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], 0, [0, 1, 2, 3])
 
 
-def log_chances(counts: np.ndarray) -> np.ndarray:
-    """Natural log probability of each n-gram's last symbol after the others, from counts of shape (SYMBOLS,) * ORDER.
+class Level:
+    """N-grams of one order with their counts; each context is here with all that follows it."""
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, discount: np.ndarray):
+        order = np.argsort(keys)
+        self.keys, self.counts = keys[order], counts[order].astype(np.float32)
+        contexts = self.keys >> np.uint64(BITS)
+        first = np.flatnonzero(np.r_[True, contexts[1:] != contexts[:-1]]) if len(keys) else np.zeros(0, np.int64)
+        self.contexts = contexts[first]
+        sums = lambda x: np.add.reduceat(x, first, dtype=np.float64).astype(np.float32) if len(keys) else np.zeros(0, np.float32)
+        self.totals, self.off = sums(counts[order]), sums(_off(counts[order], discount))
+
+    def find(self, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Of each n-gram the count, and of all that follows its context the sum of counts and of their discounts."""
+        contexts = asked >> np.uint64(BITS)
+        return _find(self.keys, self.counts, asked), _find(self.contexts, self.totals, contexts), _find(self.contexts, self.off, contexts)
+
+
+def _off(counts: np.ndarray, discount: np.ndarray) -> np.ndarray:
+    return discount[np.minimum(counts, 3).astype(np.int64)]
+
+
+def _find(keys: np.ndarray, values: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    if not len(keys):
+        return np.zeros(len(asked), np.float32)
+    at = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
+    return np.where(keys[at] == asked, values[at], np.float32(0))
+
+
+def interpolate(count: np.ndarray, total: np.ndarray, off: np.ndarray, discount: np.ndarray, lower: np.ndarray | float) -> np.ndarray:
+    """Chance of each n-gram's last piece after the others; after an unknown context that of the lower order."""
+    return np.where(total > 0.5, (count - _off(count, discount) + np.maximum(off, 0) * lower) / np.maximum(total, 1), lower)
+
+
+def without_own(found: dict[int, list[np.ndarray]], every: dict[int, np.ndarray], text: np.ndarray, discounts: dict[int, np.ndarray]) -> None:
+    """Take from the counts found for each piece of some texts what the piece's own text has added to them.
+
+    A lower order counts the different pieces seen before an n-gram, so it loses those that no other text has there.
+    every: the n-grams that end at each piece; text: the number of the text that it is in.
+    """
+    first = np.flatnonzero(np.r_[True, text[1:] != text[:-1]])
+    groups = {0: (text, first)}
+    for order, keys in every.items():
+        _, at, group = np.unique(mix(keys) + text.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15), return_index=True, return_inverse=True)
+        groups[order] = group, at
+    gone = np.ones(len(text))
+    for order in sorted(every, reverse=True):
+        (group, at), (count, total, off) = groups[order], found[order]
+        had = count[at]
+        own = np.bincount(group, gone, len(at))
+        left = np.maximum(had - own, 0)
+        after = groups[order - 1][0]
+        if order > 1:
+            after = np.r_[0, after[:-1] + 1]  # a context is the shorter n-gram that ends one piece earlier
+            after[first] = -1 - np.arange(len(first))  # or the edge of the text
+            after += len(first)
+        less = np.bincount(after[at], own)
+        less_off = np.bincount(after[at], _off(had, discounts[order]) - _off(left, discounts[order]))
+        found[order] = [left[group], total - less[after], off - less_off[after]]
+        gone = np.zeros(len(text))
+        gone[at[left < 0.5]] = 1
+
+
+def _planes(values: np.ndarray) -> bytes:
+    """The first bytes of all values, then the second ones and so on; neighbours are alike, so this compresses well."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def _from_planes(content: bytes, dtype: type) -> np.ndarray:
+    size = np.dtype(dtype).itemsize
+    return np.frombuffer(content, np.uint8).reshape(size, -1).T.copy().view(dtype).ravel()
 
-    The highest order uses the counts, each lower one the number of different symbols seen before.
-    Where a context never occurred, the lower order stands for it; below order 1 all symbols are equally likely.
+
+def _encoded(batches: Iterator[pa.RecordBatch], vocabulary: bytes) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
+    """(rows without text but with n_bytes, pieces, offsets) for about SLICE_BYTES of text at a time."""
+    encoder = byte_bpe(vocabulary)
+    rows, found, sizes, total = [], [], [], 0
+
+    def whole() -> tuple[pa.Table, np.ndarray, np.ndarray]:
+        return pa.Table.from_batches(rows), np.concatenate([np.zeros(0, np.uint16), *found]), np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+
+    for batch in batches:
+        at = batch.schema.get_field_index("text")
+        for i in range(0, batch.num_rows, 256):
+            few = batch.slice(i, 256)
+            n_bytes = []
+            for text in few.column(at).to_pylist():
+                n_bytes.append(len((text or "").encode()))
+                found.append(np.array(encoder.encode_ordinary(text or ""), np.uint16) + np.uint16(1))
+                sizes.append(len(found[-1]))
+            rows.append(few.drop_columns(["text"]).append_column("n_bytes", pa.array(n_bytes, pa.int64())))
+            total += sum(n_bytes)
+            if total >= SLICE_BYTES:
+                yield whole()
+                rows, found, sizes, total = [], [], [], 0
+    if rows:
+        yield whole()
+
+
+@dataclass
+class Model:
+    """Counts of all n-grams of trusted text (columns kind, ngram, n) but for single pieces, which are as many as the vocabulary at most."""
+
+    counts: DataFrame
+    discounts: dict[int, np.ndarray]
+    single: list[np.ndarray]  # what Level.find gives for each piece by its number
+    vocabulary: bytes
+    kept: list[DataFrame]
+
+    def release(self) -> None:
+        """Give back the memory of the counts."""
+        for level in self.kept:
+            level.unpersist()
+
+
+def train(trusted: DataFrame, vocabulary: bytes) -> Model:
+    """The model of all of trusted (column text); null texts are left out.
+
+    The highest order uses the counts, each lower one the number of different pieces seen before.
+    vocabulary: a byte-level BPE vocabulary in the JSON format of the tokenizers library, of fewer than 65,535 pieces.
     """
-    levels = [counts]
-    while levels[-1].ndim > 1:
-        levels.append((levels[-1] > 0).sum(axis=0))
-    chance = np.full(SYMBOLS, 1 / SYMBOLS, np.float32)
-    for own in reversed(levels):
-        discount = _discounts(own).astype(np.float32)[np.minimum(own, 3)]
-        total = own.sum(axis=-1, keepdims=True, dtype=np.float32)
-        seen = np.maximum(total, 1)
-        back = np.where(total > 0, discount.sum(axis=-1, keepdims=True) / seen, np.float32(1))
-        chance = (own - discount).astype(np.float32) / seen + back * chance
-    return np.log(np.maximum(chance, 1e-12)).astype(np.float32)
-
-
-def train(trusted: DataFrame) -> np.ndarray:
-    """The flat table of log_chances for all of trusted (column text); null texts are left out."""
+    n_pieces = byte_bpe(vocabulary).n_vocab
+    if n_pieces >= (1 << BITS) - 1:
+        raise ValueError(f"the vocabulary has {n_pieces} pieces; an n-gram has room for {(1 << BITS) - 2}")
+    sent = trusted.sparkSession.sparkContext.broadcast(vocabulary)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SYMBOLS**ORDER, np.int64)
-        for batch in batches:
-            for _, data, offsets in text_slices(batch.column("text")):
-                found, n = np.unique(ngrams(data, offsets), return_counts=True)
-                total[found] += n
-        used = np.flatnonzero(total)
-        for i in range(0, len(used), 100_000):
-            part = used[i : i + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(total[part])], names=["ngram", "n"])
-
-    sharded = trusted.select(F.col("text").cast("string").alias("text")).mapInArrow(count, "ngram long, n long").groupBy("ngram").agg(F.sum("n").alias("n"))
-    found = sharded.toArrow()
-    counts = np.zeros(SYMBOLS**ORDER, np.int64)
-    counts[found.column("ngram").to_numpy()] = found.column("n").to_numpy()
-    return log_chances(counts.reshape((SYMBOLS,) * ORDER)).ravel()
-
-
-def perplexity(docs: DataFrame, table: np.ndarray) -> DataFrame:
-    """docs with ``perplexity`` per byte of every whole text; null for a null or empty text.
-
-    A column of that name in docs is replaced.
+        for _, pieces, offsets in _encoded(batches, sent.value):
+            keys, n = _distinct(ngrams(pieces, offsets))
+            for i in range(0, len(keys), 100_000):
+                yield pa.RecordBatch.from_arrays([pa.array(keys[i : i + 100_000].view(np.int64)), pa.array(n[i : i + 100_000])], names=["ngram", "n"])
+
+    found = trusted.select(F.col("text").cast("string").alias("text")).mapInArrow(count, "ngram long, n long")
+    levels = {ORDER: found.groupBy("ngram").agg(F.sum("n").alias("n")).persist()}
+    for order in range(ORDER - 1, 0, -1):
+        shorter = F.col("ngram").bitwiseAND(F.lit((1 << BITS * order) - 1))
+        levels[order] = levels[order + 1].groupBy(shorter.alias("ngram")).agg(F.count(F.lit(1)).alias("n")).persist()
+    counts = None
+    for order, level in levels.items():
+        own = level.select(F.lit(order).alias("kind"), "ngram", "n")
+        counts = own if counts is None else counts.union(own)
+    of_counts: dict[int, dict[int, int]] = {order: {} for order in levels}
+    for r in counts.where("n < 5").groupBy("kind", "n").agg(F.count(F.lit(1)).alias("times")).collect():
+        of_counts[r["kind"]][r["n"]] = r["times"]
+    off = {order: discounts(own) for order, own in of_counts.items()}
+    single = levels[1].toArrow()
+    level = Level(single.column("ngram").to_numpy().view(np.uint64), single.column("n").to_numpy(), off[1])
+    single = list(level.find(np.arange(n_pieces + 1, dtype=np.uint64)))
+    return Model(counts.where("kind > 1"), off, single, vocabulary, list(levels.values()))
+
+
+def _dealt(keys: np.ndarray, n_bins: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order of n-grams by the bins of their contexts, and where each bin begins in it."""
+    bins = ((keys >> np.uint64(BITS)) % np.uint64(n_bins)).astype(np.int64)
+    order = np.argsort(bins, kind="stable")
+    return order, np.searchsorted(bins[order], np.arange(n_bins + 1))
+
+
+def perplexity(docs: DataFrame, model: Model) -> DataFrame:
+    """docs without text but with ``perplexity`` per byte of every whole text; null for a null or empty text.
+
+    A text whose column ``trusted`` is true is one that the model has counted, and is judged without its own counts.
+    A column perplexity in docs is replaced.
     """
-    docs = docs.drop("perplexity")
-    sent = docs.sparkSession.sparkContext.broadcast(table)
-    at = docs.columns.index("text")
-    schema = docs.withColumn("perplexity", F.lit(None).cast("double")).schema
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chances = sent.value
-        for batch in batches:
-            out = np.full(batch.num_rows, np.nan)
-            for row, data, offsets in text_slices(batch.column(at)):
-                sizes = np.diff(offsets)
-                full = np.flatnonzero(sizes)
-                if len(full):
-                    sums = np.add.reduceat(chances[ngrams(data, offsets)], offsets[:-1][full], dtype=np.float64)
-                    out[row + full] = np.exp(-sums / sizes[full])
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(out, from_pandas=True)], names=schema.names)
-
-    return docs.mapInArrow(run, schema)
-
-
-def classify(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUANTILE) -> DataFrame:
+    docs = docs.drop("perplexity", "n_bytes")
+    spark = docs.sparkSession
+    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_bins = max(int(spark.conf.get("spark.sql.shuffle.partitions")), n_bytes // BIN_BYTES) | 1  # odd, so that all pieces of a context count
+    sent = spark.sparkContext.broadcast((model.vocabulary, model.single))
+    off, n_pieces = model.discounts, len(model.single[0]) - 1
+    schema = docs.drop("text").withColumn("perplexity", F.lit(None).cast("double")).schema
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for i, (rows, pieces, offsets) in enumerate(_encoded(batches, sent.value[0])):
+            name = (TaskContext.get().partitionId() << 32) + i
+            sink = pa.BufferOutputStream()
+            rows = rows.append_column("n_pieces", pa.array(np.diff(offsets)))
+            with pa.ipc.new_stream(sink, rows.schema) as out:
+                out.write_table(rows)
+            asked = [(name % n_bins, name, ROWS, sink.getvalue().to_pybytes()), (name % n_bins, name, PIECES, pieces.tobytes())]
+            for order in off.keys() - {1}:
+                keys, _ = _distinct(ngrams(pieces, offsets, order))
+                by_bin, cuts = _dealt(keys, n_bins)
+                asked += [(b, name, order, _planes(keys[by_bin[cuts[b] : cuts[b + 1]]])) for b in np.flatnonzero(np.diff(cuts)).tolist()]
+            for row in asked:
+                yield pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, _ASK, strict=True)], schema=_ASK)
+
+    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+        kinds = known.column("kind").to_numpy()
+        keys, counts = known.column("ngram").to_numpy().view(np.uint64), known.column("n").to_numpy()
+        levels = {order: Level(keys[kinds == order], counts[kinds == order], off[order]) for order in off.keys() - {1}}
+        replies = []
+        for kind, content in zip(asked.column("kind").to_pylist(), asked.column("content"), strict=True):
+            content = content.as_py()
+            replies.append(b"".join(map(_planes, levels[kind].find(_from_planes(content, np.uint64)))) if kind in levels else content)
+        return asked.set_column(asked.schema.get_field_index("content"), "content", pa.array(replies, pa.binary()))
+
+    def score(replies: pa.Table) -> pa.Table:
+        found = {(r["kind"], r["bin"]): r["content"] for r in replies.to_pylist()}
+        only = {kind: content for (kind, _), content in found.items() if kind in (ROWS, PIECES)}
+        rows, pieces = pa.ipc.open_stream(only[ROWS]).read_all(), np.frombuffer(only[PIECES], np.uint16)
+        sizes, n_bytes = rows.column("n_pieces").to_numpy(), rows.column("n_bytes").to_numpy()
+        offsets = np.concatenate([[0], np.cumsum(sizes)])
+        every = {order: ngrams(pieces, offsets, order) for order in sorted(off)}
+        counts = {1: [x[pieces] for x in sent.value[1]]}
+        for order in sorted(off.keys() - {1}):
+            keys, _ = _distinct(every[order])
+            by_bin, cuts = _dealt(keys, n_bins)
+            values = np.zeros((3, len(keys)), np.float32)
+            for b in np.flatnonzero(np.diff(cuts)).tolist():
+                content, size = found[order, b], 4 * int(cuts[b + 1] - cuts[b])
+                values[:, by_bin[cuts[b] : cuts[b + 1]]] = [_from_planes(content[i * size : (i + 1) * size], np.float32) for i in range(3)]
+            at = np.searchsorted(keys, every[order])
+            counts[order] = [x[at] for x in values]
+        text = np.repeat(np.arange(len(rows)), sizes)
+        own = np.flatnonzero(rows.column("trusted").fill_null(False).to_numpy()[text])
+        if len(own):
+            some = {order: [x[own] for x in c] for order, c in counts.items()}
+            without_own(some, {order: keys[own] for order, keys in every.items()}, text[own], off)
+            for order, c in some.items():
+                for x, y in zip(counts[order], c, strict=True):
+                    x[own] = y
+        chance = 1 / n_pieces
+        for order in sorted(off):
+            chance = interpolate(*counts[order], off[order], chance)
+        out, full = np.full(len(rows), np.nan), np.flatnonzero(sizes)
+        if len(full):
+            out[full] = np.exp(-np.add.reduceat(np.log(np.maximum(chance, 1e-30)), offsets[:-1][full], dtype=np.float64) / n_bytes[full])
+        return rows.drop_columns(["n_bytes", "n_pieces"]).append_column("perplexity", pa.array(out, from_pandas=True))
+
+    types = "bin int, slice long, kind int, content binary"
+    context = F.shiftrightunsigned("ngram", BITS)
+    known = model.counts.select((context % n_bins).cast("int").alias("bin"), "kind", "ngram", "n")
+    replies = docs.mapInArrow(ask, types).groupBy("bin").cogroup(known.groupBy("bin")).applyInArrow(answer, types)
+    return replies.groupBy("slice").applyInArrow(score, schema)
+
+
+def classify(docs: DataFrame, trusted_ids: DataFrame, tokenizer: str, quantile: float = QUANTILE) -> DataFrame:
     """doc_id, lang, perplexity, limit and kept for each of docs (columns doc_id, text, lang).
 
     The model is trained on the documents that trusted_ids names (column doc_id, repeats count once). limit is the quantile
     of their perplexities in the document's language, or over all languages where it has none. A text
     without perplexity is not kept; without trusted text there is no limit and everything else is.
+
+    tokenizer: path of a byte-level BPE vocabulary, read here and sent to the tasks.
     """
+    with open(tokenizer, "rb") as f:
+        vocabulary = f.read()
     ids = trusted_ids.select("doc_id").distinct()
-    rows = docs.select("doc_id", F.col("text").cast("string").alias("text"), "lang")
-    table = train(rows.join(ids, "doc_id", "left_semi"))
-    scored = perplexity(rows, table).select("doc_id", "lang", "perplexity")
-    trusted = scored.join(ids, "doc_id", "left_semi").where("perplexity IS NOT NULL")
+    rows = docs.select("doc_id", F.col("text").cast("string").alias("text"), "lang").join(ids.withColumn("trusted", F.lit(True)), "doc_id", "left")
+    model = train(rows.where("trusted"), vocabulary)
+    scored = cut_lineage(perplexity(rows, model))
+    model.release()
+    trusted = scored.where("trusted AND perplexity IS NOT NULL")
     limit = F.percentile_approx("perplexity", quantile, 10_000).alias("limit")
     limits = {r["lang"]: r["limit"] for r in trusted.groupBy("lang").agg(limit).where("lang IS NOT NULL").collect()}
     overall = trusted.agg(limit).first()["limit"]
@@ -147,5 +324,5 @@ def classify(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUANTILE
     if limits:
         known = F.create_map(*[F.lit(x) for pair in limits.items() for x in pair])
         by_lang = F.coalesce(F.try_element_at(known, F.coalesce("lang", F.lit(""))), by_lang)
-    judged = scored.withColumn("limit", by_lang)
+    judged = scored.drop("trusted").withColumn("limit", by_lang)
     return judged.withColumn("kept", F.col("perplexity").isNotNull() & F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(True)))

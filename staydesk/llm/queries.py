@@ -40,9 +40,13 @@ def repeated_words_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(repeated_words.single_spaced("text").cast("binary"), 256).alias("kept_sha256"))
 
 
+def _byte_bpe() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's pieces in training sequences of at most 1024 tokens."""
-    return packing.pack(_documents(spark, sf_dir), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return packing.pack(_documents(spark, sf_dir), _byte_bpe())
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -79,4 +83,4 @@ def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_perplexities(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's perplexity under a model of those labelled good and harmless, and the verdict."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where("quality = 1 AND toxic = 0")
-    return language_model.classify(_documents(spark, sf_dir), labels)
+    return language_model.classify(_documents(spark, sf_dir), labels, _byte_bpe())

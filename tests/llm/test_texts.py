@@ -222,18 +222,71 @@ def test_perplexity_tells_noise_from_prose(spark):
     clean = [prose(rng, 80) for _ in range(60)]
     noise = ["".join(rng.choices(letters, k=400)) for _ in range(20)]
     docs = table(spark, [*clean, *noise, None, ""], "en")
-    got = language_model.classify(docs, spark.range(0, 40).withColumnRenamed("id", "doc_id")).orderBy("doc_id").collect()
+    got = language_model.classify(docs, spark.range(0, 40).withColumnRenamed("id", "doc_id"), BYTE_BPE).orderBy("doc_id").collect()
     assert np.mean([r["kept"] for r in got[:60]]) > 0.9
     assert not any(r["kept"] for r in got[60:])
     assert got[-1]["perplexity"] is None
 
 
+def test_perplexity_tells_senseless_word_order_from_prose(spark):
+    rng = random.Random(8)
+    subjects, verbs, things = "the old king|a small dog|my good friend|the young queen".split("|"), "finds|carries|wants|paints".split("|"), "a red house|the long road|some warm bread|an open door".split("|")
+    clean = [". ".join(" ".join(map(rng.choice, (subjects, verbs, things))) for _ in range(30)) for _ in range(60)]
+    mixed = [" ".join(rng.sample(words := text.split(" "), len(words))) for text in clean[40:]]
+    docs = table(spark, [*clean, *mixed], "en")
+    got = language_model.classify(docs, spark.range(0, 40).withColumnRenamed("id", "doc_id"), BYTE_BPE, 1.0).orderBy("doc_id").collect()
+    assert np.mean([r["kept"] for r in got[:60]]) > 0.9
+    assert not any(r["kept"] for r in got[60:])
+
+
+def plain_chance(level, gram, discount, lower):
+    """Interpolated share of an n-gram straight from the definition; level maps n-grams to counts."""
+    after = {g: n for g, n in level.items() if g[:-1] == gram[:-1]}
+    if not after:
+        return lower
+    off = lambda n: discount[min(n, 3)]
+    own = level.get(gram, 0)
+    return (own - off(own) + sum(map(off, after.values())) * lower) / sum(after.values())
+
+
+def test_perplexity_follows_its_definition(spark):
+    rng = random.Random(9)
+    texts = [prose(rng, 12) for _ in range(12)]
+    with open(BYTE_BPE, "rb") as f:
+        vocabulary = f.read()
+    encoder = packing.byte_bpe(vocabulary)
+    ids = [[0, 0, 0, *(i + 1 for i in encoder.encode_ordinary(t))] for t in texts]
+
+    def levels_of(some):
+        out = {4: Counter(tuple(own[i - 3 : i + 1]) for own in some for i in range(3, len(own)))}
+        for order in (3, 2, 1):
+            out[order] = Counter(g[1:] for g in out[order + 1])
+        return out
+
+    off = {order: language_model.discounts(Counter(level.values())) for order, level in levels_of(ids[:8]).items()}
+    model = language_model.train(table(spark, texts[:8]), vocabulary)
+    got = language_model.perplexity(table(spark, texts).withColumn("trusted", F.col("doc_id") < 8), model).orderBy("doc_id").collect()
+    model.release()
+    for k, (r, own, text) in enumerate(zip(got, ids, texts, strict=True)):
+        levels = levels_of([x for i, x in enumerate(ids[:8]) if i != k])
+        total = 0.0
+        for i in range(3, len(own)):
+            chance = 1 / encoder.n_vocab
+            for order in (1, 2, 3, 4):
+                chance = plain_chance(levels[order], tuple(own[i - order + 1 : i + 1]), off[order], chance)
+            total += np.log(chance)
+        assert r["perplexity"] == pytest.approx(np.exp(-total / len(text.encode())), rel=1e-4)
+
+
 def test_chances_of_each_context_sum_to_one():
     rng = np.random.default_rng(5)
-    counts = np.zeros(language_model.SYMBOLS**2, np.int64)
-    np.add.at(counts, (rng.pareto(1, 4000) * 30).astype(np.int64) % len(counts), 1)
-    chances = np.exp(language_model.log_chances(counts.reshape((language_model.SYMBOLS,) * 2)))
-    assert chances.sum(axis=-1) == pytest.approx(np.ones(language_model.SYMBOLS), abs=1e-4)
+    pieces = np.minimum(rng.pareto(1, 4000) * 5, 299).astype(np.uint64) + np.uint64(1)
+    keys, counts = np.unique(language_model.ngrams(pieces, np.array([0, 4000]), 2), return_counts=True)
+    discount = language_model.discounts(Counter(counts.tolist()))
+    level = language_model.Level(keys, counts, discount)
+    for context in range(302):
+        found = level.find(np.arange(1, 301, dtype=np.uint64) | np.uint64(context << language_model.BITS))
+        assert language_model.interpolate(*found, discount, 1 / 300).sum() == pytest.approx(1, abs=1e-4)
 
 
 def test_empty_tables(spark):
@@ -241,5 +294,5 @@ def test_empty_tables(spark):
     assert fingerprints.with_next_edit(none, 3).count() == 0
     assert packing.pack(none, BYTE_BPE).count() == 0
     assert pieces.encode(none, PIECES).count() == 0
-    assert language_model.classify(none, none).count() == 0
+    assert language_model.classify(none, none, BYTE_BPE).count() == 0
     assert quality_rules.judge(none, quality_rules.references(none)).count() == 0

@@ -5,7 +5,8 @@ the sum over all ways to cut it into pieces, which a forward pass over the word
 text's is the product over its words. No piece crosses white space, so this equals the sum over all segmentations of the
 whole text, and each distinct word is scored only once.
 
-The piece probabilities are fitted by expectation maximisation on the words of a bounded sample.
+The piece probabilities are fitted by expectation maximisation on all words of a bounded sample, in which rare
+languages have a larger share of their documents. Tasks count the expected uses of pieces, so the words are never gathered in one place.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 SAMPLE_ROWS = 6000  # about as many labelled documents are used to fit
-FIT_WORDS = 50_000  # and as many of their distinct words, the most frequent
+LANGUAGE_ROWS = 1500  # but of each language at least so many, or all it has
+TASK_WORDS = 20_000  # distinct words that one task fits
 ROUNDS = 3
 PART = 48  # longer words are scored in parts of so many characters
 MARK = "▁"  # begins a word in the vocabulary
@@ -163,15 +165,19 @@ def _automaton(pieces: list[str]) -> ahocorasick.Automaton:
     return out
 
 
-def fit(labelled: DataFrame, pieces: list[str], sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
+def fit(labelled: DataFrame, pieces: list[str], sample_rows: int = SAMPLE_ROWS, language_rows: int = LANGUAGE_ROWS) -> LanguageModel:
     """Fit piece probabilities to a sample of labelled (columns doc_id, text, lang).
 
-    Rows without text or lang are left out. The sample is chosen by a hash of doc_id and text and
-    holds about sample_rows documents, so the words gathered here stay few however large the corpus is.
+    Rows without text or lang are left out. The sample is chosen by a hash of doc_id and text and holds about
+    sample_rows documents of all languages together, and more of those languages that would have fewer than language_rows.
     """
     known = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", F.col("text").cast("string").alias("text"), "lang")
-    share = min(1.0, sample_rows / max(1, known.count()))
-    chosen = known.where(F.pmod(F.xxhash64("doc_id", F.substring("text", 1, 64)), F.lit(1_000_000)) < F.lit(int(share * 1_000_000)))
+    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    if not sizes:
+        return LanguageModel([], np.zeros(0), pieces, np.zeros((len(pieces) + 1, 0)))
+    chosen_share = {lang: min(1.0, max(sample_rows / sum(sizes.values()), language_rows / n)) for lang, n in sizes.items()}
+    below = F.create_map(*[F.lit(x) for lang, share in chosen_share.items() for x in (lang, int(share * (1 << 53)))])
+    chosen = known.where(F.pmod(F.xxhash64("doc_id", F.substring("text", 1, 64)), F.lit(1 << 53)) < F.try_element_at(below, F.col("lang")))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter = Counter()
@@ -182,24 +188,41 @@ def fit(labelled: DataFrame, pieces: list[str], sample_rows: int = SAMPLE_ROWS)
         yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(words, pa.string()), pa.array(found.values(), pa.int64())], names=["lang", "word", "n"])
 
     counts = chosen.mapInArrow(count, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
-    rows = counts.orderBy(F.desc("n"), "word", "lang").limit(FIT_WORDS).toPandas()
-    languages = sorted(rows["lang"].unique())
-    if not languages:
-        return LanguageModel([], np.zeros(0), pieces, np.zeros((len(pieces) + 1, 0)))
-    words = sorted(rows["word"].unique())
-    table = np.zeros((len(words), len(languages)))
-    table[np.searchsorted(words, rows["word"]), np.searchsorted(languages, rows["lang"])] = rows["n"]
-    lattices, order = [], sorted(range(len(words)), key=lambda i: len(words[i]))
-    automaton = _automaton(pieces)
-    for i in range(0, len(order), 20_000):
-        own = order[i : i + 20_000]
-        lattices.append((Lattice([MARK + words[j] for j in own], automaton, len(pieces)), table[own]))
+    counts = counts.persist()
+    totals = {r["lang"]: r for r in counts.groupBy("lang").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect()}
+    languages = sorted(totals)
+    shares = np.array([totals[lang]["n"] / chosen_share[lang] for lang in languages])
     chances = np.full((len(pieces) + 1, len(languages)), 1 / len(pieces))
     chances[-1] = STRAY
-    for _ in range(ROUNDS):
-        uses = sum(lattice.expected(chances, own) for lattice, own in lattices)[:-1] + 0.01
-        chances[:-1] = uses / uses.sum(axis=0)
-    return LanguageModel(languages, table.sum(axis=0) / table.sum(), pieces, chances)
+    model = LanguageModel(languages, shares / shares.sum(), pieces, chances)
+    tasks = -(-sum(r["words"] for r in totals.values()) // TASK_WORDS)
+    for _ in range(ROUNDS if languages else 0):
+        uses = _expected_uses(counts.repartition(tasks), model)[:-1] + 0.01
+        model.chances[:-1] = uses / uses.sum(axis=0)
+    counts.unpersist()
+    return model
+
+
+def _expected_uses(counts: DataFrame, model: LanguageModel) -> np.ndarray:
+    """Expected uses of each piece in each language, from counts (lang, word, n)."""
+    sent = counts.sparkSession.sparkContext.broadcast(model)
+
+    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = sent.value
+        uses = np.zeros_like(own.chances)
+        for b in batches:
+            langs = np.searchsorted(own.languages, b.column("lang").to_pylist())
+            words, n = b.column("word").to_pylist(), b.column("n").to_numpy().astype(float)
+            for k in np.unique(langs):
+                at = np.flatnonzero(langs == k)
+                uses[:, k] += Lattice([MARK + words[i] for i in at], own.automaton, len(own.pieces)).expected(own.chances[:, [k]], n[at, None])[:, 0]
+        piece, lang = np.nonzero(uses)
+        yield pa.RecordBatch.from_arrays([pa.array(piece), pa.array(lang), pa.array(uses[piece, lang])], names=["piece", "lang", "uses"])
+
+    found = counts.mapInArrow(expect, "piece long, lang long, uses double").groupBy("piece", "lang").agg(F.sum("uses").alias("uses")).toArrow()
+    out = np.zeros_like(model.chances)
+    out[found.column("piece").to_numpy(), found.column("lang").to_numpy()] = found.column("uses").to_numpy()
+    return out
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -77,6 +77,18 @@ def test_languages_of_held_out_texts(spark):
     assert {r["lang_pred"] for r in languages.identify(docs.limit(3), empty).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned_from_all_they_have(spark):
+    rng = random.Random(4)
+    known = [(i, prose(rng, 20), "en") for i in range(3000)] + [(i, prose(rng, 60, "de"), "de") for i in range(3000, 3006)]
+    docs = spark.createDataFrame(known, "doc_id long, text string, lang string")
+    model = languages.fit(docs, languages.read_pieces(PIECES), sample_rows=60, language_rows=20)
+    assert model.languages == ["de", "en"]
+    assert 0.002 < model.shares[0] < 0.02  # as in all documents, not as in the sample
+    new = table(spark, [prose(rng, 60, lang) for lang in ("en", "de") for _ in range(20)])
+    got = [r["lang_pred"] for r in languages.identify(new, model).orderBy("doc_id").collect()]
+    assert got == ["en"] * 20 + ["de"] * 20
+
+
 def test_forward_pass_sums_all_segmentations():
     parts = ["▁", "a", "b", "ab", "▁a", "ba"]
     chances = np.array([[0.1], [0.2], [0.3], [0.15], [0.05], [0.2], [0.0]])

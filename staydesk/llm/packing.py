@@ -39,14 +39,15 @@ def byte_bpe(vocabulary: bytes) -> tiktoken.Encoding:
     """An encoder for a byte-level BPE vocabulary in the JSON format of the tokenizers library.
 
     Such files write each byte as a printable character: the printable ones of Latin-1 stand for
-    themselves, all others for the characters from U+0100 on. Special tokens in a text are ordinary text.
+    themselves, all others for the characters from U+0100 on. ``encode`` with allowed_special="all" gives a special token
+    in a text its own id, as that library does; ``encode_ordinary`` takes it for ordinary text.
     """
     content = json.loads(vocabulary)
     plain = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
     byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
-    special = {t["content"] for t in content["added_tokens"]}
+    special = {t["content"]: t["id"] for t in content["added_tokens"]}
     ranks = {bytes(byte_of[c] for c in piece): i for piece, i in content["model"]["vocab"].items() if piece not in special}
-    return tiktoken.Encoding("byte_bpe", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 @dataclass
@@ -167,7 +168,7 @@ def pack(docs: DataFrame, tokenizer: str) -> DataFrame:
                 rows = []
                 few = batch.slice(at, 256)
                 for doc_id, text in zip(few.column("doc_id").to_pylist(), few.column("text").to_pylist(), strict=True):
-                    ids = np.array([*encoder.encode_ordinary(text or ""), END], "<u4")
+                    ids = np.array([*encoder.encode(text or "", allowed_special="all"), END], "<u4")
                     cut = len(ids) // SIZE * SIZE
                     whole = [zlib.crc32(ids[i : i + SIZE].tobytes()) for i in range(0, cut, SIZE)]
                     length = len(ids) - cut

@@ -197,9 +197,8 @@ def test_piece_counts_equal_the_best_segmentation(spark, vocabulary):
 
 def test_packing_round_trip(spark):
     rng = random.Random(6)
-    texts = [*odd_texts(), *(prose(rng, rng.randint(1, 900)) for _ in range(150)), "<|endoftext|> is plain text"]
+    texts = [*odd_texts(), *(prose(rng, rng.randint(1, 900)) for _ in range(150)), "<|endoftext|> at the start", "a<|endoftext|>b", "<|endoftext|>"]
     library = Tokenizer.from_file(BYTE_BPE)
-    library.encode_special_tokens = True
     rows = packing.pack(table(spark, texts), BYTE_BPE).toPandas().sort_values(["doc_id", "start"])
     for doc_id, own in rows.groupby("doc_id"):
         ids = np.array([*library.encode(texts[doc_id] or "", add_special_tokens=False).ids, 0], "<u4")

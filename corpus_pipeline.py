@@ -29,8 +29,13 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of no known language; a missing lang is filled with the predicted one."""
+    """Drop documents of no known language; a missing lang is filled with the predicted one.
+
+    Where no document has a lang, there is nothing to learn languages from; only null texts and those without a letter are dropped then.
+    """
     model = languages.fit(docs, languages.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     known = languages.identify(_beside_text(docs), model).where((F.col("lang_pred") != languages.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE))
     return known.select(*[F.coalesce("row.lang", "lang_pred").alias(c) if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns])
 

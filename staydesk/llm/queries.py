@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staydesk.llm import fingerprints, language_model, languages, near_duplicates, packing, pieces, quality_rules, repeated_bytes, repeated_words
+from staydesk.llm import contamination, fingerprints, language_model, languages, near_duplicates, packing, pieces, quality_rules, repeated_bytes, repeated_words
 
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -84,3 +84,10 @@ def document_perplexities(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's perplexity under a model of those labelled good and harmless, and the verdict."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where("quality = 1 AND toxic = 0")
     return language_model.classify(_documents(spark, sf_dir), labels, _byte_bpe())
+
+
+def benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with the number of its words that stand in a benchmark passage, and a digest of the items they come from."""
+    found = contamination.find_items(_documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    items = F.sha2(F.concat_ws(",", "items").cast("binary"), 256)
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), items.alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staydesk.llm import contamination, fingerprints, language_model, languages, near_duplicates, packing, pieces, quality_rules, repeated_bytes, repeated_words
+from staydesk.llm import alignment, contamination, fingerprints, language_model, languages, near_duplicates, packing, pieces, quality_rules, repeated_bytes, repeated_words
 
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -91,3 +91,8 @@ def benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = contamination.find_items(_documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
     items = F.sha2(F.concat_ws(",", "items").cast("binary"), 256)
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), items.alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's tokens under two vocabularies, how they group and overlap, and how usual their pairs are."""
+    return alignment.align(_documents(spark, sf_dir), _byte_bpe(), _piece_model())

@@ -52,9 +52,10 @@ def _block_rows(turns: DataFrame, members: DataFrame | None) -> DataFrame:
         F.col("conv_id").cast("long").alias("conv_id"), F.col("turn").cast("long").alias("turn"), *[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("role", "text")]
     )
     placed = keyed_row_index(t, ["conv_id"], "turn", "at", ties=["role", "text"], block=TURN_RANGE)
+    # Without texts the rows are narrow; they are written once, as the sums below read them twice.
     own = placed.select("conv_id", "at", *[h.alias(k) for h, k in zip(_hashes(), _KEY, strict=True)], F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("words"))
     sums = keyed_prefix_sums(
-        own,
+        cut_lineage(own),
         ["conv_id"],
         "at",
         {**dict(zip(_SEEN, _KEY, strict=True)), "before": "words", "turns_before": F.lit(1)},

@@ -1,10 +1,13 @@
-"""Interval operators: nights covered by stays and overlapping stay pairs."""
+"""Interval operators: nights covered by stays, overlapping stay pairs, how many are present, and free slots."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staydesk.operators.prefix import keyed_prefix_sum, keyed_prefix_sums
+from staydesk.session import cut_lineage
+
 
 def night_dates(start: Column, stop: Column) -> Column:
     """Dates d with start <= d < stop; empty when start >= stop.
@@ -58,3 +61,70 @@ def overlapping_pairs(
         F.col("b_s").alias("overlap_start"),
         F.least("a_e", "b_e").alias("overlap_end"),
     )
+
+
+def present_keys(spans: DataFrame, key: str, start: str, end: str) -> DataFrame:
+    """(at, change): by how much the number of distinct keys with a running span changes at each moment.
+
+    A span covers start <= t < end; a null end never comes, and spans with end <= start cover nothing. A key's overlapping
+    or touching spans count once: it comes when its number of running spans leaves 0 and goes when that returns to 0.
+    """
+    real = spans.filter(F.col(end).isNull() | (F.col(end) > F.col(start)))
+    steps = real.select(key, F.col(start).alias("at"), F.lit(1).alias("step")).unionByName(
+        real.filter(F.col(end).isNotNull()).select(key, F.col(end).alias("at"), F.lit(-1).alias("step"))
+    )
+    steps = steps.groupBy(key, "at").agg(F.sum("step").alias("step"))
+    running = keyed_prefix_sum(steps, [key], "at", "step", "running")
+    there, before = F.col("running") > 0, F.col("running") > F.col("step")
+    return running.groupBy("at").agg(F.sum(there.cast("int") - before.cast("int")).alias("change"))
+
+
+def overlap_counts(asked: DataFrame, spans: DataFrame, key: str, ask_id: str, start: str, end: str) -> DataFrame:
+    """(ask_id, key, overlaps): how many spans of the same key overlap [start, end) of each asked row.
+
+    That is the number of spans that start before the asked end, less those that end by the asked start. Both are running counts per key, so
+    no span meets an asked row, and a span of a thousand years costs as much as one of an hour. Asked rows need end > start; spans without that overlap nothing.
+    """
+    real = spans.filter(F.col(end) > F.col(start))
+    none = F.lit(None).cast(dict(asked.dtypes)[ask_id])
+
+    def marks(df: DataFrame, asks: Column, at: str, order: int, begun: int, over: int) -> DataFrame:
+        # At one moment, spans end first, then the questions are put, then spans start.
+        return df.select(key, asks.alias("ask"), F.col(at).alias("at"), F.lit(order).alias("order"), F.lit(begun).alias("begun"), F.lit(over).alias("over"))
+
+    rows = (
+        marks(real, none, start, 3, 1, 0)
+        .unionByName(marks(real, none, end, 0, 0, 1))
+        .unionByName(marks(asked, F.col(ask_id), start, 1, 0, 0))
+        .unionByName(marks(asked, F.col(ask_id), end, 2, 0, 0))
+    )
+    seen = keyed_prefix_sums(rows, [key], "at", {"n_begun": "begun", "n_over": "over"}, ties=["order"]).filter(F.col("order").isin(1, 2))
+    overlaps = F.sum(F.when(F.col("order") == 2, F.col("n_begun")).otherwise(-F.col("n_over")))
+    return seen.groupBy(F.col("ask").alias(ask_id), key).agg(overlaps.alias("overlaps"))
+
+
+def first_free_slot(asked: DataFrame, slots: DataFrame, spans: DataFrame, *, group: str, slot: str, ask_id: str, start: str, end: str, first: int = 8) -> DataFrame:
+    """(ask_id, slot): the lowest slot of the asked row's group that no span overlaps; asked rows without one are left out.
+
+    asked: ask_id, group, start, end. slots: slot, group. spans: slot, start, end.
+
+    The slots of each group are numbered in order, and asked rows try them in portions: the ``first`` ones, then
+    eight times as many, and so on. Only rows that found nothing free go on, so few ever meet many slots, and the number of
+    steps grows with the logarithm of the largest group.
+    """
+    numbers = slots.select(group, slot)
+    numbers = cut_lineage(keyed_prefix_sum(numbers, [group], slot, F.lit(1), "number", inclusive=False))
+    largest = numbers.agg(F.max("number")).first()[0]
+    rest, done, low, size = asked.select(ask_id, group, start, end), None, 0, first
+    while largest is not None and low <= largest:
+        portion = numbers.filter((F.col("number") >= low) & (F.col("number") < low + size)).drop("number")
+        tried = rest.join(portion, group)
+        counts = overlap_counts(tried, spans.join(portion.select(slot), slot, "left_semi"), slot, ask_id, start, end)
+        found = cut_lineage(counts.filter("overlaps = 0").groupBy(ask_id).agg(F.min(slot).alias(slot)))
+        done = found if done is None else done.unionByName(found)
+        low, size = low + size, size * 8
+        if low <= largest:
+            rest = cut_lineage(rest.join(found, ask_id, "left_anti"))
+            if rest.isEmpty():
+                break
+    return done if done is not None else asked.select(ask_id, F.lit(None).cast(dict(slots.dtypes)[slot]).alias(slot)).limit(0)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staydesk.functions.timetext import parse_db_timestamp
+from staydesk.operators.intervals import first_free_slot, overlap_counts
 from staydesk.operators.keyed import last_change, match_report, with_new_ids
 from staydesk.operators.prefix import keyed_last_before, keyed_prefix_sum
 from staydesk.session import cut_lineage, latest_version, publish_snapshots, read_snapshot, snapshot_meta
@@ -139,6 +140,27 @@ def publish_admissions(spark: SparkSession, base: str, root: str) -> int:
     return publish_snapshots(root, {"bookings": new_bookings, "rooms": rooms})
 
 
+def free_room_suggestions(requests: DataFrame, rooms: DataFrame, bookings: DataFrame) -> DataFrame:
+    """For each booking request of a known room and a real stay, a room that no stored stay overlaps: the requested one if
+    it is free, else the one of its category with the lowest id, else none. Availability flags play no part."""
+    of_category = rooms.select(F.col("id").alias("room_id"), "category_id")
+    stays = bookings.select("room_id", "check_in", "check_out")
+    asked = requests.filter("check_out > check_in").select("req_id", "room_id", "check_in", "check_out").join(of_category, "room_id")
+    taken = overlap_counts(asked, stays.join(asked.select("room_id").distinct(), "room_id", "left_semi"), "room_id", "req_id", "check_in", "check_out")
+    asked = cut_lineage(asked.join(taken, ["req_id", "room_id"]))
+    other = first_free_slot(
+        asked.filter("overlaps > 0"), of_category, stays, group="category_id", slot="room_id", ask_id="req_id", start="check_in", end="check_out"
+    )
+    found = asked.join(other.select("req_id", F.col("room_id").alias("other")), "req_id", "left")
+    return found.select("req_id", "room_id", F.when(F.col("overlaps") == 0, F.col("room_id")).otherwise(F.col("other")).alias("suggested_room_id"))
+
+
+def suggest_free_rooms(spark: SparkSession, base: str) -> DataFrame:
+    """A room that is free for the whole stay of each booking request: the requested one or another of its category."""
+    t = Tables(spark, base)
+    return free_room_suggestions(booking_requests(t.api_requests), t.rooms, t.bookings)
+
+
 def apply_replaces(bookings: DataFrame, requests: DataFrame) -> DataFrame:
     """Next bookings table: the latest replace per id overwrites the whole row;
     created_at and updated_at become null because the body omits them."""

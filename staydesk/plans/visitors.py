@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from staydesk.functions.text import sentence_case, space_tokens
 from staydesk.functions.timetext import render_db_timestamp
+from staydesk.operators.intervals import present_keys
 from staydesk.operators.keyed import first_request_outcomes, with_new_ids
-from staydesk.operators.prefix import keyed_row_index
+from staydesk.operators.prefix import keyed_prefix_sum, keyed_row_index
 from staydesk.session import publish_snapshots
 from staydesk.sources.requests import accepted, route_requests
 from staydesk.sources.tables import SCHEMAS, Tables
@@ -265,6 +266,25 @@ def host_visits_by_day(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def peak_headcounts(visit_logs: DataFrame) -> DataFrame:
+    """Per day on which somebody comes, the most visitors on site at one moment and the first such moment.
+
+    Each such day also gets a mark at midnight, where those who stayed overnight are counted.
+    """
+    moves = present_keys(visit_logs, "visitor_id", "check_in", "check_out").withColumn("comes", F.lit(False))
+    days = visit_logs.filter("check_out IS NULL OR check_out > check_in").select(F.to_date("check_in").cast("timestamp_ntz").alias("at")).distinct()
+    moves = moves.unionByName(days.select("at", F.lit(0).cast("bigint").alias("change"), F.lit(True).alias("comes")))
+    moves = moves.groupBy("at").agg(F.sum("change").alias("change"), F.max("comes").alias("comes"))
+    present = keyed_prefix_sum(moves, [], "at", "change", "present")
+    by_day = present.groupBy(F.to_date("at").alias("day")).agg(F.min(F.struct((-F.col("present")).alias("fewer"), "at")).alias("peak"), F.max("comes").alias("comes"))
+    return by_day.filter("comes").select("day", (-F.col("peak.fewer")).alias("peak"), F.col("peak.at").alias("peak_at"))
+
+
+def peak_visitors_by_day(spark: SparkSession, base: str) -> DataFrame:
+    """The headcount a security desk plans evacuations by: each day's largest number of visitors on site, and when."""
+    return peak_headcounts(Tables(spark, base).visit_logs)
+
+
 def normalize_purposes(spark: SparkSession, base: str) -> DataFrame:
     """Visitor purposes trimmed of control characters, lower-cased, first character capitalised."""
     v = Tables(spark, base).visitors

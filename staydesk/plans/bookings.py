@@ -345,10 +345,64 @@ def _history_pass(bookings, guests, adm, annotated, reps, cos, outcome, touched_
     ev = cut_lineage(ev.drop("_gk", "_gok"))  # read by the frees below and by the final rows
     frees = ev.filter("co_ok").select(F.col("cur_room").alias("room_id"), "req_id")
     new_outcome = decide_admissions(annotated, frees).select("req_id", "error")
-    return base_rows, ev, new_outcome
+    return base_rows, life, ev, new_outcome
 
 
-def replay_booking_history(bookings: DataFrame, rooms: DataFrame, guests: DataFrame, requests: DataFrame):
+WINDOW = 50_000  # log entries that are settled one by one where the passes disagree
+
+
+def _settle(start: int, window: int, log_entries: DataFrame, annotated: DataFrame, guests: DataFrame, outcome: DataFrame, life: DataFrame, ev: DataFrame, top_id: DataFrame) -> DataFrame:
+    """(req_id, error) of the booking requests among the next ``window`` log entries from ``start`` on, applied one by one.
+
+    Everything before start is known: ``outcome``, ``life`` and ``ev`` are right there. Only these entries and the rooms and bookings
+    that they name are gathered, so the size is the same however long the log is.
+    """
+    entries = log_entries.filter(F.col("req_id") >= start).orderBy("req_id").limit(window).collect()
+    named = log_entries.filter(F.col("req_id").between(start, entries[-1]["req_id"]))
+    admitted = outcome.filter(F.col("error").isNull() & (F.col("req_id") < start)).join(annotated.select("req_id", "room_id"), "req_id")
+    freed = ev.filter(F.col("co_ok") & (F.col("req_id") < start)).select("req_id", F.col("cur_room").alias("room_id"), F.lit(True).alias("free"))
+    moves = admitted.select("req_id", "room_id", F.lit(False).alias("free")).unionByName(freed)
+    stored = annotated.select(F.lit(-1).cast("bigint").alias("req_id"), "room_id", F.coalesce("_avail", F.lit(False)).alias("free"))
+    wanted = named.filter("kind = 'create'").select("room_id").distinct()
+    last_move = moves.unionByName(stored).join(wanted, "room_id", "left_semi").groupBy("room_id").agg(F.max(F.struct("req_id", "free")).alias("last"))
+    free = {r["room_id"]: r["last"]["free"] for r in last_move.collect()}
+
+    replaced = ev.filter(F.col("eff_rep") & (F.col("req_id") < start)).select("id", "req_id", "guest_id", "room_id")
+    born = life.filter(F.col("birth") < start).select("id", F.col("birth").alias("req_id"), F.col("g0").alias("guest_id"), F.col("r0").alias("room_id"))
+    wanted = named.filter("kind <> 'create'").select(F.col("booking_id").alias("id")).distinct()
+    state = last_change(born.unionByName(replaced).join(wanted, "id", "left_semi"), "id", "req_id", ["guest_id", "room_id"])
+    known = guests.select(F.col("id").alias("guest_id"), F.lit(True).alias("known"))
+    held = {r["id"]: (r["room_id"], bool(r["known"])) for r in state.join(known, "guest_id", "left").collect()}
+
+    next_id = (top_id.first()["id"] or 0) + admitted.count() + 1
+    decided = []
+    for e in entries:
+        if e["kind"] == "create":
+            error = None if e["guest_known"] and free[e["room_id"]] else "Guest not found" if free[e["room_id"]] else NOT_AVAILABLE
+            if error is None:
+                free[e["room_id"]] = False
+                held[next_id] = (e["room_id"], True)
+                next_id += 1
+            decided.append((e["req_id"], error))
+        elif e["booking_id"] in held:
+            if e["kind"] == "replace":
+                held[e["booking_id"]] = (e["room_id"], e["guest_known"])
+            elif held[e["booking_id"]][1]:
+                free[held[e["booking_id"]][0]] = True
+    return outcome.sparkSession.createDataFrame(decided, "req_id bigint, settled string")
+
+
+def _log_entries(annotated: DataFrame, reps: DataFrame, cos: DataFrame, guests: DataFrame) -> DataFrame:
+    """What a one-by-one replay needs of every request that can change or meet a room's state."""
+    known = guests.select(F.col("id").alias("guest_id"), F.lit(True).alias("guest_known"))
+    none = F.lit(None).cast("bigint")
+    creates = annotated.filter(F.col("_room").isNotNull()).select("req_id", F.lit("create").alias("kind"), "room_id", none.alias("booking_id"), F.col("_guest_ok").alias("guest_known"))
+    replaces = reps.join(known, "guest_id", "left").select("req_id", F.lit("replace").alias("kind"), "room_id", "booking_id", F.coalesce("guest_known", F.lit(False)).alias("guest_known"))
+    checkouts = cos.select("req_id", F.lit("checkout").alias("kind"), none.alias("room_id"), "booking_id", F.lit(False).alias("guest_known"))
+    return creates.unionByName(replaces).unionByName(checkouts)
+
+
+def replay_booking_history(bookings: DataFrame, rooms: DataFrame, guests: DataFrame, requests: DataFrame, window: int = WINDOW):
     """Apply every booking create, replace and check-out in req_id order, one at a time.
 
     Whether a booking request is admitted depends on the room being free, which
@@ -356,9 +410,13 @@ def replay_booking_history(bookings: DataFrame, rooms: DataFrame, guests: DataFr
     earlier admissions. The replay starts from the admissions that ignore
     check-outs and recomputes outcomes from the frees they imply until nothing
     changes. An outcome depends only on earlier requests, so the fixed point
-    is the one-at-a-time result, and each pass fixes at least the earliest
-    wrong outcome. Every pass is a set of joins, aggregates and blocked scans;
-    the outcome table is checkpointed between passes.
+    is the one-at-a-time result. Every pass is a set of joins, aggregates and
+    blocked scans; the outcome table is checkpointed between passes.
+
+    A pass only sees the check-outs of bookings that the one before it knew, so alone it
+    would move one stay ahead in a room where guests come and go. Where a pass disagrees
+    with the last, the next ``window`` log entries are therefore applied one by one,
+    which settles all their stays at once; the passes after it check and settle the rest.
 
     Returns (bookings, rooms) after the whole log.
     """
@@ -375,16 +433,23 @@ def replay_booking_history(bookings: DataFrame, rooms: DataFrame, guests: DataFr
         )
     )
     outcome = cut_lineage(decide_admissions(annotated).select("req_id", "error"))
+    log_entries = _log_entries(annotated, reps, cos, guests)
     passes = 1
     while True:
-        base_rows, ev, new_outcome = _history_pass(bookings, guests, adm, annotated, reps, cos, outcome, touched_life, top_id)
+        base_rows, life, ev, new_outcome = _history_pass(bookings, guests, adm, annotated, reps, cos, outcome, touched_life, top_id)
         new_outcome = cut_lineage(new_outcome)
         diff = new_outcome.alias("n").join(outcome.alias("o"), "req_id").filter(
             ~F.col("n.error").eqNullSafe(F.col("o.error"))
         )
-        if diff.limit(1).count() == 0:
+        wrong = diff.agg(F.min("req_id")).first()[0]
+        if wrong is None:
             break
-        outcome = new_outcome
+        settled = _settle(wrong, window, log_entries, annotated, guests, outcome, life, ev, top_id)
+        outcome = cut_lineage(
+            new_outcome.join(settled.withColumn("_done", F.lit(True)), "req_id", "left").select(
+                "req_id", F.when(F.col("_done"), F.col("settled")).otherwise(F.col("error")).alias("error")
+            )
+        )
         passes += 1
     log.info("booking history converged after %d passes", passes)
     # Final booking rows: latest effective replace, then a later successful check-out.
@@ -407,17 +472,19 @@ def replay_booking_history(bookings: DataFrame, rooms: DataFrame, guests: DataFr
         F.when(has_rep, F.lit(None).cast("timestamp_ntz")).otherwise(F.col("created_at")).alias("created_at"),
         F.when(co_after, F.col("co.received_at")).when(has_rep, F.lit(None).cast("timestamp_ntz")).otherwise(F.col("updated_at")).alias("updated_at"),
     )
-    # Final rooms: the last availability change per room wins.
+    # Final rooms: the last availability change per room wins; only check-outs stamp the room.
     takes = outcome.filter(F.col("error").isNull()).join(adm.select("req_id", "room_id", "received_at"), "req_id").select(
         "room_id", "req_id", F.lit(False).alias("avail"), F.lit(None).cast("timestamp_ntz").alias("at")
     )
     frees = ev.filter("co_ok").select(F.col("cur_room").alias("room_id"), "req_id", F.lit(True).alias("avail"), F.col("received_at").alias("at"))
-    lastr = takes.unionByName(frees).groupBy("room_id").agg(F.max(F.struct("req_id", "avail", "at")).alias("l"))
+    lastr = takes.unionByName(frees).groupBy("room_id").agg(
+        F.max(F.struct("req_id", "avail")).alias("l"), F.max(F.when(F.col("avail"), F.struct("req_id", "at"))).alias("freed")
+    )
     k = rooms.join(lastr, F.col("id") == F.col("room_id"), "left")
     final_r = k.select(
         *[
             F.when(F.col("l").isNotNull(), F.col("l.avail")).otherwise(F.col(c)).alias(c) if c == "is_available"
-            else F.when(F.col("l.avail"), F.col("l.at")).otherwise(F.col(c)).alias(c) if c == "updated_at"
+            else F.when(F.col("freed").isNotNull(), F.col("freed.at")).otherwise(F.col(c)).alias(c) if c == "updated_at"
             else rooms[c]
             for c in ROOM_COLUMNS
         ]

@@ -109,11 +109,11 @@ def decode_visitor(records: DataFrame) -> DataFrame:
 
 
 def decode_person(records: DataFrame) -> DataFrame:
-    """Valid person records as (partition, offset, sno, name, city)."""
+    """Valid person records as (partition, offset, ts, sno, name, city)."""
     r = with_reason(records.filter(F.col("topic") == PEOPLE_TOPIC)).filter(F.col("reason").isNull())
     v = F.col("_v")
     return r.select(
-        "partition", "offset", J.int_value(v, "$.sno").cast("int").alias("sno"),
+        "partition", "offset", "ts", J.int_value(v, "$.sno").cast("int").alias("sno"),
         J.str_value(v, "$.name").alias("name"), J.str_value(v, "$.city").alias("city"),
     )
 
@@ -151,7 +151,7 @@ def decode_people(spark: SparkSession, base: str, fail_fast: bool = False) -> Da
     """
     recs = topic(_records(spark, base), PEOPLE_TOPIC)
     if not fail_fast:
-        return decode_person(recs)
+        return decode_person(recs).drop("ts")
     r = with_reason(recs)
     v = F.col("_v")
     bad = F.raise_error(F.concat(F.lit("invalid person record at offset "), F.col("offset").cast("string")))
@@ -485,12 +485,25 @@ def outbox_delivery(spark: SparkSession, base: str) -> DataFrame:
     return outbox_rows(spark, base)
 
 
+DIRECTORY_SCHEMA = "sno INT, name STRING, city STRING, changed_at TIMESTAMP_NTZ, partition INT, offset BIGINT, records BIGINT"
+
+
+def merge_people(directory: DataFrame, people: DataFrame) -> DataFrame:
+    """The directory after more person records, each of which is new to it.
+
+    Of one person's records the last by (ts, partition, offset) gives name and city, and all count. So
+    neither the order of the records nor how they are split over several merges matters.
+    """
+    new = people.select("sno", "name", "city", F.col("ts").alias("changed_at"), "partition", "offset", F.lit(1).cast("bigint").alias("records"))
+    latest = F.max(F.struct("changed_at", "partition", "offset", "name", "city")).alias("_last")
+    d = directory.unionByName(new).groupBy("sno").agg(latest, F.sum("records").alias("records"))
+    return d.select("sno", "_last.name", "_last.city", "_last.changed_at", "_last.partition", "_last.offset", "records")
+
+
 def people_directory(spark: SparkSession, base: str) -> DataFrame:
     """One row per person number: its latest record, and how many valid records it has."""
-    r = decode_people(spark, base).join(topic(_records(spark, base), PEOPLE_TOPIC).select("partition", "offset", F.col("ts").alias("_ts")), ["partition", "offset"])
-    latest = F.max(F.struct("_ts", "partition", "offset", "name", "city")).alias("_last")
-    d = r.groupBy("sno").agg(latest, F.count(F.lit(1)).alias("records"))
-    return d.select("sno", "_last.name", "_last.city", F.col("_last._ts").alias("changed_at"), "records")
+    people = decode_person(topic(_records(spark, base), PEOPLE_TOPIC))
+    return merge_people(spark.createDataFrame([], DIRECTORY_SCHEMA), people).drop("partition", "offset")
 
 
 def presence_reconciliation(spark: SparkSession, base: str) -> DataFrame:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staydesk.operators.keyed import last_change
 from staydesk.operators.sketches import heavy_hitters
 from staydesk.session import publish_snapshots
+from staydesk.sources.catalog import create_database
 from staydesk.sources.tables import Tables
 
 # First matching rule on the trimmed, lower-cased status text; anything else is 'unknown'.
@@ -43,6 +46,54 @@ def write_recorded_violations(spark: SparkSession, base: str, accepted_path: str
     r.filter(F.col("error").isNotNull()).write.mode("append").parquet(rejected_path)
 
 
+# The most characters that each text column of the office's database holds.
+TEXT_LENGTHS = {
+    "vehicles": {"license_plate": 20, "vehicle_type": 20, "owner_name": 100},
+    "traffic_signals": {"location": 100, "status": 10},
+    "violations": {"violation_type": 50},
+}
+OFFICE_TABLES = {
+    "vehicles": "vehicle_id BIGINT, license_plate VARCHAR(20), vehicle_type VARCHAR(20), owner_name VARCHAR(100)",
+    "traffic_signals": "signal_id BIGINT, location VARCHAR(100), status VARCHAR(10)",
+    "violations": "violation_id BIGINT, vehicle_id BIGINT, signal_id BIGINT, violation_type VARCHAR(50), `timestamp` TIMESTAMP_NTZ",
+    "rejected_rows": "table_name STRING, reason STRING, record STRING",
+}
+
+
+def _too_long(table: str):
+    return F.coalesce(*[F.when(F.length(c) > n, F.lit(f"{c} has more than {n} characters")) for c, n in TEXT_LENGTHS[table].items()])
+
+
+def load_traffic_tables(spark: SparkSession, base: str, database: str | None = None) -> DataFrame:
+    """Load vehicles, signals and violations into a database, and report how many rows of each were read, loaded and rejected.
+
+    A row is rejected if a text is too long for its column, and a violation also if its vehicle or signal is not among the loaded ones. So
+    violations come last, and those of a rejected vehicle are rejected with it. Rejected rows go to the table
+    ``rejected_rows`` with the reason; nothing is cut to fit.
+
+    database: created with its tables where absent; by default a new one. Loading the same rows again adds them again.
+    """
+    database = database or f"traffic_{uuid.uuid4().hex}"
+    create_database(spark, database, OFFICE_TABLES)
+    t, counts = Tables(spark, base), None
+    for name in TEXT_LENGTHS:
+        rows = getattr(t, name)
+        if name == "violations":
+            rows = checked_violations(rows, *[spark.table(f"`{database}`.{x}").dropDuplicates([key]) for x, key in (("vehicles", "vehicle_id"), ("traffic_signals", "signal_id"))])
+            rows = rows.withColumnRenamed("error", "_unknown")
+        else:
+            rows = rows.withColumn("_unknown", F.lit(None).cast("string"))
+        rows = rows.withColumn("_reason", F.coalesce(_too_long(name), F.col("_unknown"))).drop("_unknown")
+        own = [c for c in rows.columns if c != "_reason"]
+        rows.filter("_reason IS NULL").select(*own).write.insertInto(f"`{database}`.{name}")
+        rejected = rows.filter("_reason IS NOT NULL").select(F.lit(name), "_reason", F.to_json(F.struct(*own)))
+        rejected.write.insertInto(f"`{database}`.rejected_rows")
+        count = rows.agg(F.count(F.lit(1)).alias("rows_read"), F.count_if(F.col("_reason").isNull()).alias("rows_loaded"), F.count("_reason").alias("rows_rejected"))
+        count = count.select(F.lit(name).alias("table_name"), "*")
+        counts = count if counts is None else counts.unionByName(count)
+    return counts
+
+
 def violations_by_signal(spark: SparkSession, base: str) -> DataFrame:
     """Violations and distinct vehicles per signal and normalised violation type."""
     t = Tables(spark, base)

@@ -63,6 +63,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Is there a file or folder of this name, in whatever store the path names?"""
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
 def _commits(spark: SparkSession, root: str) -> dict[int, str]:
     """The folder name of each committed version. An attempt that died has no finished marker."""
     fs, p = _fs(spark, f"{root}/_commits")

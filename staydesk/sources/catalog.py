@@ -21,3 +21,10 @@ def create_tables(spark: SparkSession, location: str, names: list[str] | None =
         )
         out.append(qualified)
     return out
+
+
+def create_database(spark: SparkSession, database: str, tables: dict[str, str]) -> None:
+    """Create a database and its tables (name to column types) where they are absent; their files lie in the warehouse folder."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    for name, columns in tables.items():
+        spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({columns}) USING parquet")

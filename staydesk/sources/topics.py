@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staydesk.session import path_exists
+
 HOTEL_TOPIC = "hotel_notifications"
 VISITOR_TOPIC = "visitor_notifications"
 PEOPLE_TOPIC = "people-topic"
@@ -47,3 +49,21 @@ def publish(messages: DataFrame, topic_name: str, folder: str, seq: str = "req_i
     """Append payloads to a topic kept as Parquet files of the envelope: one
     new file set per publish, which a streaming reader picks up as new data."""
     as_envelope(messages, topic_name, seq, ts, value).write.mode("append").parquet(folder)
+
+
+def append_new(rows: DataFrame, folder: str, key: list[str]) -> None:
+    """Append the rows whose key the Parquet folder doesn't hold yet.
+
+    A run that stopped half-way can be repeated: rows that it wrote stay as they are, and the others follow. Only the
+    key columns of the folder are read. Assumes one writer at a time.
+    """
+    spark = rows.sparkSession
+    if path_exists(spark, folder):
+        there = spark.read.schema(rows.schema).parquet(folder).select(*key)
+        rows = rows.join(there, key, "left_anti").select(*rows.columns)
+    rows.write.mode("append").parquet(folder)
+
+
+def publish_once(messages: DataFrame, topic_name: str, folder: str, seq: str = "req_id", ts: str = "received_at", value: str = "payload") -> None:
+    """Like ``publish``, but messages that the topic already holds are not sent again."""
+    append_new(as_envelope(messages, topic_name, seq, ts, value), folder, list(RECORD_KEY))

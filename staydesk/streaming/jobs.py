@@ -4,18 +4,24 @@ per micro-batch."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from staydesk.plans.messages import (
+    DIRECTORY_SCHEMA,
     dead_letter_rows,
     decode_hotel,
+    decode_person,
     decode_visitor,
     event_messages,
+    merge_people,
     record_events,
     security_entries,
 )
+from staydesk.session import latest_version, publish_snapshots, read_snapshot, snapshot_meta
 from staydesk.streaming.presence import guest_changes
 from staydesk.streaming.topics import first_deliveries, read_topic_files
 
@@ -56,6 +62,42 @@ def run_security_log(spark: SparkSession, source_folder: str, out: str, checkpoi
     _sink(security_entries(decode_visitor(recs)), out, checkpoint, "security_log").awaitTermination()
 
 
+def run_hotel_events(spark: SparkSession, source_folder: str, out: str, checkpoint: str, glob: str = "*.parquet",
+                     files_per_batch: int | None = None) -> None:
+    """Append the decoded hotel events to a table, each once; run_dead_letters keeps the records that can't be decoded."""
+    recs = first_deliveries(read_topic_files(spark, source_folder, glob, files_per_batch))
+    _sink(decode_hotel(recs), out, checkpoint, "hotel_events").awaitTermination()
+
+
+def run_into_table(stream: DataFrame, root: str, table: str, schema: str, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    """Merge every micro-batch available now into the next version of a stored table.
+
+    merge gets the stored table (empty at first) and the batch's rows. A version is committed together with the number
+    of its batch. If a run stops after that but before the stream notes the batch as done, the next run gets the same batch again
+    and passes over it. The stream's checkpoint lies in the same root, since its batch numbers belong to these versions.
+
+    Each batch writes the whole table, so this suits tables that are small beside the stream.
+    """
+
+    def apply(batch: DataFrame, number: int) -> None:
+        spark = batch.sparkSession
+        started = latest_version(spark, root) is not None
+        if started and number <= snapshot_meta(spark, root)["batch"]:
+            batch.write.format("noop").mode("overwrite").save()  # the stream's own state still needs the rows
+            return
+        stored = read_snapshot(spark, root, table) if started else spark.createDataFrame([], schema)
+        publish_snapshots(root, {table: merge(stored, batch)}, {"batch": number})
+
+    query = stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{root}/_stream").queryName(table)
+    query.trigger(availableNow=True).start().awaitTermination()
+
+
+def run_people_directory(spark: SparkSession, source_folder: str, root: str, glob: str = "*.parquet", files_per_batch: int | None = None) -> None:
+    """Insert or update people in the stored directory from the people topic; read it with read_snapshot(spark, root, "people")."""
+    recs = first_deliveries(read_topic_files(spark, source_folder, glob, files_per_batch))
+    run_into_table(decode_person(recs), root, "people", DIRECTORY_SCHEMA, merge_people)
+
+
 def run_guest_presence(spark: SparkSession, source_folder: str, out: str, checkpoint: str, glob: str = "*.parquet",
                        files_per_batch: int | None = None) -> None:
     """Append per-guest change rows; keyed state lives in the checkpoint."""

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from staydesk.operators.prefix import keyed_prefix_sum, keyed_prefix_sums
 from staydesk.session import cut_lineage
 
+WEEK = 7 * 24 * 3600 * 1_000_000  # microseconds; a key's events of a week are scanned together
+
 
 def night_dates(start: Column, stop: Column) -> Column:
     """Dates d with start <= d < stop; empty when start >= stop.
@@ -74,7 +76,7 @@ def present_keys(spans: DataFrame, key: str, start: str, end: str) -> DataFrame:
         real.filter(F.col(end).isNotNull()).select(key, F.col(end).alias("at"), F.lit(-1).alias("step"))
     )
     steps = steps.groupBy(key, "at").agg(F.sum("step").alias("step"))
-    running = keyed_prefix_sum(steps, [key], "at", "step", "running")
+    running = keyed_prefix_sum(steps, [key], "at", "step", "running", block=WEEK)
     there, before = F.col("running") > 0, F.col("running") > F.col("step")
     return running.groupBy("at").agg(F.sum(there.cast("int") - before.cast("int")).alias("change"))
 
@@ -98,12 +100,12 @@ def overlap_counts(asked: DataFrame, spans: DataFrame, key: str, ask_id: str, st
         .unionByName(marks(asked, F.col(ask_id), start, 1, 0, 0))
         .unionByName(marks(asked, F.col(ask_id), end, 2, 0, 0))
     )
-    seen = keyed_prefix_sums(rows, [key], "at", {"n_begun": "begun", "n_over": "over"}, ties=["order"]).filter(F.col("order").isin(1, 2))
+    seen = keyed_prefix_sums(rows, [key], "at", {"n_begun": "begun", "n_over": "over"}, ties=["order"], block=WEEK).filter(F.col("order").isin(1, 2))
     overlaps = F.sum(F.when(F.col("order") == 2, F.col("n_begun")).otherwise(-F.col("n_over")))
     return seen.groupBy(F.col("ask").alias(ask_id), key).agg(overlaps.alias("overlaps"))
 
 
-def first_free_slot(asked: DataFrame, slots: DataFrame, spans: DataFrame, *, group: str, slot: str, ask_id: str, start: str, end: str, first: int = 8) -> DataFrame:
+def first_free_slot(asked: DataFrame, slots: DataFrame, spans: DataFrame, *, group: str, slot: str, ask_id: str, start: str, end: str, first: int = 32) -> DataFrame:
     """(ask_id, slot): the lowest slot of the asked row's group that no span overlaps; asked rows without one are left out.
 
     asked: ask_id, group, start, end. slots: slot, group. spans: slot, start, end.

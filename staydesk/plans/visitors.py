@@ -11,13 +11,14 @@ from staydesk.functions.timetext import render_db_timestamp
 from staydesk.operators.intervals import present_keys
 from staydesk.operators.keyed import first_request_outcomes, with_new_ids
 from staydesk.operators.prefix import keyed_prefix_sum, keyed_row_index
-from staydesk.session import publish_snapshots
+from staydesk.session import cut_lineage, latest_version, publish_snapshots, read_snapshot, snapshot_meta
 from staydesk.sources.requests import accepted, route_requests
 from staydesk.sources.tables import SCHEMAS, Tables
 from staydesk.sources.topics import VISITOR_TOPIC, publish
 
 VISITOR_COLUMNS = [c.split(" ")[0] for c in SCHEMAS["visitors"].split(", ")]
 VISIT_COLUMNS = [c.split(" ")[0] for c in SCHEMAS["visit_logs"].split(", ")]
+HOUR = 3600 * 1_000_000  # microseconds
 EMPLOYEE_COLUMNS = [c.split(" ")[0] for c in SCHEMAS["employees"].split(", ")]
 
 
@@ -62,18 +63,24 @@ def register_visitors(spark: SparkSession, base: str) -> DataFrame:
     return r.select("req_id", "visitor_id", "visit_log_id", "host_employee_id", "error")
 
 
-def publish_registrations(spark: SparkSession, base: str, root: str) -> int:
-    """Append new visitors and their opened visits; publish both tables together."""
-    t = Tables(spark, base)
-    r = registrations(t.visitors, t.visit_logs, t.employees, t.api_requests).filter(F.col("error").isNull())
-    new_v = r.select(
+def _new_rows(registered: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The visitors and visits that accepted registrations add."""
+    r = registered.filter(F.col("error").isNull())
+    visitors = r.select(
         F.col("visitor_id").alias("id"), "full_name", "email", "phone", "purpose", "host_employee_id",
         "id_proof", F.col("received_at").alias("created_at"), F.col("received_at").alias("updated_at"),
     )
-    new_l = r.filter(F.col("visit_log_id").isNotNull()).select(
+    visits = r.filter(F.col("visit_log_id").isNotNull()).select(
         F.col("visit_log_id").alias("id"), "visitor_id", "host_employee_id",
         F.col("received_at").alias("check_in"), F.lit(None).cast("timestamp_ntz").alias("check_out"),
     )
+    return visitors, visits
+
+
+def publish_registrations(spark: SparkSession, base: str, root: str) -> int:
+    """Append new visitors and their opened visits; publish both tables together."""
+    t = Tables(spark, base)
+    new_v, new_l = _new_rows(registrations(t.visitors, t.visit_logs, t.employees, t.api_requests))
     return publish_snapshots(
         root,
         {
@@ -201,6 +208,84 @@ def publish_closed_visits(spark: SparkSession, base: str, root: str) -> int:
     return publish_snapshots(root, {"visit_logs": close_visits(spark, base)})
 
 
+def replay_desk(visitors: DataFrame, visit_logs: DataFrame, employees: DataFrame, requests: DataFrame, tops: DataFrame | None = None):
+    """Registrations, check-outs and deletions in req_id order: (visit_logs, visitors, outcomes) after all of them.
+
+    What a request meets can be told without replaying those before it. A visitor exists from the registration on, and ids are handed out by rank
+    as no registration depends on the others. All visits of a visitor are there when they register, or were from the start, so their k-th check-out
+    since then closes their k-th open visit. And a visitor with any visit can't be deleted, while one without has nothing to close.
+
+    tops: one row (visitor_id, visit_id) with the highest ids given out so far, where deleted rows may have held them.
+    outcomes: req_id, request, visitor_id and outcome of every request.
+    """
+    if tops is None:
+        tops = visitors.agg(F.max("id").alias("visitor_id")).crossJoin(visit_logs.agg(F.max("id").alias("visit_id")))  # one row each
+    registered = cut_lineage(registrations(tops.select(F.col("visitor_id").alias("id")), tops.select(F.col("visit_id").alias("id")), employees, requests))
+    new_visitors, new_visits = _new_rows(registered)
+    visitors = visitors.select(*VISITOR_COLUMNS)
+    visits = visit_logs.select(*VISIT_COLUMNS).unionByName(new_visits)
+    born = visitors.select(F.col("id").alias("visitor_id"), F.lit(-1).cast("bigint").alias("born")).unionByName(
+        registered.filter("error IS NULL").select("visitor_id", F.col("req_id").alias("born"))
+    )
+
+    deletes = route_requests(requests, "visitor", "DELETE /api/visitors/{id}").select("req_id", F.col("path_id").alias("visitor_id"))
+    visited = visits.select("visitor_id").join(deletes.select("visitor_id").distinct(), "visitor_id", "left_semi").distinct().withColumn("visited", F.lit(True))
+    asked = deletes.join(born, "visitor_id", "left").join(visited, "visitor_id", "left")
+    known = F.coalesce(F.col("born") < F.col("req_id"), F.lit(False))
+    first = asked.filter(known & F.col("visited").isNull()).groupBy("visitor_id").agg(F.min("req_id").alias("gone"))
+    first = cut_lineage(first)
+    asked = asked.join(first, "visitor_id", "left")
+    outcome = F.when(~known, "not found").when(F.col("visited"), "referenced").when(F.col("req_id") == F.col("gone"), "deleted").otherwise("not found")
+    deleted = asked.select("req_id", F.lit("delete").alias("request"), "visitor_id", outcome.alias("outcome"))
+
+    leaving = accepted(requests, "visitor", "POST /api/kafka/checkout").select("req_id", "received_at", "visitor_id")
+    leaving = leaving.join(born, "visitor_id", "left").join(first, "visitor_id", "left")
+    there = known & (F.col("gone").isNull() | (F.col("req_id") < F.col("gone")))
+    leaving = cut_lineage(leaving.select("req_id", "received_at", "visitor_id", there.alias("there")))
+    turn = keyed_row_index(leaving.filter("there"), ["visitor_id"], "req_id", "k")
+    still_open = visits.filter("check_out IS NULL").select(F.col("id").alias("closes"), "visitor_id").join(turn.select("visitor_id").distinct(), "visitor_id", "left_semi")
+    closing = cut_lineage(turn.join(keyed_row_index(still_open, ["visitor_id"], "closes", "k"), ["visitor_id", "k"]).select("req_id", "closes", F.col("received_at").alias("closed_at")))
+    outcome = F.when(~F.col("there"), "Visitor not found").when(F.col("closes").isNull(), "No active visit found for this visitor").otherwise("closed")
+    left = leaving.join(closing, "req_id", "left").select("req_id", F.lit("check out").alias("request"), "visitor_id", outcome.alias("outcome"))
+
+    final_visits = visits.join(closing, F.col("id") == F.col("closes"), "left").select(
+        *[F.coalesce("closed_at", "check_out").alias(c) if c == "check_out" else F.col(c) for c in VISIT_COLUMNS]
+    )
+    final_visitors = visitors.unionByName(new_visitors).join(first.select(F.col("visitor_id").alias("id")), "id", "left_anti").select(*VISITOR_COLUMNS)
+    came = registered.select("req_id", F.lit("register").alias("request"), "visitor_id", F.coalesce("error", F.lit("registered")).alias("outcome"))
+    return final_visits, final_visitors, came.unionByName(left).unionByName(deleted)
+
+
+def visitor_desk_replay(spark: SparkSession, base: str) -> DataFrame:
+    """The visit log after all registrations, check-outs and deletions in log order."""
+    t = Tables(spark, base)
+    return replay_desk(t.visitors, t.visit_logs, t.employees, t.api_requests)[0]
+
+
+def publish_desk_replay(spark: SparkSession, base: str, root: str) -> int:
+    """Write the visitors, the visit log and each request's outcome after the log as one version.
+
+    A version notes the last request it holds and the highest ids given out. The next run goes on from there with the requests
+    behind it, so it may follow a stop or a longer log.
+    """
+    t = Tables(spark, base)
+    visitors, visits, requests, tops, meta = t.visitors, t.visit_logs, t.api_requests, None, {}
+    if latest_version(spark, root) is not None:
+        meta = snapshot_meta(spark, root)
+        visitors, visits = read_snapshot(spark, root, "visitors"), read_snapshot(spark, root, "visit_logs")
+        requests = requests.filter(F.col("req_id") > meta["last_req_id"])
+        tops = spark.createDataFrame([(meta["visitor_id"], meta["visit_id"])], "visitor_id bigint, visit_id bigint")
+    final_visits, final_visitors, outcomes = replay_desk(visitors, visits, t.employees, requests, tops)
+    registered = outcomes.filter("request = 'register'").agg(F.max("visitor_id")).first()[0]
+    highest = {
+        "last_req_id": requests.agg(F.max("req_id")).first()[0],
+        "visitor_id": registered or meta.get("visitor_id") or visitors.agg(F.max("id")).first()[0],
+        "visit_id": final_visits.agg(F.max("id")).first()[0],  # visits are never deleted
+    }
+    meta |= {k: int(v) for k, v in highest.items() if v is not None}
+    return publish_snapshots(root, {"visitors": final_visitors, "visit_logs": final_visits, "outcomes": outcomes}, {"last_req_id": -1, "visitor_id": 0, "visit_id": 0} | meta)
+
+
 def visit_history(spark: SparkSession, base: str) -> DataFrame:
     """All visits of the visitors named by history requests, once per request."""
     t = Tables(spark, base)
@@ -275,7 +360,7 @@ def peak_headcounts(visit_logs: DataFrame) -> DataFrame:
     days = visit_logs.filter("check_out IS NULL OR check_out > check_in").select(F.to_date("check_in").cast("timestamp_ntz").alias("at")).distinct()
     moves = moves.unionByName(days.select("at", F.lit(0).cast("bigint").alias("change"), F.lit(True).alias("comes")))
     moves = moves.groupBy("at").agg(F.sum("change").alias("change"), F.max("comes").alias("comes"))
-    present = keyed_prefix_sum(moves, [], "at", "change", "present")
+    present = keyed_prefix_sum(moves, [], "at", "change", "present", block=HOUR)
     by_day = present.groupBy(F.to_date("at").alias("day")).agg(F.min(F.struct((-F.col("present")).alias("fewer"), "at")).alias("peak"), F.max("comes").alias("comes"))
     return by_day.filter("comes").select("day", (-F.col("peak.fewer")).alias("peak"), F.col("peak.at").alias("peak_at"))
 

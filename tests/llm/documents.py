@@ -35,4 +35,4 @@ def odd_texts(seed: int = 1) -> list[str | None]:
         None, "", " \t\n\x0b ", "word", "Word", "two  words", base, base, near, base.upper(),
         prose(rng, 40) + " " + passage, passage + "\n" + prose(rng, 30), prose(rng, 25) + passage + prose(rng, 9),
         "again " * 300, "é" * 900, "a b " * 10, prose(rng, 5000), prose(rng, 80, "de"), "x y z", "same line\nsame line\n\nsame line",
-    ]
+    ]

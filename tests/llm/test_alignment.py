@@ -62,7 +62,7 @@ TEXTS = [
     *[t for t in odd_texts() if t is None or len(t) < 4000],
     "Don't unbelievable tokenization, re-tokenized 1234567 x  y\n\n\tz",
     "naïve façade 漢字かな 🙂🙂 ▁ mark", "漢字かな交じり文 🙂🙂", "a<|endoftext|>b <s> </s> <0x41>", " leading and trailing  ", "ﬁ ligature", "\x00\x01",
-]
+]
 
 
 def test_equals_a_loop_over_all_pairs(spark, files):

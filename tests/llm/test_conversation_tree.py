@@ -63,7 +63,7 @@ def test_odd_turns(spark):
         (1, None, "user", "first"), (1, 0, None, "x y"), (1, 0, "user", None), (1, 9000, "user", "far"), (1, -3, "user", "before"),
         (2, None, "user", "first"), (2, -3, "user", "before"), (2, 0, "", "x y"), (2, 0, "", "x y"),
         (3, 1, "ab", "c"), (4, 1, "a", "bc"), (5, 1, "", ""), (6, 1, None, None),
-    ]
+    ]
     assert tree(spark, [*rows, (None, 0, "user", "whose?")], members=[1, 7, 8, 8, None]) == by_prefixes(rows, members=[1, 7, 8])
 
 

@@ -1,10 +1,7 @@
-"""Per-row cleansing transforms applied to whole columns: unit conversion and
-property maps."""
+"""Unit conversion of whole columns."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,20 +17,3 @@ def convert_temperature(value: Column, scale: Column) -> Column:
 def convert_readings(readings: DataFrame, value: str = "value", scale: str = "scale") -> DataFrame:
     """Readings with ``converted``: each value in the other temperature scale."""
     return readings.withColumn("converted", convert_temperature(F.col(value), F.col(scale)))
-
-
-def patch_properties(
-    df: DataFrame, column: str, puts: Mapping[str, str], removes: Sequence[str], read_key: str, default: str
-) -> DataFrame:
-    """Put keys (overwriting), remove keys, then read one key with a default.
-
-    map_concat raises on duplicate keys, so keys being put are filtered out of
-    the old map first.
-    """
-    drop = list(puts) + list(removes)
-    kept = F.map_filter(F.col(column), lambda k, v: ~k.isin(*drop)) if drop else F.col(column)
-    if puts:
-        added = F.create_map(*[x for k, v in puts.items() for x in (F.lit(k), F.lit(v))])
-        kept = F.map_concat(kept, added)
-    out = df.withColumn(column, kept)
-    return out.withColumn("value", F.coalesce(F.try_element_at(F.col(column), F.lit(read_key)), F.lit(default)))

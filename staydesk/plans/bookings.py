@@ -185,6 +185,11 @@ def replace_bookings(spark: SparkSession, base: str) -> DataFrame:
     return apply_replaces(t.bookings, t.api_requests)
 
 
+def publish_replaces(spark: SparkSession, base: str, root: str) -> int:
+    """Write the bookings after all replace requests as the next version."""
+    return publish_snapshots(root, {"bookings": replace_bookings(spark, base)})
+
+
 def replace_outcomes(spark: SparkSession, base: str) -> DataFrame:
     """Each replace request with whether its booking id exists."""
     t = Tables(spark, base)

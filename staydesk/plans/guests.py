@@ -96,6 +96,21 @@ def guests_after_deletes(spark: SparkSession, base: str) -> DataFrame:
     return t.guests.join(gone, "id", "left_anti")
 
 
+def publish_created_guests(spark: SparkSession, base: str, root: str) -> int:
+    """Write the guests with those that create requests add as the next version."""
+    return publish_snapshots(root, {"guests": create_guests(spark, base)})
+
+
+def publish_updated_guests(spark: SparkSession, base: str, root: str) -> int:
+    """Write the guests with their latest names and phones as the next version."""
+    return publish_snapshots(root, {"guests": update_guests(spark, base)})
+
+
+def publish_guest_deletions(spark: SparkSession, base: str, root: str) -> int:
+    """Write the guests that delete requests leave as the next version."""
+    return publish_snapshots(root, {"guests": guests_after_deletes(spark, base)})
+
+
 def _replay_pass(guests: DataFrame, bookings: DataFrame, creates: DataFrame, updates: DataFrame, deletes: DataFrame):
     """Apply the log assuming ids are max + rank. Returns (final guests, first req_id
     where that assumption breaks or None)."""

@@ -14,6 +14,7 @@ from staydesk.functions.stays import MONEY, nights, with_stay_amounts
 from staydesk.operators.intervals import explode_nights, night_dates, overlapping_pairs
 from staydesk.operators.prefix import keyed_prefix_sums, keyed_row_index
 from staydesk.session import publish_snapshots
+from staydesk.sources.topics import append_new
 from staydesk.sources.tables import Tables
 
 
@@ -220,24 +221,21 @@ def room_night_grid(spark: SparkSession, base: str, start: str | None = None, st
     """Every room crossed with every night in [start, stop), marked occupied or free.
 
     Without dates the range is the whole booking history (first check-in date to
-    last check-out date). The nights table is bounded by the date range, not by
-    the data volume, so it is the broadcast side of the grid.
+    last check-out date). Stays are cut to the range before their nights are listed, so one that
+    never ends costs no more than the range.
     """
     t = Tables(spark, base)
-    b = t.bookings.select("room_id", "check_in", "check_out")
+    b = t.bookings.select("room_id", F.to_date("check_in").alias("from"), F.to_date("check_out").alias("to"))
+    given = [F.lit(x).cast("date") for x in (start, stop)]
     if start is None or stop is None:
-        span = b.agg(F.min(F.to_date("check_in")).alias("lo"), F.max(F.to_date("check_out")).alias("hi"))
-        lo = F.col("lo") if start is None else F.to_date(F.lit(start))
-        hi = F.col("hi") if stop is None else F.to_date(F.lit(stop))
-        days = span.select(F.explode(night_dates(lo, hi)).alias("night"))
+        span = b.agg(F.coalesce(given[0], F.min("from")).alias("lo"), F.coalesce(given[1], F.max("to")).alias("hi"))
     else:
-        days = spark.range(1).select(F.explode(night_dates(F.to_date(F.lit(start)), F.to_date(F.lit(stop)))).alias("night"))
-    occ = explode_nights(b).select("room_id", "night").join(F.broadcast(days), "night", "left_semi").distinct()
-    grid = t.rooms.select(F.col("id").alias("room_id")).crossJoin(F.broadcast(days))
-    o = occ.select("room_id", "night", F.lit(True).alias("occupied"))
-    return grid.join(o, ["room_id", "night"], "left").select(
-        "room_id", "night", F.coalesce("occupied", F.lit(False)).alias("occupied")
-    )
+        span = spark.range(1).select(given[0].alias("lo"), given[1].alias("hi"))
+    span = F.broadcast(span)  # one row
+    nights_of = lambda df, lo, hi: df.crossJoin(span).select("room_id", F.explode(night_dates(lo, hi)).alias("night"))
+    occupied = nights_of(b, F.greatest("from", "lo"), F.least("to", "hi")).distinct().withColumn("occupied", F.lit(True))
+    grid = nights_of(t.rooms.select(F.col("id").alias("room_id")), F.col("lo"), F.col("hi"))
+    return grid.join(occupied, ["room_id", "night"], "left").select("room_id", "night", F.coalesce("occupied", F.lit(False)).alias("occupied"))
 
 
 def overlapping_bookings(spark: SparkSession, base: str) -> DataFrame:
@@ -418,3 +416,14 @@ def stay_receipts(spark: SparkSession, base: str, template: str = RECEIPT) -> Da
     amount = (F.col("nights") * F.col("price_per_night")).cast("decimal(38,2)")
     values = {"full_name": F.col("full_name"), "room_number": F.col("room_number"), "nights": F.col("nights"), "amount": amount}
     return j.select(F.col("id").alias("booking_id"), F.col("email").alias("recipient"), render_template(template, values).alias("body"))
+
+
+def append_receipts(spark: SparkSession, base: str, folder: str, template: str = RECEIPT) -> None:
+    """Append the receipts to a folder of the outbox; a stay whose receipt is there already gets no second one."""
+    r = stay_receipts(spark, base, template)
+    none = lambda kind: F.lit(None).cast(kind)
+    rows = r.select(
+        F.lit("receipts").alias("source"), none("int").alias("partition"), F.col("booking_id").alias("offset"), none("timestamp_ntz").alias("tick"),
+        none("string").alias("guest_id"), F.lit("receipt").alias("kind"), "recipient", F.lit("Your receipt").alias("subject"), "body",
+    )
+    append_new(rows, folder, ["offset"])

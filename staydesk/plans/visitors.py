@@ -106,6 +106,11 @@ def visitors_after_deletes(spark: SparkSession, base: str) -> DataFrame:
     return Tables(spark, base).visitors.join(gone, "id", "left_anti")
 
 
+def publish_visitor_deletions(spark: SparkSession, base: str, root: str) -> int:
+    """Write the visitors that delete requests leave as the next version."""
+    return publish_snapshots(root, {"visitors": visitors_after_deletes(spark, base)})
+
+
 def checkin_messages(requests: DataFrame, visitors: DataFrame, employees: DataFrame) -> DataFrame:
     """VISITOR_CHECK_IN payload per visitor check-in request, or the first failing lookup."""
     r = accepted(requests, "visitor", "POST /api/kafka/checkin").select("req_id", "received_at", "visitor_id")

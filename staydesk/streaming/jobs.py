@@ -137,8 +137,8 @@ def run_hourly_counts(spark: SparkSession, source_folder: str, out: str, checkpo
     _sink(counts, out, checkpoint, "hourly_counts").awaitTermination()
 
 
-def read_outbox(spark: SparkSession, events_path: str, digest_path: str) -> DataFrame:
-    """The outbox as one table: event messages and daily digests.
+def read_outbox(spark: SparkSession, events_path: str, digest_path: str, receipts_path: str | None = None) -> DataFrame:
+    """The outbox as one table: event messages, daily digests and, from their folder if given, receipts.
 
     The two are written by separate streaming queries (each keeps its own
     keyed state and checkpoint), into separate folders of the outbox.
@@ -148,7 +148,8 @@ def read_outbox(spark: SparkSession, events_path: str, digest_path: str) -> Data
         F.lit("digest").alias("source"), F.lit(None).cast("int").alias("partition"), F.lit(None).cast("bigint").alias("offset"),
         "tick", "guest_id", F.lit("menu").alias("kind"), "recipient", "subject", "body",
     )
-    return ev.unionByName(dg)
+    out = ev.unionByName(dg)
+    return out if receipts_path is None else out.unionByName(spark.read.parquet(receipts_path))
 
 
 def run_deduplicated_records(spark: SparkSession, source_folder: str, out: str, checkpoint: str,

@@ -118,7 +118,7 @@ def test_traffic_tables_reject_what_does_not_fit(spark, sf0001, scratch):
             {"violation_id": 3, "vehicle_id": 3, "signal_id": 6}, {"violation_id": 4}, {"violation_id": 5, "vehicle_id": 9},
             {"violation_id": 6, "violation_type": "y" * 51, "vehicle_id": 9},
         ],
-    )
+    )
     got = traffic.load_traffic_tables(spark, scratch, "office_of_the_test")
     assert bag(got.collect()) == bag([("vehicles", 3, 2, 1), ("traffic_signals", 3, 2, 1), ("violations", 6, 2, 4)])
     table = lambda name: spark.table(f"office_of_the_test.{name}")

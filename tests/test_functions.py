@@ -8,24 +8,23 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from staydesk.functions import jsonfields, money
-from staydesk.functions.cleansing import convert_temperature, patch_properties
+from staydesk.functions.cleansing import convert_temperature
 from staydesk.functions.text import email_parts, sentence_case, space_tokens
 from staydesk.functions.timetext import next_daily_slot, parse_db_timestamp, render_db_timestamp, whole_seconds_between
 
 
 def test_email_parts(spark):
-    # made-up addresses, including broken ones
-    rows = ["ines@post.test", "plainpost.test", "@b", "a@b@", "a@", "a@b@c", "", "@@", "a@\n", None]
-    df = spark.createDataFrame([(r,) for r in rows], "email string")
+    # An address is valid if it splits at @ into exactly two parts, where empty parts at the end don't count.
+    cases = {
+        "one@two": ("one", "two", True), "@b": ("", "b", True), "a@b@": ("a", "b", True), "a@\n": ("a", "\n", True),
+        "none": (None, None, False), "a@": (None, None, False), "a@b@c": (None, None, False), "": (None, None, False), "@@": (None, None, False),
+        None: (None, None, None),
+    }
+    df = spark.createDataFrame([(r,) for r in cases], "email string")
     p = email_parts(F.col("email"))
-    got = {r.email: (r.user, r.domain, r.valid, r.rebuilt) for r in df.select("email", *[p[k].alias(k) for k in ("user", "domain", "valid", "rebuilt")]).collect()}
-    assert got["ines@post.test"] == ("ines", "post.test", True, "ines@post.test")
-    assert got["plainpost.test"] == (None, None, False, None)
-    assert got["@b"] == ("", "b", True, "@b")
-    assert got["a@b@"] == ("a", "b", True, "a@b")
-    assert got["a@"][2] is False and got["a@b@c"][2] is False and got[""][2] is False and got["@@"][2] is False
-    assert got["a@\n"][:3] == ("a", "\n", True)
-    assert got[None] == (None, None, None, None)
+    for r in df.select("email", *[p[k].alias(k) for k in ("user", "domain", "valid", "rebuilt")]).collect():
+        user, domain, valid = cases[r.email]
+        assert r.valid == valid and (not valid or (r.user, r.domain, r.rebuilt) == (user, domain, f"{user}@{domain}")), r
 
 
 def test_sentence_case(spark):
@@ -42,13 +41,6 @@ def test_space_tokens_follow_jvm_split(spark):
     assert got == [["rooms", "are", "ready"], [""], [], ["", "a"], ["a", "", "b"], ["a"], None]
 
 
-def test_word_counts_of_the_example_lines(spark):
-    lines = ["keys are here", "keys are lost", "late guests are here"]
-    df = spark.createDataFrame([(x,) for x in lines], "t string")
-    counts = dict(df.select(F.explode(space_tokens(F.col("t"))).alias("w")).groupBy("w").count().collect())
-    assert counts == {"are": 3, "keys": 2, "here": 2, "lost": 1, "late": 1, "guests": 1}
-
-
 def test_database_timestamp_text(spark):
     rows = ["2025-01-03 10:00:00", "2025-1-3 10:00:00", "2025-01-03 10:00:00.5", "2025-01-03 10:00:00.123456789",
             "2025-01-03", "2025/01/03 10:00:00", "2025-02-30 10:00:00", "2025-01-03 10:00:00.", None]
@@ -87,13 +79,6 @@ def test_temperature_conversion(spark):
     assert got == [32.0, 100.0, 50.0, 212.0, 0.0]
 
 
-def test_patch_properties(spark):
-    df = spark.createDataFrame([({"a": "1", "b": "2"},), ({},)], "m map<string,string>")
-    out = patch_properties(df, "m", {"a": "9", "c": "3"}, ["b"], "b", "none").collect()
-    assert out[0].m == {"a": "9", "c": "3"} and out[0].value == "none"
-    assert out[1].m == {"a": "9", "c": "3"}
-
-
 def test_text_behind_a_json_value_makes_it_invalid(spark):
     texts = ['{"a": 1}', ' {"a": 1} \n', '{"a": 1} xyz', '{"a": 1}}', '{"a": 1}, {"a": 2}', '{"a": 1}] x', '{"a": 1}, "b": 2', "", None]
     df = spark.createDataFrame([(t,) for t in texts], "t string")

@@ -5,13 +5,14 @@ the sum over all ways to cut it into pieces, which a forward pass over the word
 text's is the product over its words. No piece crosses white space, so this equals the sum over all segmentations of the
 whole text, and each distinct word is scored only once.
 
+Where a language writes no spaces, such a word is a whole sentence; it is summed over just the same.
+
 The piece probabilities are fitted by expectation maximisation on all words of a bounded sample, in which rare
 languages have a larger share of their documents. Tasks count the expected uses of pieces, so the words are never gathered in one place.
 """
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -28,14 +29,12 @@ SAMPLE_ROWS = 6000  # about as many labelled documents are used to fit
 LANGUAGE_ROWS = 1500  # but of each language at least so many, or all it has
 TASK_WORDS = 20_000  # distinct words that one task fits
 ROUNDS = 3
-PART = 48  # longer words are scored in parts of so many characters
+PART = 48  # words longer than so many characters are scored one by one, and fitted in parts of that length
 MARK = "▁"  # begins a word in the vocabulary
 STRAY = 1e-9  # probability of a character that no piece covers
 WORDS_KEPT = 300_000  # distinct words whose scores a worker remembers
 JUDGED_WORDS = 16  # a score is that of a text of at most so many words
 
-_LETTER = re.compile(r"[^\W\d_]")
-
 
 def read_pieces(model_file: str) -> list[str]:
     """The text pieces of a sentencepiece vocabulary, without control and byte pieces."""
@@ -95,6 +94,31 @@ class Lattice:
         return uses
 
 
+def long_scores(word: str, pieces: ahocorasick.Automaton, longest: int, chances: np.ndarray) -> np.ndarray:
+    """What ``Lattice.scores`` gives, for one word of any length: probabilities are scaled up on the way, or they would vanish.
+
+    longest: the length of the longest piece.
+    """
+    alpha, scale = np.zeros((len(word) + 1, chances.shape[1])), np.zeros(chances.shape[1])
+    alpha[0], done = 1, 0
+
+    def reach(end: int) -> None:
+        """Let each position up to end also be reached by a stray character."""
+        nonlocal scale, done
+        for e in range(done + 1, end + 1):
+            alpha[e] += alpha[e - 1] * chances[-1]
+            if (e - 1) % 16 == 0:
+                scale = scale + np.log(alpha[e - 1])
+                alpha[max(0, e - longest) : e + 1] /= alpha[e - 1].copy()
+        done = end
+
+    for last, (i, size) in pieces.iter(word):
+        reach(last)
+        alpha[last + 1] += alpha[last + 1 - size] * chances[i]
+    reach(len(word))
+    return np.log(alpha[-1]) + scale
+
+
 def split_words(text: str) -> list[str]:
     """Words of a text in lower case, each with its mark; long ones come in parts."""
     words = text.lower().split()
@@ -132,13 +156,19 @@ class LanguageModel:
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """(language, score) of each text."""
-        texts = [t if t and _LETTER.search(t) else None for t in texts]
+        texts = [t if t and any(map(str.isalpha, t)) else None for t in texts]
         if not self.languages:
             return [(UNKNOWN, 0.0)] * len(texts)
-        words = [split_words(t) if t else [] for t in texts]
+        words = [t.lower().split() if t else [] for t in texts]
         if len(self._rows) > WORDS_KEPT:
             self._rows, self._scores = {}, self._scores[:0]
-        fresh = list({w for own in words for w in own if w not in self._rows})
+        fresh = {w for own in words for w in own if w not in self._rows}
+        endless = [w for w in fresh if len(w) > PART]
+        if endless:
+            longest = max(map(len, self.pieces), default=1)
+            self._rows.update(zip(endless, range(len(self._scores), len(self._scores) + len(endless)), strict=True))
+            self._scores = np.concatenate([self._scores, [long_scores(MARK + w, self.automaton, longest, self.chances) for w in endless]])
+        fresh = list(fresh.difference(endless))
         for i in range(0, len(fresh), 20_000):
             some = sorted(fresh[i : i + 20_000], key=len)
             for group in (some[: len(some) * 3 // 4], some[len(some) * 3 // 4 :]):
@@ -151,7 +181,8 @@ class LanguageModel:
                 out.append((UNKNOWN, 0.0))
                 continue
             total = self._scores[np.fromiter(map(self._rows.__getitem__, own), np.int64, len(own))].sum(axis=0)
-            total = total * min(1.0, JUDGED_WORDS / len(own)) + np.log(self.shares) / len(own)
+            size = sum(-(-len(w) // PART) for w in own)  # a long word weighs as several
+            total = total * min(1.0, JUDGED_WORDS / size) + np.log(self.shares) / size
             best = int(np.argmax(total))
             out.append((self.languages[best], float(1 / np.exp(total - total[best]).sum())))
         return out

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staydesk.llm import alignment, contamination, fingerprints, language_model, languages, near_duplicates, packing, pieces, quality_rules, repeated_bytes, repeated_words
+from staydesk.llm.slices import slice_count
 
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -30,13 +31,15 @@ def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def repeated_bytes_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's bytes after strings of 400 bytes that repeat are removed, as a digest."""
-    cut = repeated_bytes.remove_repeats(_documents(spark, sf_dir), _partitions(spark))
+    docs = _documents(spark, sf_dir)
+    cut = repeated_bytes.remove_repeats(docs, slice_count(docs))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
 def repeated_words_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's words after windows of 20 words that occur earlier are removed, as a digest."""
-    cut = repeated_words.remove_repeats(_documents(spark, sf_dir), _partitions(spark))
+    docs = _documents(spark, sf_dir)
+    cut = repeated_words.remove_repeats(docs, slice_count(docs))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(repeated_words.single_spaced("text").cast("binary"), 256).alias("kept_sha256"))
 
 

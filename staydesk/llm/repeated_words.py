@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from staydesk.llm.slices import ASK, PASS, answer, doc_rows, in_slices, pack, unpack
 from staydesk.llm.words import Words, text_slices, windows, words_of
@@ -107,9 +108,9 @@ def remove_repeats(docs: DataFrame, slices: int, carry: Sequence[str] = ()) -> D
     carry: columns of docs to return in the struct rest; without any, it is left out.
     """
     dealt = in_slices(docs, slices, carry)
-    schema = "doc_id long, n_words long, n_removed long, text string"
+    schema = StructType([StructField("doc_id", LongType()), StructField("n_words", LongType()), StructField("n_removed", LongType()), StructField("text", StringType())])
     if carry:
-        schema += f", rest {dealt.schema['rest'].dataType.simpleString()}"
+        schema.add(dealt.schema["rest"])
 
     def ask_anchors(key: tuple, group: pa.Table) -> pa.Table:
         _, keys = _Slice.of(group).anchors()

@@ -19,17 +19,24 @@ from pyspark.sql import functions as F
 
 ASK = "bin int, slice int, kind int, keys binary"
 REPLY = "slice int, bin int, kind int, found binary"
+SLICE_TEXT = 1 << 28  # one task holds a slice in memory
 PASS = -1  # kind of a row that a bin hands back as it is
 
 
+def slice_count(docs: DataFrame) -> int:
+    """How many slices docs make: as many as a shuffle has partitions, and more where a slice would hold over SLICE_TEXT bytes of text."""
+    n_bytes = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
+    return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-n_bytes // SLICE_TEXT))
+
+
 def in_slices(docs: DataFrame, slices: int, carry: Sequence[str] = ()) -> DataFrame:
     """(slice, place, doc_id, text, rest) with about equal numbers of documents per slice, in order of doc_id.
 
     A null doc_id comes first (place is then the smallest long); a null text is empty. rest is a struct of
-    the columns to carry along; without any, it is left out.
+    the columns to carry along; without any, it is left out. Columns may have any name.
     """
     place = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
-    rows = docs.select(place.alias("place"), F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), *([F.struct(*carry).alias("rest")] if carry else []))
+    rows = docs.select(place.alias("place"), F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), *([F.struct(*[F.col(f"`{c}`") for c in carry]).alias("rest")] if carry else []))
     steps = [i / slices for i in range(1, slices)] or [0.5]
     found = rows.agg(F.percentile_approx("place", steps, 100 * slices)).first()[0]
     bounds = np.array(sorted(set(found or [])), np.int64)

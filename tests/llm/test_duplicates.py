@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from staydesk.llm import near_duplicates, repeated_bytes, repeated_words
 from tests.llm.documents import WORD, odd_texts, prose, table
@@ -113,6 +114,21 @@ def test_repeated_words_keep_white_space_and_other_columns(spark):
     assert [r["rest"]["source"] for r in cut] == ["a"] * 3
 
 
+def test_columns_of_any_name_come_along(spark):
+    docs = table(spark, [(1, "one two"), (2, None)]).withColumn("my-col", F.lit(3)).withColumn("a.b", F.lit("x")).withColumn("rest", F.lit(1.5))
+    got = repeated_words.remove_repeats(docs, 2, ["my-col", "a.b", "rest"]).select("rest.*")
+    assert got.columns == ["my-col", "a.b", "rest"] and {tuple(r) for r in got.collect()} == {(3, "x", 1.5)}
+
+
+def test_every_planted_passage_of_400_bytes_is_cut(spark):
+    rng = random.Random(12)
+    planted = [p for p in (prose(rng, 150)[:n] for n in (399, 400, 401, 450, 900)) for _ in range(3)]
+    # A sign of its own on both sides keeps a document's passage from going on as another's does.
+    docs = [(i, f"{prose(rng, 60)}{chr(33 + i)}{p}{chr(33 + i)}{prose(rng, 60)}") for i, p in enumerate(planted)]
+    got = {r["doc_id"]: r["n_removed"] for r in repeated_bytes.remove_repeats(table(spark, docs), 3).collect()}
+    assert got == {i: len(p) if len(p) >= 400 else 0 for i, p in enumerate(planted)}
+
+
 def bytes_by_count(rows):
     """What is left of each text's bytes after strings of 400 that start twice are removed."""
     count = Counter(t[i : i + 400] for _, t in rows for i in range(len(t) - 399))

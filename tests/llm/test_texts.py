@@ -307,3 +307,18 @@ def test_empty_tables(spark):
     assert pieces.encode(none, PIECES).count() == 0
     assert language_model.classify(none, none, BYTE_BPE).count() == 0
     assert quality_rules.judge(none, quality_rules.references(none)).count() == 0
+
+
+def test_long_words_are_summed_like_short_ones():
+    parts = ["a", "b", "ab", "ba", "aba", "bbbb"]
+    automaton, chances = languages._automaton(parts), np.random.default_rng(3).uniform(0.01, 0.3, (7, 2))
+    word = "abacabbbbabab" * 12
+    want = languages.Lattice([word], automaton, 6).scores(chances)[0]
+    assert languages.long_scores(word, automaton, 4, chances) == pytest.approx(want)
+    endless = languages.long_scores(word * 60, automaton, 4, chances)
+    assert np.isfinite(endless).all() and endless == pytest.approx(60 * want, rel=0.01)
+
+
+def test_numbers_and_marks_are_no_letters():
+    model = languages.LanguageModel(["en"], np.ones(1), ["a"], np.full((2, 1), 0.1))
+    assert [lang for lang, _ in model.predict(["½ ² ①", "½ a", "Ⅷ", "的", "12 _"])] == ["und", "en", "und", "en", "und"]

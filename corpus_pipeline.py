@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staydesk.llm import languages, near_duplicates, packing, quality_rules, repeated_words
+from staydesk.llm.slices import slice_count
 from staydesk.session import checkpoint_dir
 
 MIN_LANGUAGE_SCORE = 0.5
@@ -47,8 +48,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that occur earlier; n_chars follows the text, and documents that are left without a word go."""
-    slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cut = repeated_words.remove_repeats(docs, slices, [c for c in docs.columns if c != "text"])
+    cut = repeated_words.remove_repeats(docs, slice_count(docs), [c for c in docs.columns if c != "text"])
     left = cut.where("n_removed = 0 OR n_removed < n_words")
     own = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return left.select(*[own[c].alias(c) if c in own else F.col(f"rest.`{c}`") for c in docs.columns])

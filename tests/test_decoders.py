@@ -105,7 +105,7 @@ def test_checkin_payloads_round_trip(spark, sf001):
             exp.append((d["req_id"], b["id"], payload, None))
     got = [(r.req_id, r.booking_id, json.loads(r.payload) if r.payload else None, r.error)
            for r in bookings.hotel_checkin_events(spark, sf001).collect()]
-    key = lambda x: x[0]
+    key = lambda x: x[0]
     assert sorted(got, key=key) == sorted(exp, key=key)
     for r in bookings.hotel_checkin_events(spark, sf001).filter("payload is not null").limit(50).collect():
         assert r.payload == json.dumps(json.loads(r.payload), separators=(",", ":"), ensure_ascii=False)

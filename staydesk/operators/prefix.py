@@ -2,12 +2,15 @@
 
 A window partitioned only by the key sends every row of a key to one task, and
 one guest or one room may hold a large share of all rows. Here the range of the
-order column is cut into at most ``MAX_BLOCKS`` equal blocks: rows are scanned
+order column is cut into at most ``MAX_BLOCKS`` blocks: rows are scanned
 inside (key, block), and the totals of earlier blocks of the same key are
 added afterwards. A key therefore never has more than MAX_BLOCKS block rows to
 scan, and a (key, block) partition holds only the key's rows of one slice of
-the range, so a key with a third of all rows is spread over many tasks. The
-range comes from a one-row min/max aggregate that is broadcast to the rows.
+the range, so a key with a third of all rows is spread over many tasks.
+
+The cuts come from a quantile sketch, a one-row aggregate that is broadcast to the
+rows. ``STRETCHES`` stretches hold about equally many rows each, however unevenly the values lie,
+and each is cut further into blocks of equal width.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_BLOCKS = 1 << 16
+STRETCHES = 1 << 9  # a power of two
 
 
 def _order_number(df: DataFrame, order: str) -> Column:
@@ -29,15 +33,23 @@ def _order_number(df: DataFrame, order: str) -> Column:
 
 def _with_block(df: DataFrame, order: str, out: str, block: int | None) -> DataFrame:
     """Add the block number of each row: fixed-width ranges when ``block`` is
-    given, else the order column's range cut into at most MAX_BLOCKS blocks."""
+    given, else blocks that hold at most about one row in STRETCHES, unless
+    more rows share one value. A null order value has a null block."""
     x = _order_number(df, order)
     if block is not None:
         return df.withColumn(out, F.floor(x / F.lit(block)))
-    stats = df.agg(F.min(x).alias("_blk_lo"), F.max(x).alias("_blk_hi"))  # one row
-    d = df.crossJoin(F.broadcast(stats))
-    width = (F.col("_blk_hi") - F.col("_blk_lo") + F.lit(1)).cast("double") / F.lit(float(MAX_BLOCKS))
-    blk = F.floor((x - F.col("_blk_lo")).cast("double") / F.greatest(width, F.lit(1.0)))
-    return d.withColumn(out, blk).drop("_blk_lo", "_blk_hi")
+    shares = [i / STRETCHES for i in range(STRETCHES + 1)]
+    cuts = df.agg(F.percentile_approx(x, shares, 10 * STRETCHES).alias("_blk_cuts"))  # one row
+    d = df.crossJoin(F.broadcast(cuts))
+    cut = lambda i: F.get(F.col("_blk_cuts"), i)
+    halves = F.array(*[F.lit(1 << i) for i in reversed(range(STRETCHES.bit_length() - 1))])
+    stretch = F.aggregate(halves, F.lit(0), lambda i, step: F.when(cut(i + step) <= x, i + step).otherwise(i))
+    d = d.withColumn("_blk_at", stretch)
+    low, high = (cut(F.col("_blk_at") + i).cast("double") for i in (0, 1))
+    per_stretch = MAX_BLOCKS // STRETCHES
+    part = F.floor((x.cast("double") - low) / F.greatest(high - low, F.lit(1.0)) * per_stretch)
+    inside = F.when(part < 0, 0).when(part >= per_stretch, per_stretch - 1).otherwise(part)
+    return d.withColumn(out, F.col("_blk_at") * per_stretch + inside).drop("_blk_cuts", "_blk_at")
 
 
 def keyed_prefix_sums(

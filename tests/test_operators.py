@@ -11,7 +11,7 @@ import pytest
 from staydesk.operators.components import connected_components, contract, edge_components
 from staydesk.operators.intervals import overlapping_pairs
 from staydesk.operators.keyed import with_new_ids
-from staydesk.operators.prefix import keyed_last_before, keyed_prefix_sum, keyed_row_index
+from staydesk.operators.prefix import STRETCHES, _with_block, keyed_last_before, keyed_prefix_sum, keyed_row_index
 from staydesk.operators.sketches import heavy_hitters
 
 
@@ -39,6 +39,15 @@ def test_prefix_sums_equal_plain_scan(spark, block):
             assert res[i] == (run, tot, pos)
 
 
+def test_far_off_values_leave_blocks_evenly_filled(spark):
+    ids = [*range(20_000), -(1 << 62), 1 << 62]
+    df = spark.createDataFrame([(i,) for i in ids], "id bigint")
+    sizes = [r["count"] for r in _with_block(df, "id", "block", None).groupBy("block").count().collect()]
+    assert sum(sizes) == len(ids) and max(sizes) <= 2 * len(ids) / STRETCHES
+    got = {r.id: r.pos for r in keyed_row_index(df, [], "id", "pos").collect()}
+    assert got == {i: pos for pos, i in enumerate(sorted(ids))}
+
+
 def test_last_before_with_small_blocks(spark):
     rnd = random.Random(2)
     rows = [(i, rnd.randrange(3), rnd.random() < 0.3, rnd.randrange(100)) for i in rnd.sample(range(3000), 300)]

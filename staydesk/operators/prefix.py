@@ -183,3 +183,21 @@ def keyed_last_before(
     got = F.coalesce(F.col("_lb_local"), F.col("_lb_prev"))
     j = j.select(*df.columns, *[got[v].alias(f"{prefix}{v}") for v in values], got["_o"].alias(f"{prefix}{order}"))
     return j
+
+
+def keyed_running_max(
+    df: DataFrame, keys: Sequence[str], order: str, value: Column, out: str, *, ties: Sequence[str] = (), block: int | None = None
+) -> DataFrame:
+    """Add ``out``: the greatest ``value`` (null ones aside) of the key's rows up to each row, in (order, *ties) order.
+
+    value may be a struct, to carry columns of the row that holds the maximum. Same blocking as keyed_prefix_sum.
+    """
+    blk = "_rm_block"
+    d = _with_block(df, order, blk, block).withColumn("_rm_value", value)
+    w = Window.partitionBy(*keys, blk).orderBy(order, *ties).rowsBetween(Window.unboundedPreceding, 0)
+    d = d.withColumn("_rm_local", F.max("_rm_value").over(w))
+    tops = d.groupBy(*keys, blk).agg(F.max("_rm_value").alias("_rm_top"))
+    before = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
+    o = tops.select(*[F.col(c).alias(f"_o_{c}") for c in [*keys, blk]], F.max("_rm_top").over(before).alias("_rm_before"))
+    j = d.join(o, [d[c].eqNullSafe(o[f"_o_{c}"]) for c in [*keys, blk]], "left")
+    return j.select(*df.columns, F.greatest("_rm_local", "_rm_before").alias(out))

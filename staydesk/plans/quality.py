@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from staydesk.functions.text import email_is_broken, email_parts, normalized_email, phone_digits
 from staydesk.operators.components import connected_components
+from staydesk.operators.keyed import patch_by_key
+from staydesk.session import cut_lineage, publish_snapshots
 from staydesk.sources.tables import Tables
 
 # (child table, foreign key column, parent table, parent key) as the databases declare them.
@@ -127,18 +129,60 @@ def duplicate_guests(spark: SparkSession, base: str) -> DataFrame:
     return d.filter(F.col("guests") >= 2)
 
 
-def guest_identity_clusters(spark: SparkSession, base: str) -> DataFrame:
-    """Guests linked by a shared normalised email or phone digits, grouped transitively.
+def same_persons(guests: DataFrame, blank_emails: bool = True) -> DataFrame:
+    """(id, component) of each guest: those linked by a shared normalised email or phone digits, transitively, have one component.
 
     Guests sharing a key are linked to the key's smallest guest id (a star,
     not all pairs), so a key held by many guests adds one edge per guest.
+    blank_emails: do emails of white space only link guests, too?
     """
-    g = Tables(spark, base).guests
-    keys = g.select("id", F.concat(F.lit("e:"), normalized_email(F.col("email"))).alias("k")).unionByName(
-        g.select("id", F.concat(F.lit("p:"), phone_digits(F.col("phone"))).alias("k"))
+    email = normalized_email(F.col("email"))
+    keys = guests.select("id", F.concat(F.lit("e:"), email if blank_emails else F.when(email != "", email)).alias("k")).unionByName(
+        guests.select("id", F.concat(F.lit("p:"), phone_digits(F.col("phone"))).alias("k"))
     ).filter(F.col("k").isNotNull())
     hub = keys.groupBy("k").agg(F.min("id").alias("hub"))
     edges = keys.join(hub, "k").select(F.col("id").alias("src"), F.col("hub").alias("dst")).filter(F.col("src") != F.col("dst"))
-    cc = connected_components(g.select("id"), edges)
+    return connected_components(guests.select("id"), edges)
+
+
+def guest_identity_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """Guests linked by a shared email or phone, with the size of their cluster."""
+    cc = same_persons(Tables(spark, base).guests)
     sizes = cc.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return cc.join(sizes, "component").select(F.col("id").alias("guest_id"), F.col("component").alias("cluster_id"), "size")
+
+
+def merged_guests(guests: DataFrame, bookings: DataFrame, persons: DataFrame) -> DataFrame:
+    """One row per person: the guests row of smallest id, with the number of the person's guests rows and bookings.
+
+    An address or id proof that this row lacks comes from the person's next row that has one.
+    persons: (id, component) as ``same_persons`` gives it.
+    """
+    stays = bookings.groupBy("guest_id").agg(F.count(F.lit(1)).alias("_stays"))
+    rows = guests.join(persons, "id").join(stays, F.col("id") == F.col("guest_id"), "left")
+    first = lambda c: F.min_by(c, F.when(F.col(c).isNotNull(), F.col("id")))
+    one = rows.groupBy("component").agg(
+        F.min_by(F.struct(*guests.columns), "id").alias("kept"),
+        first("address").alias("address"),
+        first("id_proof_path").alias("id_proof_path"),
+        F.count(F.lit(1)).alias("records"),
+        F.coalesce(F.sum("_stays"), F.lit(0)).alias("bookings"),
+    )
+    own = [F.col(c) if c in ("address", "id_proof_path") else F.col(f"kept.{c}") for c in guests.columns]
+    return one.select(*own, "records", "bookings")
+
+
+def merge_duplicate_guests(spark: SparkSession, base: str) -> DataFrame:
+    """Guests registered more than once, merged into one record each; a blank email is nobody's."""
+    t = Tables(spark, base)
+    return merged_guests(t.guests, t.bookings, same_persons(t.guests, blank_emails=False))
+
+
+def publish_merged_guests(spark: SparkSession, base: str, root: str) -> int:
+    """Write the next guests and bookings together, with the table ``merged_guests`` of each id that went and the one that replaces it."""
+    t = Tables(spark, base)
+    persons = cut_lineage(same_persons(t.guests, blank_emails=False))
+    gone = persons.filter("id != component").select("id", F.col("component").alias("kept_id"))
+    moved = patch_by_key(t.bookings, gone, "guest_id", "id", {"guest_id": "kept_id"})
+    kept = merged_guests(t.guests, t.bookings, persons).select(*t.guests.columns)
+    return publish_snapshots(root, {"guests": kept, "bookings": moved, "merged_guests": gone})

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staydesk.functions import jsonfields as J
 from staydesk.functions.jsonout import row_json
+from staydesk.functions.masking import masked
 from staydesk.functions.timetext import parse_db_timestamp, render_db_timestamp
 from staydesk.sources.requests import FIELD_COLUMNS, accepted, decode_requests, route_requests
 from staydesk.sources.tables import Tables
@@ -34,6 +37,31 @@ def write_parsed_requests(spark: SparkSession, base: str, out: str) -> None:
     ).parquet(f"{out}/rejected")
 
 
+# Fields that name no person; requests are still matched and checked by them.
+OPEN_FIELDS = frozenset({"guestId", "roomId", "bookingId", "visitorId", "hostEmployeeId", "departmentId", "checkIn", "checkOut", "status"})
+HIDDEN_FIELDS = frozenset({"password"})
+
+
+def masked_requests(requests: DataFrame, secret: bytes) -> DataFrame:
+    """The request log with masked bodies; one that isn't a JSON object becomes null."""
+    checked = J.materialize(requests, {"_object": F.when(J.is_object(J.parse(F.col("body"))), F.col("body"))})
+    body = masked(F.col("_object"), secret, OPEN_FIELDS, HIDDEN_FIELDS)
+    return checked.withColumn("body", body).select(*requests.columns)
+
+
+def mask_request_log(spark: SparkSession, base: str, secret: bytes | None = None) -> DataFrame:
+    """The request log for tests and sharing: nobody can be recognised, yet requests about the same person still match.
+
+    secret: with the same one, later logs get the same tokens; by default a new random one, which is kept nowhere.
+    """
+    return masked_requests(Tables(spark, base).api_requests, secret or secrets.token_bytes(32))
+
+
+def write_masked_requests(spark: SparkSession, base: str, out: str, secret: bytes | None = None) -> None:
+    """Write the masked log as a table of its own."""
+    mask_request_log(spark, base, secret).write.mode("errorifexists").parquet(out)
+
+
 def parse_integer_ids(spark: SparkSession, base: str) -> DataFrame:
     """The last path segment as a BIGINT id; rows whose segment is not a whole number are dropped."""
     r = Tables(spark, base).api_requests.select("req_id", "path")

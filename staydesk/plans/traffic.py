@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staydesk.operators.keyed import last_change
+from staydesk.operators.prefix import keyed_running_max
 from staydesk.operators.sketches import heavy_hitters
 from staydesk.session import publish_snapshots
 from staydesk.sources.catalog import create_database
@@ -153,6 +154,30 @@ def unmatched_signal_changes(spark: SparkSession, base: str) -> DataFrame:
     return apply_signal_changes(t.traffic_signals, t.signal_changes)[1]
 
 
+def status_at_violation(violations: DataFrame, changes: DataFrame, signals: DataFrame) -> DataFrame:
+    """The status that each violation's signal had at that moment, and the seq of the change that set it.
+
+    Of the changes up to then the one with the highest seq counts, whatever order they were made in; before any change it is the stored status.
+    Both are null for an unknown signal or a violation without a time.
+    """
+    set_to = changes.filter("signal_id IS NOT NULL AND changed_at IS NOT NULL").select(
+        "signal_id", F.col("changed_at").alias("at"), F.lit(0).alias("kind"), F.struct("seq", "status").alias("change")
+    )
+    seen = violations.select("violation_id", "signal_id", F.col("timestamp").alias("at"), F.lit(1).alias("kind"))
+    both = keyed_running_max(seen.unionByName(set_to, allowMissingColumns=True), ["signal_id"], "at", F.col("change"), "last", ties=["kind"])
+    stored = signals.select(F.col("signal_id").alias("_signal"), F.col("status").alias("stored"))
+    found = both.filter("kind = 1").join(stored, F.col("signal_id") == F.col("_signal"), "left")
+    known = F.col("_signal").isNotNull() & F.col("at").isNotNull()
+    status = F.when(F.col("last").isNull(), F.col("stored")).otherwise(F.col("last.status"))
+    return found.select("violation_id", "signal_id", F.when(known, status).alias("status"), F.when(known, F.col("last.seq")).alias("change_seq"))
+
+
+def violation_signal_status(spark: SparkSession, base: str) -> DataFrame:
+    """What each violation's signal showed at that moment, as evidence when a fine is disputed."""
+    t = Tables(spark, base)
+    return status_at_violation(t.violations, t.signal_changes, t.traffic_signals)
+
+
 def publish_signal_status(spark: SparkSession, base: str, root: str) -> int:
     """Write the next version of the signals together with the changes that matched none."""
     t = Tables(spark, base)

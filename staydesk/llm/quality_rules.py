@@ -11,6 +11,7 @@ Everything here is built from SQL functions; one pass gathers the references, on
 
 from __future__ import annotations
 
+import json
 import math
 from dataclasses import dataclass
 from functools import reduce
@@ -154,18 +155,24 @@ def with_common_words(counted: DataFrame, words: tuple[str, ...]) -> DataFrame:
     return found.withColumn("_shares", F.concat(seen, F.array(entry(F.lit(len(words)), F.col("n_words") - n))))
 
 
-def jensen_shannon(own: Column, own_information: Column, reference: tuple[float, ...]) -> Column:
-    """The distance (0 to 1) between a histogram and a fixed one.
+def _terms(reference: tuple[float, ...]) -> dict[str, object]:
+    """What comparing with a fixed histogram needs: its shares, share log2 share of their halves, and a sum over both."""
+    halves = [_number_log(q / 2) for q in reference]
+    return {"shares": list(reference), "halves": halves, "fixed": sum(_number_log(q) for q in reference) / 2 - sum(halves)}
+
+
+_TERMS = "struct<shares: array<double>, halves: array<double>, fixed: double>"
+
+
+def jensen_shannon(own: Column, own_information: Column, reference: Column) -> Column:
+    """The distance (0 to 1) between a histogram and a fixed one, given as ``_terms``.
 
     own holds (at, share) for the entries that are not empty, at counted from 0. The empty ones add half their share in the
     reference, so only the others need a logarithm. own_information is the sum of share log2 share over own,
     which comparing with many references needs only once.
     """
-    halves = [_number_log(q / 2) for q in reference]
-    fixed = sum(_number_log(q) for q in reference) / 2 - sum(halves)
-    shares, empty = F.array(*map(F.lit, reference)), F.array(*map(F.lit, halves))
-    both = F.aggregate(own, F.lit(0.0), lambda s, x: s + _x_log_x((x["share"] + F.get(shares, x["at"])) / 2) - F.get(empty, x["at"]))
-    return F.sqrt(F.greatest(own_information / 2 + F.lit(fixed) - both, F.lit(0.0)))
+    both = F.aggregate(own, F.lit(0.0), lambda s, x: s + _x_log_x((x["share"] + F.get(reference["shares"], x["at"])) / 2) - F.get(reference["halves"], x["at"]))
+    return F.sqrt(F.greatest(own_information / 2 + reference["fixed"] - both, F.lit(0.0)))
 
 
 def judge(docs: DataFrame, known: References) -> DataFrame:
@@ -173,29 +180,33 @@ def judge(docs: DataFrame, known: References) -> DataFrame:
 
     base_failed: fewer than MIN_WORDS words, or more than MAX_REPEAT_PERCENT of them in repeated runs of three.
     kept: not base_failed, and near enough to some language in both histograms. Without any
-    reference, the base rules decide alone. A null text has no words. Columns of docs that share a name with an added one are replaced.
+    reference, the base rules decide alone. A null text has no words. Columns of docs that share a name with an added one are replaced; all
+    others stay, whatever their names.
+
+    The references are one constant array, over which each document loops, so the plan has as many expressions for many languages as for one.
     """
-    counted = with_counts(with_words(docs))
+    own = [c for c in docs.columns if c not in _ADDED]
+    counted = with_counts(with_words(docs.select("text", F.struct(*[F.col(f"`{c}`") for c in own]).alias("_row"))))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     counted = counted.withColumn("base_failed", failed)
     if not known.characters:
-        return _settled(docs, counted.withColumns({"character_distance": F.lit(0.0), "word_distance": F.lit(0.0), "kept": ~F.col("base_failed")}))
+        return _settled(own, counted.withColumns({"character_distance": F.lit(0.0), "word_distance": F.lit(0.0), "kept": ~F.col("base_failed")}))
     size = F.greatest(F.length("_text"), F.lit(1))
     classes = F.array(*[F.struct(F.lit(i).alias("at"), (c / size).alias("share")) for i, c in enumerate(_classes())])
     shares = with_common_words(counted, known.words).withColumn("_classes", classes)
     shares = shares.withColumns({"_classes_own": self_information(F.col("_classes")), "_shares_own": self_information(F.col("_shares"))})
+    languages = [{"characters": _terms(known.characters[k]), "words": _terms(known.word_shares[k])} for k in sorted(known.characters)]
+    shares = shares.withColumn("_languages", F.from_json(F.lit(json.dumps(languages)), f"array<struct<characters: {_TERMS}, words: {_TERMS}>>"))
     distance = lambda c, reference: jensen_shannon(F.col(c), F.col(f"{c}_own"), reference)
-    distances = F.array(
-        *[
-            F.struct(distance("_classes", known.characters[k]).alias("characters"), distance("_shares", known.word_shares[k]).alias("words"))
-            for k in sorted(known.characters)
-        ]
+    distances = F.transform(
+        "_languages",
+        lambda k: F.struct(distance("_classes", k["characters"]).alias("characters"), distance("_shares", k["words"]).alias("words")),
     )
     ranked = F.transform(distances, lambda x: F.struct((x["characters"] + x["words"]).alias("both"), x["characters"].alias("characters"), x["words"].alias("words")))
     nearest = shares.withColumn("_nearest", F.when(~F.col("base_failed"), F.array_min(ranked)))
     near = (F.col("_nearest.characters") <= MAX_CHARACTER_DISTANCE) & (F.col("_nearest.words") <= MAX_WORD_DISTANCE)
     return _settled(
-        docs,
+        own,
         nearest.withColumns(
             {"character_distance": F.col("_nearest.characters"), "word_distance": F.col("_nearest.words"), "kept": ~F.col("base_failed") & F.coalesce(near, F.lit(False))}
         ),
@@ -205,10 +216,10 @@ def judge(docs: DataFrame, known: References) -> DataFrame:
 _ADDED = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "character_distance", "word_distance", "kept"]
 
 
-def _settled(docs: DataFrame, judged: DataFrame) -> DataFrame:
-    """The columns of docs and the added ones, as the output of a generator.
+def _settled(own: list[str], judged: DataFrame) -> DataFrame:
+    """The caller's columns and the added ones, as the output of a generator.
 
     A later filter on the verdict then stays above it. Moved below, it would repeat the whole
     calculation for every place in which it uses a column.
     """
-    return judged.select(*[c for c in docs.columns if c not in _ADDED], F.inline(F.array(F.struct(*_ADDED))))
+    return judged.select(*[F.col(f"_row.`{c}`") for c in own], F.inline(F.array(F.struct(*_ADDED))))

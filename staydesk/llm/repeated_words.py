@@ -102,7 +102,7 @@ def remove_repeats(docs: DataFrame, slices: int, carry: Sequence[str] = ()) -> D
     A window counts as repeated when the same 20 words in a row start earlier: in a document of smaller
     doc_id, or earlier in the same one. Windows are judged on the input. What is kept
     stays as it was, white space included; a removed word takes the white space after it along.
-    A null text is empty. A null doc_id comes before all others, and rows with equal ids follow one another by text.
+    A null text is empty. A null doc_id comes before all others, and rows with equal ids follow one another in an order that a hash of their texts gives.
 
     slices: number of parts into which the corpus is dealt; a part is held in memory by one task.
     carry: columns of docs to return in the struct rest; without any, it is left out.

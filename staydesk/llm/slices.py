@@ -1,7 +1,7 @@
 """Ask, for many keys of every slice of a corpus, whether other slices hold them too.
 
 Documents are dealt into slices by ranges of doc_id, so the order of slices is that of the
-documents. A slice packs its distinct keys by bin (a part of the key's hash) into one
+documents. An id that very many rows share, null among them, is spread over several slices by a hash of the text. A slice packs its distinct keys by bin (a part of the key's hash) into one
 binary value per bin; a bin's task sees the keys of all slices, each once per slice
 however often it repeats there, and answers with a bitmap in the same order. So
 a passage that a third of all documents share costs one key per slice.
@@ -30,22 +30,26 @@ def slice_count(docs: DataFrame) -> int:
 
 
 def in_slices(docs: DataFrame, slices: int, carry: Sequence[str] = ()) -> DataFrame:
-    """(slice, place, doc_id, text, rest) with about equal numbers of documents per slice, in order of doc_id.
+    """(slice, place, tie, doc_id, text, rest) with about equal numbers of documents per slice, in order of doc_id.
 
-    A null doc_id comes first (place is then the smallest long); a null text is empty. rest is a struct of
-    the columns to carry along; without any, it is left out. Columns may have any name.
+    A null doc_id comes first (place is then the smallest long); a null text is empty. Rows with equal ids are in order of tie, a hash of
+    the text. rest is a struct of the columns to carry along; without any, it is left out. Columns may have any name.
     """
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     place = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
-    rows = docs.select(place.alias("place"), F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), *([F.struct(*[F.col(f"`{c}`") for c in carry]).alias("rest")] if carry else []))
+    rest = [F.struct(*[F.col(f"`{c}`") for c in carry]).alias("rest")] if carry else []
+    rows = docs.select(place.alias("place"), F.xxhash64(text).alias("tie"), F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), *rest)
     steps = [i / slices for i in range(1, slices)] or [0.5]
     found = rows.agg(F.percentile_approx("place", steps, 100 * slices)).first()[0]
-    bounds = np.array(sorted(set(found or [])), np.int64)
+    bounds = np.array(sorted(found or []), np.int64)  # an id with many rows is here several times
 
     @F.pandas_udf("int")
-    def slice_of(place: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(bounds, place.to_numpy(), "left").astype(np.int32))
+    def slice_of(place: pd.Series, tie: pd.Series) -> pd.Series:
+        first, after = (np.searchsorted(bounds, place.to_numpy(), side) for side in ("left", "right"))
+        share = ((tie.to_numpy() >> 32) + (1 << 31)) / (1 << 32)
+        return pd.Series((first + (share * (after - first)).astype(np.int64)).astype(np.int32))
 
-    return rows.select(slice_of("place").alias("slice"), *rows.columns)
+    return rows.select(slice_of("place", "tie").alias("slice"), *rows.columns)
 
 
 def pack(slice_id: int, kind: int, keys: np.ndarray, bins: np.ndarray, n_bins: int) -> dict[str, list]:
@@ -93,8 +97,8 @@ def answer(asked: DataFrame, find: Callable[[list[np.ndarray]], list[np.ndarray]
 
 def doc_rows(docs: pa.Table, batch_rows: int = 4096) -> Iterator[pa.Table]:
     """The documents of a slice in order, some at a time."""
-    order = docs.select(["place", "text"]).combine_chunks()
-    ranked = order.append_column("row", pa.array(np.arange(len(docs)))).sort_by([("place", "ascending"), ("text", "ascending")]).column("row")
+    order = docs.select(["place", "tie", "text"]).combine_chunks()
+    ranked = order.append_column("row", pa.array(np.arange(len(docs)))).sort_by([("place", "ascending"), ("tie", "ascending"), ("text", "ascending")]).column("row")
     docs = docs.take(ranked).combine_chunks()
     for i in range(0, len(docs), batch_rows):
         yield docs.slice(i, batch_rows)

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from staydesk.llm import near_duplicates, repeated_bytes, repeated_words
+from staydesk.llm.slices import in_slices
 from tests.llm.documents import WORD, odd_texts, prose, table
 
 
@@ -106,6 +107,18 @@ def test_repeated_words_equal_a_scan(spark, slices):
     assert Counter(map(tuple, got)) == words_by_scan(rows)
 
 
+def test_equal_ids_are_spread_over_slices(spark):
+    rng = random.Random(8)
+    ids = [*[None] * 300, *[500] * 200, *range(1000, 1500)]
+    rows = [(i, prose(rng, 25)) for i in ids]
+    rows += [(2000 + i, text) for i, (_, text) in enumerate(rows[::10])]
+    docs = table(spark, rows)
+    sizes = [r["count"] for r in in_slices(docs, 10).groupBy("slice").count().collect()]
+    assert len(sizes) == 10 and max(sizes) < 1.5 * len(rows) / 10
+    got = Counter((r["doc_id"], r["n_removed"]) for r in repeated_words.remove_repeats(docs, 10).collect())
+    assert got == Counter((i, 25 if i is not None and i >= 2000 else 0) for i, _ in rows)
+
+
 def test_repeated_words_keep_white_space_and_other_columns(spark):
     text = prose(random.Random(4), 30)
     rows = [(0, text), (1, f"Begin.\n\n{text} End  here.\n"), (2, " odd\t spaces ")]

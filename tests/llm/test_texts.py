@@ -127,6 +127,22 @@ def test_quality_counts_and_verdicts(spark):
     assert none.where("kept = base_failed").count() == 0
 
 
+def test_quality_plan_keeps_its_size_with_more_languages(spark):
+    docs = table(spark, odd_texts())
+    sizes = []
+    for n in (2, 60):
+        shares = {f"l{i}": (0.5, 0.1, 0.1, 0.1, 0.1, 0.1) for i in range(n)}
+        known = quality_rules.References(("a", "b"), shares, {k: (0.1, 0.1, 0.8) for k in shares})
+        sizes.append(quality_rules.judge(docs, known)._jdf.queryExecution().analyzed().toString().count("lambda"))
+    assert sizes[0] == sizes[1] > 0
+
+
+def test_quality_rules_keep_columns_of_any_name(spark):
+    docs = table(spark, ["one two three"], "en").withColumns({"_words": F.lit(7), "_text": F.lit(8), "a.b": F.lit(9)})
+    row = quality_rules.judge(docs, quality_rules.references(docs)).first()
+    assert (row["_words"], row["_text"], row["a.b"], row["text"], row["n_words"]) == (7, 8, 9, "one two three", 3)
+
+
 def plain_distance(own, reference):
     """Jensen-Shannon distance straight from its definition."""
     p, q = np.array(own), np.array(reference)

@@ -17,11 +17,13 @@ Strings are compared by a 64-bit hash and, independently, the bin that it falls
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from staydesk.llm.slices import ASK, PASS, answer, doc_rows, in_slices, pack, unpack
 from staydesk.llm.words import SpanHash, text_slices
@@ -31,7 +33,6 @@ SPREAD = 101
 PREFIX = LENGTH - SPREAD + 1
 
 _ASK = pa.schema([("bin", pa.int32()), ("slice", pa.int32()), ("kind", pa.int32()), ("keys", pa.binary())])
-_CUT = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())])
 _NO_KEYS = np.zeros(0, np.uint64)
 
 
@@ -109,6 +110,24 @@ def _samples(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return hashes[chosen], least[first][fits], first[fits], size[fits]
 
 
+def sampled_suffixes(docs: DataFrame) -> DataFrame:
+    """(suffix, text_key) for the texts of docs: the keys of their sampled suffixes, each once a text.
+
+    Texts that share a string of LENGTH bytes share a suffix. text_key is a hash of the whole text, as Spark's xxhash64 gives it.
+    """
+    texts = docs.select(F.xxhash64("text").alias("text_key"), "text").where("text IS NOT NULL")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("text_key").to_numpy()
+            for row, data, offsets in text_slices(pa.chunked_array([batch.column("text")])):
+                _, keys, first, _ = _samples(data, offsets)
+                own = ids[row + np.searchsorted(offsets, first, "right") - 1]
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(own)], names=["suffix", "text_key"])
+
+    return texts.mapInArrow(run, "suffix long, text_key long").distinct()
+
+
 def _bins(keys: np.ndarray, n_bins: int) -> np.ndarray:
     return ((keys & np.uint64(0xFFFFFFFF)) % np.uint64(n_bins)).astype(np.int64)
 
@@ -124,8 +143,8 @@ def _joined(parts: list[np.ndarray], like: np.ndarray) -> np.ndarray:
     return np.concatenate(parts) if parts else like
 
 
-def remove_repeats(docs: DataFrame, slices: int) -> DataFrame:
-    """(doc_id, n_bytes, n_removed, n_spans, kept): each text's UTF-8 bytes without repeated strings.
+def remove_repeats(docs: DataFrame, slices: int, carry: Sequence[str] = ()) -> DataFrame:
+    """(doc_id, n_bytes, n_removed, n_spans, kept, rest): each text's UTF-8 bytes without repeated strings.
 
     A byte goes when a string of 400 bytes that covers it also starts anywhere else, in the same
     document or another; strings never cross documents and are judged on the input.
@@ -133,8 +152,12 @@ def remove_repeats(docs: DataFrame, slices: int) -> DataFrame:
     A null text is empty.
 
     slices: number of parts into which the corpus is dealt; a part is held in memory by one task.
+    carry: columns of docs to return in the struct rest; without any, it is left out.
     """
-    dealt = in_slices(docs, slices)
+    dealt = in_slices(docs, slices, carry)
+    schema = StructType([*(StructField(c, LongType()) for c in ("doc_id", "n_bytes", "n_removed", "n_spans")), StructField("kept", BinaryType())])
+    if carry:
+        schema.add(dealt.schema["rest"])
 
     def ask_samples(key: tuple, group: pa.Table) -> pa.Table:
         keys = np.unique(_joined([_samples(data, offsets)[0] for _, data, offsets in _texts(group)], _NO_KEYS))
@@ -175,7 +198,7 @@ def remove_repeats(docs: DataFrame, slices: int) -> DataFrame:
             bins.append(b)
         keys, first, inverse, counts = np.unique(_joined(strings, _NO_KEYS), return_index=True, return_inverse=True, return_counts=True)
         again = ((counts > 1) | unpack(replies, 1, _joined(bins, np.zeros(0, np.int64))[first]))[inverse]
-        out, done = [_CUT.empty_table()], 0
+        out, done = [], 0
         for (rows, data, offsets), at in zip(_texts(group), starts, strict=True):
             out.append(_without(rows, data, offsets, at[again[done : done + len(at)]]))
             done += len(at)
@@ -185,7 +208,7 @@ def remove_repeats(docs: DataFrame, slices: int) -> DataFrame:
     samples = answer(asked, in_family, np.uint64)
     asked = dealt.groupBy("slice").cogroup(samples.groupBy("slice")).applyInArrow(ask_strings, ASK)
     found = answer(asked, in_family, np.uint64)
-    return dealt.groupBy("slice").cogroup(found.groupBy("slice")).applyInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return dealt.groupBy("slice").cogroup(found.groupBy("slice")).applyInArrow(cut, schema)
 
 
 def _without(rows: pa.Table, data: np.ndarray, offsets: np.ndarray, repeated: np.ndarray) -> pa.Table:
@@ -203,4 +226,6 @@ def _without(rows: pa.Table, data: np.ndarray, offsets: np.ndarray, repeated: np
     sizes = np.diff(offsets)
     kept_at = np.concatenate([[0], np.cumsum(sizes - removed)])
     kept = pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(kept_at.astype(np.int64)), pa.py_buffer(data[~gone].tobytes())])
-    return pa.table([rows.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(total(begins), pa.int64()), kept.cast(pa.binary())], schema=_CUT)
+    counts = {"n_bytes": sizes, "n_removed": removed, "n_spans": total(begins)}
+    out = {"doc_id": rows.column("doc_id"), **{c: pa.array(n, pa.int64()) for c, n in counts.items()}, "kept": kept.cast(pa.binary())}
+    return pa.table(out | ({"rest": rows.column("rest")} if "rest" in rows.column_names else {}))

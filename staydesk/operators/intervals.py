@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staydesk.operators.prefix import keyed_prefix_sum, keyed_prefix_sums
+from staydesk.operators.prefix import keyed_prefix_sum, keyed_prefix_sums, keyed_running_max, keyed_running_maxes
 from staydesk.session import cut_lineage
 
-WEEK = 7 * 24 * 3600 * 1_000_000  # microseconds; a key's events of a week are scanned together
+DAY = 24 * 3600 * 1_000_000  # microseconds
+WEEK = 7 * DAY  # a key's events of a week are scanned together
+ALWAYS, NEVER = "-100000-01-01", "+100000-01-01"  # before and after every time
+FAN = 32  # slots, or sets of slots, that are compared in one scan
 
 
 def night_dates(start: Column, stop: Column) -> Column:
@@ -105,28 +108,70 @@ def overlap_counts(asked: DataFrame, spans: DataFrame, key: str, ask_id: str, st
     return seen.groupBy(F.col("ask").alias(ask_id), key).agg(overlaps.alias("overlaps"))
 
 
-def first_free_slot(asked: DataFrame, slots: DataFrame, spans: DataFrame, *, group: str, slot: str, ask_id: str, start: str, end: str, first: int = 32) -> DataFrame:
+def free_gaps(slots: DataFrame, spans: DataFrame, slot: str, start: str, end: str) -> DataFrame:
+    """(slot, start, end): the longest times in which no span covers a slot of ``slots``, open ends being ALWAYS and NEVER.
+
+    Spans with end <= start cover nothing.
+    """
+    kind = dict(spans.dtypes)[start]
+    slots = slots.select(slot).distinct()
+    real = spans.filter(F.col(end) > F.col(start)).select(slot, start, end).join(slots, slot, "left_semi")
+    seen = keyed_running_max(real, [slot], start, F.col(end), "covered", inclusive=False, block=WEEK)
+    since = F.coalesce("covered", F.lit(ALWAYS).cast(kind))
+    between = seen.filter(F.col(start) > since).select(slot, since.alias("since"), F.col(start).alias(end))
+    last = slots.join(real.groupBy(slot).agg(F.max(end).alias("covered")), slot, "left").select(slot, since.alias("since"), F.lit(NEVER).cast(kind).alias(end))
+    return between.unionByName(last).withColumnRenamed("since", start)
+
+
+def _narrowed(asked: DataFrame, gaps: DataFrame, width: int, group: str, start: str, end: str) -> DataFrame:
+    """asked with ``place``, the set of slots in which it looks, narrowed to the first of the FAN parts of that set with a gap that holds [start, end).
+
+    gaps: group, place (of the slot), start, end. width: slots in a part. Rows without such a part are left out.
+
+    A part has a gap for a row if the latest end of its gaps that begin by the row's start is not before the row's end: a
+    running maximum for each part, so a row costs the same whether few or many slots are taken.
+    """
+    own = [c for c in asked.columns if c not in (group, "place", start)]
+    rows = asked.select("*", F.lit(1).alias("order")).unionByName(
+        gaps.select(
+            group, F.floor(F.col("place") / (width * FAN)).alias("place"), start, F.lit(0).alias("order"),
+            (F.floor(F.col("place") / width) % FAN).alias("part"), F.col(end).alias("until"),
+        ),
+        allowMissingColumns=True,
+    )
+    latest = {f"until_{i}": F.when(F.col("part") == i, F.col("until")) for i in range(FAN)}
+    seen = keyed_running_maxes(rows, [group, "place"], start, latest, ties=["order"], block=DAY).filter("order = 1")
+    part = F.coalesce(*[F.when(F.col(c) >= F.col(end), i) for i, c in enumerate(latest)])
+    return seen.select(group, start, *own, (F.col("place") * FAN + part).alias("place")).filter("place IS NOT NULL")
+
+
+def first_free_slot(asked: DataFrame, slots: DataFrame, spans: DataFrame, *, group: str, slot: str, ask_id: str, start: str, end: str) -> DataFrame:
     """(ask_id, slot): the lowest slot of the asked row's group that no span overlaps; asked rows without one are left out.
 
-    asked: ask_id, group, start, end. slots: slot, group. spans: slot, start, end.
+    asked: ask_id, group, start, end. slots: slot, group. spans: slot, start, end. Columns start and end are times.
 
-    The slots of each group are numbered in order, and asked rows try them in portions: the ``first`` ones, then
-    eight times as many, and so on. Only rows that found nothing free go on, so few ever meet many slots, and the number of
-    steps grows with the logarithm of the largest group.
+    The slots of each group are numbered in order, and asked rows look for a gap in portions of them: the first FAN ones, then the next
+    FAN * FAN, and so on. Only rows that found nothing free go on. Within a portion the search narrows FAN-fold with
+    each scan. So an asked row never meets the slots one by one, and the number of scans grows with the logarithm of the largest group.
     """
-    numbers = slots.select(group, slot)
+    numbers = slots.select(group, slot).dropna().distinct()
     numbers = cut_lineage(keyed_prefix_sum(numbers, [group], slot, F.lit(1), "number", inclusive=False))
     largest = numbers.agg(F.max("number")).first()[0]
-    rest, done, low, size = asked.select(ask_id, group, start, end), None, 0, first
+    rest, done, low, levels = asked.select(ask_id, group, start, end).distinct(), None, 0, 1
     while largest is not None and low <= largest:
-        portion = numbers.filter((F.col("number") >= low) & (F.col("number") < low + size)).drop("number")
-        tried = rest.join(portion, group)
-        counts = overlap_counts(tried, spans.join(portion.select(slot), slot, "left_semi"), slot, ask_id, start, end)
-        found = cut_lineage(counts.filter("overlaps = 0").groupBy(ask_id).agg(F.min(slot).alias(slot)))
+        size = FAN**levels
+        portion = numbers.filter((F.col("number") >= low) & (F.col("number") < low + size)).select(group, slot, (F.col("number") - low).alias("place"))
+        shortest = rest.groupBy(group).agg(F.min(F.col(end) - F.col(start)).alias("shortest"))
+        gaps = free_gaps(portion, spans, slot, start, end).join(portion, slot).join(shortest, group)
+        gaps = cut_lineage(gaps.filter(F.col(end) - F.col(start) >= F.col("shortest")).select(group, "place", start, end))
+        at = rest.withColumn("place", F.lit(0).cast("bigint"))
+        for level in reversed(range(levels)):
+            at = cut_lineage(_narrowed(at, gaps, FAN**level, group, start, end))
+        found = at.join(portion, [group, "place"]).groupBy(ask_id).agg(F.min(slot).alias(slot))
         done = found if done is None else done.unionByName(found)
-        low, size = low + size, size * 8
+        low, levels = low + size, levels + 1
         if low <= largest:
-            rest = cut_lineage(rest.join(found, ask_id, "left_anti"))
+            rest = cut_lineage(rest.join(at.select(ask_id), ask_id, "left_anti"))
             if rest.isEmpty():
                 break
     return done if done is not None else asked.select(ask_id, F.lit(None).cast(dict(slots.dtypes)[slot]).alias(slot)).limit(0)

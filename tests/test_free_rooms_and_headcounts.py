@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from staydesk.operators import intervals
 from staydesk.operators.intervals import first_free_slot
 from staydesk.plans import bookings, visitors
 from tests import models
@@ -116,3 +117,31 @@ def test_nothing_asked_and_no_slots(spark):
     names = {"group": "category_id", "slot": "room_id", "ask_id": "req_id", "start": "a", "end": "b"}
     assert first_free_slot(asked, slots, spans, **names).count() == 0
     assert first_free_slot(asked, slots.limit(0), spans, **names).count() == 0
+
+
+def test_a_full_house_is_searched_without_meeting_each_slot(spark, monkeypatch):
+    day = lambda n: DAY + dt.timedelta(days=n)
+    slots = [(i, 1) for i in range(1200)]
+    spans = [(i, day(0), day(20)) for i in range(1200) if i != 1130] + [(1130, day(3), day(4)), (1130, day(3), day(5)), (1130, day(8), day(7))]
+    asked = [(i, 1, day(a := i % 9), day(a + 1 + i % 3)) for i in range(200)] + [(200, None, day(1), day(2)), (201, 1, day(19), day(21)), (202, 1, day(20), day(21))]
+    scanned = []
+
+    def counting(scan):
+        def run(df, *args, **kwargs):
+            scanned.append(df.count())
+            return scan(df, *args, **kwargs)
+
+        return run
+
+    for name in ("keyed_prefix_sums", "keyed_running_max", "keyed_running_maxes"):
+        if hasattr(intervals, name):
+            monkeypatch.setattr(intervals, name, counting(getattr(intervals, name)))
+    got = first_free_slot(
+        spark.createDataFrame(asked, "req_id long, category_id long, a timestamp_ntz, b timestamp_ntz"),
+        spark.createDataFrame(slots, "room_id long, category_id long"),
+        spark.createDataFrame(spans, "room_id long, a timestamp_ntz, b timestamp_ntz"),
+        group="category_id", slot="room_id", ask_id="req_id", start="a", end="b",
+    )
+    want = [(i, 1130) for i, c, a, b in asked[:202] if c and (b <= day(3) or a >= day(5))] + [(202, 0)]
+    assert bag(got.collect()) == bag(want)
+    assert sum(scanned) < 10 * (len(asked) + len(slots) + len(spans))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from staydesk.llm import near_duplicates, repeated_bytes, repeated_words
 from staydesk.llm.slices import in_slices
+from staydesk.llm.slices import slice_count
 from tests.llm.documents import WORD, odd_texts, prose, table
 
 
@@ -177,3 +178,8 @@ def test_empty_tables(spark):
     assert near_duplicates.near_duplicates(none).count() == 0
     assert repeated_words.remove_repeats(none, 3).count() == 0
     assert repeated_bytes.remove_repeats(none, 3).count() == 0
+
+
+def test_slices_stay_small_as_the_text_grows(spark):
+    docs = spark.range(400).selectExpr("id AS doc_id", "repeat('word ', 200000) AS text")
+    assert 400e6 / slice_count(docs) <= 10e6

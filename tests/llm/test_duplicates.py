@@ -11,8 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from staydesk.llm import near_duplicates, repeated_bytes, repeated_words
-from staydesk.llm.slices import in_slices
-from staydesk.llm.slices import slice_count
+from staydesk.llm.slices import in_slices, slice_count
 from tests.llm.documents import WORD, odd_texts, prose, table
 
 

@@ -183,6 +183,23 @@ def vocabulary():
         return f.read()
 
 
+def test_words_are_cut_at_signs_so_that_few_are_encoded(vocabulary):
+    own = pieces.Vocabulary(vocabulary)
+    solved = pieces.Solved(pieces.Transducer(own).encode)
+    library = sentencepiece.SentencePieceProcessor(model_proto=vocabulary)
+    for text in ("the house, the house. (the house)\nhouse%%% 12,5 house12", "x².y³ ²..a _a__b_ a_1", "▁a▁▁b  c", "house" * 300 + "!" * 300):
+        assert [i for w in own.words(text) for i in solved[w]] == library.encode(text)
+    assert sorted(w for w in solved if "house" in w and len(w) < 9) == ["house", "▁house"]
+
+
+def test_scores_in_any_order_still_give_merged_pieces(vocabulary):
+    own = pieces.Vocabulary(vocabulary)
+    own.scores = {p: (len(p) * 7919 + sum(map(ord, p))) % 5 for p in own.scores}
+    transducer = pieces.Transducer(own)
+    for word in ("▁international", "▁thethethe", "▁aaaaaaa", "▁unbelievably"):
+        assert transducer.decode(np.array(transducer.encode(word))) == word[1:]
+
+
 def test_pieces_equal_the_library_and_decode(spark, vocabulary):
     texts = [*odd_texts(), "   three spaces", "tab\tand\nline", "emoji 😀 的 ok", "日本語 текст", "a▁b", "1234567 !!!"]
     library = sentencepiece.SentencePieceProcessor(model_proto=vocabulary)

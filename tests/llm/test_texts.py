@@ -333,6 +333,24 @@ def test_chances_of_each_context_sum_to_one():
         assert language_model.interpolate(*found, discount, 1 / 300).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_ngrams_travel_in_little_room_and_come_back_whole(monkeypatch):
+    rng = np.random.default_rng(6)
+    sizes = [0, 1, 2, 0, 3, *rng.integers(1, 900, 200).tolist(), 0]
+    offsets = np.append(0, np.cumsum(sizes))
+    pieces = np.minimum(rng.pareto(1, offsets[-1]) * 20, 49_999).astype(np.uint16) + np.uint16(1)
+    for order in (4, 2):
+        keys = language_model._keys(pieces, offsets, order)
+        monkeypatch.setattr(language_model, "CHUNK_PIECES", 1000)
+        assert (language_model._keys(pieces, offsets, order) == keys).all()
+        assert len(np.unique(keys)) == len(np.unique(language_model.ngrams(pieces, offsets, order)))
+        keys = np.unique(keys)
+        cuts = language_model._cuts(keys, order, 7)
+        packed = [language_model._pack(keys[i:j]) for i, j in zip(cuts, cuts[1:], strict=False)]
+        assert (np.concatenate([language_model._unpack(p) for p in packed]) == keys).all()
+        assert sum(len(x) for p in packed for x in p) < 0.6 * keys.nbytes
+    assert not len(language_model._unpack(language_model._pack(keys[:0])))
+
+
 def test_empty_tables(spark):
     none = table(spark, ["x"]).where("doc_id > 0")
     assert fingerprints.with_next_edit(none, 3).count() == 0
